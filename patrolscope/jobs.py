@@ -9,55 +9,182 @@ after any failure.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from patrolscope.plans import calendar
+from patrolscope.plans import calendar, day_parts, distances, income_cohorts, profiles, quality
 from patrolscope.sources import catalog
 from patrolscope.sources.sinks import default_output_root, table_path, write_table
 
+# How each job obtains its inputs from a source folder.
+LOADERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "incidents": catalog.incidents,
+    "geocodes": catalog.geocodes,
+    "income": catalog.income,
+    "stations": catalog.stations,
+    "raw_incidents": catalog.raw_incidents,
+    "raw_geocodes": catalog.raw_geocodes,
+    "raw_income": catalog.raw_income,
+    "raw_stations": catalog.raw_stations,
+}
+
 
 def _write(spark: SparkSession, name: str, report: DataFrame, output_dir: str | None) -> DataFrame:
     root = output_dir or default_output_root(spark)
     return write_table(report, table_path(root, name))
 
 
-def monthly_counts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Incidents per year and month of occurrence."""
-    return _write(spark, "monthly_counts", calendar.monthly_counts(catalog.incidents(spark, source_dir)), output_dir)
+def _report_job(name: str, build: Callable[..., DataFrame], *inputs: str):
+    """A job that loads ``inputs``, applies ``build`` and writes table ``name``."""
 
+    def job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+        tables = [LOADERS[i](spark, source_dir) for i in inputs]
+        return _write(spark, name, build(*tables), output_dir)
 
-def busiest_months(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The three busiest months of each year."""
-    return _write(spark, "busiest_months", calendar.busiest_months(catalog.incidents(spark, source_dir)), output_dir)
+    job.__name__ = name
+    job.__qualname__ = name
+    job.__doc__ = f"Writes the {name} table. {build.__doc__ or ''}".strip()
+    return job
 
 
-def busiest_months_sql(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The three busiest months of each year, answered by one SQL statement over a named view."""
-    report = calendar.busiest_months_sql(spark, catalog.incidents(spark, source_dir))
-    return _write(spark, "busiest_months_sql", report, output_dir)
+def _identity(df: DataFrame) -> DataFrame:
+    """The table as loaded and typed."""
+    return df
 
 
-def busiest_months_by_area(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The three busiest months of each patrol area and year."""
-    report = calendar.busiest_months_by_area(catalog.incidents(spark, source_dir))
-    return _write(spark, "busiest_months_by_area", report, output_dir)
+# Typed tables.
+load_incidents = _report_job("incidents_typed", _identity, "incidents")
+load_income = _report_job("income_typed", _identity, "income")
+load_geocodes = _report_job("geocodes_typed", _identity, "geocodes")
+load_stations = _report_job("stations_typed", _identity, "stations")
 
+# Calendar.
+monthly_counts = _report_job("monthly_counts", calendar.monthly_counts, "incidents")
+busiest_months = _report_job("busiest_months", calendar.busiest_months, "incidents")
+busiest_months_by_area = _report_job("busiest_months_by_area", calendar.busiest_months_by_area, "incidents")
+report_lag_by_year = _report_job("report_lag_by_year", calendar.report_lag_by_year, "incidents")
+late_arrivals_by_year = _report_job("late_arrivals_by_year", calendar.late_arrivals_by_year, "incidents")
+monthly_counts_by_division = _report_job(
+    "monthly_counts_by_division", calendar.monthly_counts_by_division, "incidents", "stations"
+)
 
-def report_lag_by_year(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Days from occurrence to report, per year of occurrence."""
-    report = calendar.report_lag_by_year(catalog.incidents(spark, source_dir))
-    return _write(spark, "report_lag_by_year", report, output_dir)
 
-
-def late_arrivals_by_year(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Reports that landed more than 30 days after their report date, per report year."""
-    report = calendar.late_arrivals_by_year(catalog.incidents(spark, source_dir))
-    return _write(spark, "late_arrivals_by_year", report, output_dir)
+def busiest_months_sql(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes the busiest_months_sql table: the busiest months through one SQL statement over a named view."""
+    report = calendar.busiest_months_sql(spark, catalog.incidents(spark, source_dir))
+    return _write(spark, "busiest_months_sql", report, output_dir)
 
 
-def monthly_counts_by_division(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Incidents per station division, year and month."""
-    report = calendar.monthly_counts_by_division(
-        catalog.incidents(spark, source_dir), catalog.stations(spark, source_dir)
-    )
-    return _write(spark, "monthly_counts_by_division", report, output_dir)
+# Default statement of ``sql_over_incidents``: incidents per area and case status.
+DEFAULT_INCIDENT_SQL = (
+    "SELECT area, status, COUNT(*) AS incident_count FROM incidents GROUP BY area, status"
+)
+
+
+def sql_over_incidents(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, sql: str = DEFAULT_INCIDENT_SQL,
+    view: str = "incidents",
+) -> DataFrame:
+    """Writes the result of caller-supplied SQL over the typed incidents registered as ``view``."""
+    catalog.incidents(spark, source_dir).createOrReplaceTempView(view)
+    return _write(spark, "sql_over_incidents", spark.sql(sql), output_dir)
+
+
+# Time of day.
+day_part_counts = _report_job("day_part_counts", day_parts.day_part_counts, "incidents")
+street_day_parts = _report_job("street_day_parts", day_parts.street_day_parts, "incidents")
+day_parts_by_premise = _report_job("day_parts_by_premise", day_parts.day_parts_by_premise, "incidents")
+street_day_parts_by_year = _report_job("street_day_parts_by_year", day_parts.street_day_parts_by_year, "incidents")
+
+# Profiles.
+dataset_profile = _report_job("dataset_profile", profiles.dataset_profile, "incidents")
+incidents_by_area = _report_job("incidents_by_area", profiles.incidents_by_area, "incidents")
+descent_counts = _report_job("descent_counts", profiles.descent_counts, "incidents")
+victim_age_by_descent = _report_job("victim_age_by_descent", profiles.victim_age_by_descent, "incidents")
+firearm_share_by_area = _report_job("firearm_share_by_area", profiles.firearm_share_by_area, "incidents")
+approx_distinct_locations_by_area = _report_job(
+    "approx_distinct_locations_by_area", profiles.approx_distinct_locations_by_area, "incidents"
+)
+approx_victim_age_median_by_descent = _report_job(
+    "approx_victim_age_median_by_descent", profiles.approx_victim_age_median_by_descent, "incidents"
+)
+approx_top_premises = _report_job("approx_top_premises", profiles.approx_top_premises, "incidents")
+
+# Data quality.
+incident_parse_rejects = _report_job("incident_parse_rejects", quality.incident_parse_rejects, "raw_incidents")
+income_parse_rejects = _report_job("income_parse_rejects", quality.income_parse_rejects, "raw_income")
+geocode_parse_rejects = _report_job("geocode_parse_rejects", quality.geocode_parse_rejects, "raw_geocodes")
+column_quality = _report_job("column_quality", quality.column_quality, "raw_incidents")
+unlocated_incidents = _report_job("unlocated_incidents", quality.unlocated_incidents, "incidents")
+duplicate_report_numbers = _report_job("duplicate_report_numbers", quality.duplicate_report_numbers, "raw_incidents")
+latest_report_per_number = _report_job("latest_report_per_number", quality.latest_report_per_number, "raw_incidents")
+geocode_conflicts = _report_job("geocode_conflicts", quality.geocode_conflicts, "raw_geocodes")
+income_zip_conflicts = _report_job("income_zip_conflicts", quality.income_zip_conflicts, "income")
+text_variant_groups = _report_job("text_variant_groups", quality.text_variant_groups, "incidents")
+
+# Income cohorts and reverse geocoding.
+income_extreme_zips = _report_job("income_extreme_zips", income_cohorts.income_extreme_zips, "income")
+reverse_geocode_incidents = _report_job(
+    "reverse_geocode_incidents", income_cohorts.reverse_geocode_incidents, "incidents", "geocodes"
+)
+victims_2015_by_zip = _report_job("victims_2015_by_zip", income_cohorts.victims_2015_by_zip, "incidents", "geocodes")
+incidents_by_zip_year = _report_job(
+    "incidents_by_zip_year", income_cohorts.incidents_by_zip_year, "incidents", "geocodes"
+)
+top_zips_per_year = _report_job("top_zips_per_year", income_cohorts.top_zips_per_year, "incidents", "geocodes")
+descent_income_both = _report_job(
+    "descent_income_both",
+    lambda i, g, m: income_cohorts.descent_income(i, g, m, income_cohorts.BOTH),
+    "incidents", "geocodes", "income",
+)
+descent_income_highest = _report_job(
+    "descent_income_highest",
+    lambda i, g, m: income_cohorts.descent_income(i, g, m, income_cohorts.HIGHEST),
+    "incidents", "geocodes", "income",
+)
+descent_income_lowest = _report_job(
+    "descent_income_lowest",
+    lambda i, g, m: income_cohorts.descent_income(i, g, m, income_cohorts.LOWEST),
+    "incidents", "geocodes", "income",
+)
+descent_by_cohort_zip = _report_job(
+    "descent_by_cohort_zip", income_cohorts.descent_by_cohort_zip, "incidents", "geocodes", "income"
+)
+descent_income_by_year = _report_job(
+    "descent_income_by_year", income_cohorts.descent_income_by_year, "incidents", "geocodes", "income"
+)
+
+# Distances to stations.
+firearm_incidents = _report_job("firearm_incidents", distances.firearm_incidents, "incidents")
+incident_assigned_distance = _report_job(
+    "incident_assigned_distance", distances.incident_assigned_distance, "incidents", "stations"
+)
+incident_nearest_station = _report_job(
+    "incident_nearest_station", distances.incident_nearest_station, "incidents", "stations"
+)
+assigned_distance_by_year = _report_job(
+    "assigned_distance_by_year", distances.assigned_distance_by_year, "incidents", "stations"
+)
+assigned_distance_by_division = _report_job(
+    "assigned_distance_by_division", distances.assigned_distance_by_division, "incidents", "stations"
+)
+nearest_distance_by_year = _report_job(
+    "nearest_distance_by_year", distances.nearest_distance_by_year, "incidents", "stations"
+)
+nearest_distance_by_division = _report_job(
+    "nearest_distance_by_division", distances.nearest_distance_by_division, "incidents", "stations"
+)
+distance_by_area_year = _report_job("distance_by_area_year", distances.distance_by_area_year, "incidents", "stations")
+enrich_incidents = _report_job("enriched_incidents", distances.enrich_incidents, "incidents", "stations")
+nearest_vs_assigned_by_division = _report_job(
+    "nearest_vs_assigned_by_division", distances.nearest_vs_assigned_by_division, "incidents", "stations"
+)
+firearm_station_pairs = _report_job("firearm_station_pairs", distances.firearm_station_pairs, "incidents", "stations")
+station_pair_distances = _report_job("station_pair_distances", distances.station_pair_distances, "stations")
+approx_distance_quantiles_by_division = _report_job(
+    "approx_distance_quantiles_by_division", distances.approx_distance_quantiles_by_division, "incidents", "stations"
+)
+firearm_hotspot_centres = _report_job(
+    "firearm_hotspot_centres", distances.firearm_hotspot_centres, "incidents", "stations"
+)
