@@ -59,7 +59,6 @@ def vincenty_metres(lat1, lon1, lat2, lon2) -> np.ndarray:
     sin_u2, cos_u2 = np.sin(u2), np.cos(u2)
 
     lam = big_l.copy()
-    active = ~bad
     n = lam.shape[0]
     sin_sigma = np.zeros(n)
     cos_sigma = np.ones(n)
@@ -130,8 +129,12 @@ def _geodesic_metres_udf(
 
 
 def geodesic_metres(lat1, lon1, lat2, lon2) -> Column:
-    """Column of whole metres between two points in degrees; NULL if any input is NULL."""
-    return _geodesic_metres_udf(
+    """Column of whole metres between two points in degrees; NULL if any input is NULL.
+
+    The UDF is marked non-deterministic only so that the optimizer never copies it
+    into a pushed-down filter, which would compute every distance twice.
+    """
+    return _geodesic_metres_udf.asNondeterministic()(
         F.col(lat1) if isinstance(lat1, str) else lat1,
         F.col(lon1) if isinstance(lon1, str) else lon1,
         F.col(lat2) if isinstance(lat2, str) else lat2,
@@ -148,53 +151,89 @@ NEAREST_SCHEMA = T.StructType(
     [T.StructField("site_id", T.IntegerType()), T.StructField("metres", T.LongType())]
 )
 
+# Point-site pairs screened per NumPy step of the nearest-site search.
+_SCREEN_CELLS = 2_000_000
 
-@F.pandas_udf(NEAREST_SCHEMA)
-def _nearest_candidate_udf(
-    lat: pd.Series,
-    lon: pd.Series,
-    cand_id: pd.Series,
-    cand_lat: pd.Series,
-    cand_lon: pd.Series,
-) -> pd.DataFrame:
-    n = len(lat)
-    lengths = np.fromiter((0 if v is None else len(v) for v in cand_id), dtype=np.int64, count=n)
-    total = int(lengths.sum())
-    site = np.zeros(n, dtype=np.int64)
-    metres = np.zeros(n, dtype=np.int64)
-    missing = np.ones(n, dtype=bool)
-    if total:
-        nonempty = [v for v in cand_id if v is not None and len(v)]
-        ids = np.concatenate(nonempty).astype(np.int64)
-        clat = np.concatenate([v for v in cand_lat if v is not None and len(v)]).astype(np.float64)
-        clon = np.concatenate([v for v in cand_lon if v is not None and len(v)]).astype(np.float64)
-        row = np.repeat(np.arange(n), lengths)
-        plat = lat.to_numpy(dtype=np.float64, na_value=np.nan)[row]
-        plon = lon.to_numpy(dtype=np.float64, na_value=np.nan)[row]
-        m = np.floor(vincenty_metres(plat, plon, clat, clon) + 0.5)
-        valid = np.isfinite(m)
-        row, ids, m = row[valid], ids[valid], m[valid]
-        if row.size:
-            # Smallest whole-metre distance first, then the lowest site id.
-            order = np.lexsort((ids, m, row))
-            row, ids, m = row[order], ids[order], m[order]
-            first = np.ones(row.size, dtype=bool)
-            first[1:] = row[1:] != row[:-1]
-            site[row[first]] = ids[first]
-            metres[row[first]] = m[first].astype(np.int64)
-            missing[row[first]] = False
-    return pd.DataFrame(
-        {
-            "site_id": pd.arrays.IntegerArray(site.astype(np.int32), missing),
-            "metres": pd.arrays.IntegerArray(metres, missing),
-        }
-    )
+
+def _unit_vectors(lat, lon) -> np.ndarray:
+    """Points on the auxiliary unit sphere of reduced latitude, one row per point."""
+    beta = np.arctan((1 - WGS84_F) * np.tan(np.radians(lat)))
+    lam = np.radians(lon)
+    return np.stack([np.cos(beta) * np.cos(lam), np.cos(beta) * np.sin(lam), np.sin(beta)], axis=-1)
 
 
-def nearest_of_candidates(lat: Column, lon: Column, ids: Column, lats: Column, lons: Column) -> Column:
-    """struct(site_id, metres) of the candidate at the smallest whole-metre distance.
+def nearest_sites(lat, lon, site_id, site_lat, site_lon) -> tuple[np.ndarray, np.ndarray]:
+    """For each point, the site at the smallest whole-metre distance, ties to the lower id.
 
-    Ties go to the lowest id. The struct's fields are NULL when no candidate has a
-    computable distance.
+    Returns (ids, metres) with -1 where no site is measurable. Candidates are
+    screened with the angle between points on the auxiliary sphere of reduced
+    latitude: the ellipsoid is that sphere stretched by at most ``a`` and at least
+    ``b``, so ``b * angle <= geodesic <= a * angle``, and a site can only be nearest
+    (after rounding to whole metres) if its angle is below
+    ``(a * smallest angle + 1 m) / b``. Exact distances are computed only for those
+    candidates.
     """
-    return _nearest_candidate_udf(lat, lon, ids, lats, lons)
+    lat = np.asarray(lat, dtype=np.float64)
+    lon = np.asarray(lon, dtype=np.float64)
+    n = lat.shape[0]
+    best_id = np.full(n, -1, dtype=np.int64)
+    best_m = np.full(n, -1, dtype=np.int64)
+    if n == 0 or len(site_id) == 0:
+        return best_id, best_m
+    sid = np.asarray(site_id, dtype=np.int64)
+    slat = np.asarray(site_lat, dtype=np.float64)
+    slon = np.asarray(site_lon, dtype=np.float64)
+    svec = _unit_vectors(slat, slon)
+    ok = np.isfinite(lat) & np.isfinite(lon) & (np.abs(lat) <= 90)
+    step = max(1, _SCREEN_CELLS // len(sid))
+    for lo in range(0, n, step):
+        rows = np.flatnonzero(ok[lo : lo + step]) + lo
+        if rows.size == 0:
+            continue
+        pvec = _unit_vectors(lat[rows], lon[rows])
+        chord = np.linalg.norm(pvec[:, None, :] - svec[None, :, :], axis=-1)
+        angle = 2 * np.arcsin(np.minimum(1.0, chord / 2))
+        bound = (WGS84_A_M * angle.min(axis=1) + 2.0) / WGS84_B_M * (1 + 1e-9)
+        r, c = np.nonzero(angle <= bound[:, None])
+        metres = np.floor(vincenty_metres(lat[rows][r], lon[rows][r], slat[c], slon[c]) + 0.5)
+        good = np.isfinite(metres)
+        r, c, metres = r[good], c[good], metres[good]
+        if r.size == 0:
+            continue
+        order = np.lexsort((sid[c], metres, r))
+        r, c, metres = r[order], c[order], metres[order]
+        first = np.ones(r.size, dtype=bool)
+        first[1:] = r[1:] != r[:-1]
+        best_id[rows[r[first]]] = sid[c[first]]
+        best_m[rows[r[first]]] = metres[first].astype(np.int64)
+    return best_id, best_m
+
+
+def nearest_site_column(lat: Column, lon: Column, site_id, site_lat, site_lon) -> Column:
+    """struct(site_id, metres) of the nearest of the given sites; NULL fields if none.
+
+    The site arrays travel to executors once, inside the function's closure; the
+    caller bounds their size.
+    """
+    sid = np.asarray(site_id, dtype=np.int64)
+    slat = np.asarray(site_lat, dtype=np.float64)
+    slon = np.asarray(site_lon, dtype=np.float64)
+
+    @F.pandas_udf(NEAREST_SCHEMA)
+    def nearest(plat: pd.Series, plon: pd.Series) -> pd.DataFrame:
+        ids, metres = nearest_sites(
+            plat.to_numpy(dtype=np.float64, na_value=np.nan),
+            plon.to_numpy(dtype=np.float64, na_value=np.nan),
+            sid,
+            slat,
+            slon,
+        )
+        missing = ids < 0
+        return pd.DataFrame(
+            {
+                "site_id": pd.arrays.IntegerArray(np.where(missing, 0, ids).astype(np.int32), missing),
+                "metres": pd.arrays.IntegerArray(np.where(missing, 0, metres), missing),
+            }
+        )
+
+    return nearest.asNondeterministic()(lat, lon)

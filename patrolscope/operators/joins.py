@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patrolscope.functions.geodesic import WGS84_A_M, WGS84_B_M, WGS84_F, nearest_of_candidates
+from patrolscope.functions.geodesic import nearest_site_column
 
 # Largest lookup this package broadcasts to every task.
 MAX_BROADCAST_ROWS = 100_000
@@ -73,13 +73,6 @@ def all_pairs(points: DataFrame, sites: DataFrame) -> DataFrame:
     return points.crossJoin(checked_broadcast(sites, what="sites"))
 
 
-def _unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
-    """Point on the auxiliary unit sphere of reduced latitude (tan b = (1 - f) tan lat)."""
-    beta = F.atan(F.lit(1 - WGS84_F) * F.tan(F.radians(lat)))
-    lam = F.radians(lon)
-    return F.cos(beta) * F.cos(lam), F.cos(beta) * F.sin(lam), F.sin(beta)
-
-
 def nearest_site(
     points: DataFrame,
     sites: DataFrame,
@@ -93,56 +86,25 @@ def nearest_site(
 ) -> DataFrame:
     """Adds the site at the smallest whole-metre geodesic distance, ties to the lower id.
 
-    Points are never shuffled and no row is built per pair. The sites (those with
-    both coordinates) are gathered into one broadcast array. For each point, a
-    native expression measures the angle to every site on the auxiliary sphere of
-    reduced latitude; since the ellipsoid is that sphere stretched by at most ``a``
-    and at least ``b``, a site can only be nearest if its angle is below
-    ``(a * smallest angle + 1 m) / b``. The exact distance is then computed only for
-    those few candidates. Points without any site get NULLs.
+    Points are never shuffled and no row is built per pair: the sites (those with
+    both coordinates, at most ``MAX_NEAREST_SITES``) are shipped to every task once,
+    and each Arrow batch of points is screened against all of them in NumPy before
+    exact distances are computed for the few candidates. Points without any site
+    get NULLs.
     """
-    located_sites = sites.where(F.col(site_lat).isNotNull() & F.col(site_lon).isNotNull())
-    sx, sy, sz = _unit_vector(F.col(site_lat), F.col(site_lon))
-    site_struct = F.struct(
-        F.col(site_id).cast("int").alias("id"),
-        F.col(site_lat).cast("double").alias("lat"),
+    located = sites.where(F.col(site_lat).isNotNull() & F.col(site_lon).isNotNull()).select(
+        F.col(site_id).cast("int").alias("id"), F.col(site_lat).cast("double").alias("lat"),
         F.col(site_lon).cast("double").alias("lon"),
-        sx.alias("x"),
-        sy.alias("y"),
-        sz.alias("z"),
     )
-    site_array = located_sites.agg(F.array_sort(F.collect_list(site_struct)).alias("_sites"))
-    n = located_sites.limit(MAX_NEAREST_SITES + 1).count()
-    if n > MAX_NEAREST_SITES:
+    bounded = located.limit(MAX_NEAREST_SITES + 1).collect()
+    if len(bounded) > MAX_NEAREST_SITES:
         raise LookupTooLarge(f"sites have more than {MAX_NEAREST_SITES} rows; nearest search needs them in memory")
-
-    px, py, pz = _unit_vector(F.col(lat), F.col(lon))
-    p = points.withColumn("_px", px).withColumn("_py", py).withColumn("_pz", pz)
-    p = p.crossJoin(F.broadcast(site_array))
-
-    def angle(s):
-        chord = F.sqrt((s["x"] - F.col("_px")) ** 2 + (s["y"] - F.col("_py")) ** 2 + (s["z"] - F.col("_pz")) ** 2)
-        return F.lit(2.0) * F.asin(F.least(F.lit(1.0), chord / F.lit(2.0)))
-
-    def candidate(s):
-        return F.struct(angle(s).alias("a"), s["id"].alias("id"), s["lat"].alias("lat"), s["lon"].alias("lon"))
-
-    p = p.withColumn("_cand", F.transform("_sites", candidate))
-    smallest = F.array_min(F.transform("_cand", lambda c: c["a"]))
-    # Slack of 2 m and a relative 1e-9 absorbs floating-point error in the bound.
-    p = p.withColumn("_limit", (F.lit(WGS84_A_M) * smallest + F.lit(2.0)) / F.lit(WGS84_B_M) * F.lit(1 + 1e-9))
-    p = p.withColumn("_cand", F.filter("_cand", lambda c: c["a"] <= F.col("_limit")))
-    best = nearest_of_candidates(
-        F.col(lat),
-        F.col(lon),
-        F.transform("_cand", lambda c: c["id"]),
-        F.transform("_cand", lambda c: c["lat"]),
-        F.transform("_cand", lambda c: c["lon"]),
+    rows = sorted((r["id"], r["lat"], r["lon"]) for r in bounded)
+    best = nearest_site_column(
+        F.col(lat), F.col(lon), [r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows]
     )
-    p = p.withColumn("_best", best)
-    return p.select(
+    return points.withColumn("_best", best).select(
         *[F.col(f"`{c}`") for c in points.columns],
         F.col("_best.site_id").alias(out_id),
         F.col("_best.metres").alias(out_metres),
     )
-
