@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patrolscope.plans import calendar, day_parts, distances, income_cohorts, profiles, quality
 from patrolscope.sources import catalog
@@ -188,3 +189,88 @@ approx_distance_quantiles_by_division = _report_job(
 firearm_hotspot_centres = _report_job(
     "firearm_hotspot_centres", distances.firearm_hotspot_centres, "incidents", "stations"
 )
+
+
+# Every report written by ``all_reports``: table name, builder and the inputs it reads.
+ALL_REPORTS: list[tuple[str, Callable[..., DataFrame], tuple[str, ...]]] = [
+    ("dataset_profile", profiles.dataset_profile, ("incidents",)),
+    ("monthly_counts", calendar.monthly_counts, ("incidents",)),
+    ("busiest_months", calendar.busiest_months, ("incidents",)),
+    ("busiest_months_by_area", calendar.busiest_months_by_area, ("incidents",)),
+    ("report_lag_by_year", calendar.report_lag_by_year, ("incidents",)),
+    ("late_arrivals_by_year", calendar.late_arrivals_by_year, ("incidents",)),
+    ("monthly_counts_by_division", calendar.monthly_counts_by_division, ("incidents", "stations")),
+    ("day_part_counts", day_parts.day_part_counts, ("incidents",)),
+    ("street_day_parts", day_parts.street_day_parts, ("incidents",)),
+    ("day_parts_by_premise", day_parts.day_parts_by_premise, ("incidents",)),
+    ("street_day_parts_by_year", day_parts.street_day_parts_by_year, ("incidents",)),
+    ("incidents_by_area", profiles.incidents_by_area, ("incidents",)),
+    ("descent_counts", profiles.descent_counts, ("incidents",)),
+    ("victim_age_by_descent", profiles.victim_age_by_descent, ("incidents",)),
+    ("firearm_share_by_area", profiles.firearm_share_by_area, ("incidents",)),
+    ("approx_distinct_locations_by_area", profiles.approx_distinct_locations_by_area, ("incidents",)),
+    ("approx_victim_age_median_by_descent", profiles.approx_victim_age_median_by_descent, ("incidents",)),
+    ("approx_top_premises", profiles.approx_top_premises, ("incidents",)),
+    ("incident_parse_rejects", quality.incident_parse_rejects, ("raw_incidents",)),
+    ("income_parse_rejects", quality.income_parse_rejects, ("raw_income",)),
+    ("geocode_parse_rejects", quality.geocode_parse_rejects, ("raw_geocodes",)),
+    ("column_quality", quality.column_quality, ("raw_incidents",)),
+    ("unlocated_incidents", quality.unlocated_incidents, ("incidents",)),
+    ("duplicate_report_numbers", quality.duplicate_report_numbers, ("raw_incidents",)),
+    ("latest_report_per_number", quality.latest_report_per_number, ("raw_incidents",)),
+    ("geocode_conflicts", quality.geocode_conflicts, ("raw_geocodes",)),
+    ("income_zip_conflicts", quality.income_zip_conflicts, ("income",)),
+    ("text_variant_groups", quality.text_variant_groups, ("incidents",)),
+    ("income_extreme_zips", income_cohorts.income_extreme_zips, ("income",)),
+    ("reverse_geocode_incidents", income_cohorts.reverse_geocode_incidents, ("incidents", "geocodes")),
+    ("victims_2015_by_zip", income_cohorts.victims_2015_by_zip, ("incidents", "geocodes")),
+    ("incidents_by_zip_year", income_cohorts.incidents_by_zip_year, ("incidents", "geocodes")),
+    ("top_zips_per_year", income_cohorts.top_zips_per_year, ("incidents", "geocodes")),
+    ("descent_income_both", lambda i, g, m: income_cohorts.descent_income(i, g, m, income_cohorts.BOTH), ("incidents", "geocodes", "income")),
+    ("descent_income_highest", lambda i, g, m: income_cohorts.descent_income(i, g, m, income_cohorts.HIGHEST), ("incidents", "geocodes", "income")),
+    ("descent_income_lowest", lambda i, g, m: income_cohorts.descent_income(i, g, m, income_cohorts.LOWEST), ("incidents", "geocodes", "income")),
+    ("descent_by_cohort_zip", income_cohorts.descent_by_cohort_zip, ("incidents", "geocodes", "income")),
+    ("descent_income_by_year", income_cohorts.descent_income_by_year, ("incidents", "geocodes", "income")),
+    ("firearm_incidents", distances.firearm_incidents, ("incidents",)),
+    ("incident_assigned_distance", distances.incident_assigned_distance, ("incidents", "stations")),
+    ("incident_nearest_station", distances.incident_nearest_station, ("incidents", "stations")),
+    ("assigned_distance_by_year", distances.assigned_distance_by_year, ("incidents", "stations")),
+    ("assigned_distance_by_division", distances.assigned_distance_by_division, ("incidents", "stations")),
+    ("nearest_distance_by_year", distances.nearest_distance_by_year, ("incidents", "stations")),
+    ("nearest_distance_by_division", distances.nearest_distance_by_division, ("incidents", "stations")),
+    ("distance_by_area_year", distances.distance_by_area_year, ("incidents", "stations")),
+    ("enriched_incidents", distances.enrich_incidents, ("incidents", "stations")),
+    ("nearest_vs_assigned_by_division", distances.nearest_vs_assigned_by_division, ("incidents", "stations")),
+    ("firearm_station_pairs", distances.firearm_station_pairs, ("incidents", "stations")),
+    ("station_pair_distances", distances.station_pair_distances, ("stations",)),
+    ("approx_distance_quantiles_by_division", distances.approx_distance_quantiles_by_division, ("incidents", "stations")),
+    ("firearm_hotspot_centres", distances.firearm_hotspot_centres, ("incidents", "stations")),
+]
+
+
+def all_reports(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Loads the four extracts, writes their typed tables, then writes every report.
+
+    The typed tables are written first and every report reads them back, so text is
+    parsed once and each report's lineage starts at a written table rather than at
+    the raw extracts. Returns one row per written table with its row count.
+    """
+    root = output_dir or default_output_root(spark)
+    tables: dict[str, DataFrame] = {}
+    for name in ("incidents", "geocodes", "income", "stations"):
+        tables[name] = _write(spark, f"{name}_typed", LOADERS[name](spark, source_dir), root)
+        tables[f"raw_{name}"] = LOADERS[f"raw_{name}"](spark, source_dir)
+    written = [f"{name}_typed" for name in ("incidents", "geocodes", "income", "stations")]
+    for name, build, inputs in ALL_REPORTS:
+        _write(spark, name, build(*[tables[i] for i in inputs]), root)
+        written.append(name)
+    counts = [
+        spark.read.parquet(table_path(root, name)).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), F.lit(table_path(root, name)).alias("path"), "row_count"
+        )
+        for name in written
+    ]
+    summary = counts[0]
+    for c in counts[1:]:
+        summary = summary.unionByName(c)
+    return summary
