@@ -9,6 +9,8 @@ broadcast or a shuffle join from measured sizes and split skewed partitions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,16 +43,56 @@ def float_key(c) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("float")
 
 
+# A key holding at least this share of the left rows is split over salt buckets.
+HOT_KEY_SHARE = 1e-3
+SALT_BUCKETS = 64
+
+
+def hot_keys(df: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Key values held by at least ``share`` of the rows; at most ``1 / share`` of them.
+
+    One aggregation over the key columns, partially aggregated on the map side.
+    """
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    counts = df.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    return counts.crossJoin(F.broadcast(total)).where(F.col("_n") >= F.col("_total") * F.lit(share)).select(*keys)
+
+
+def salted_left_join(
+    left: DataFrame, right: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE, buckets: int = SALT_BUCKETS
+) -> DataFrame:
+    """Left equi-join on ``keys`` (same names on both sides) that splits hot keys.
+
+    Left rows of a hot key spread over ``buckets`` salt values by a hash of the
+    whole row; the right rows of hot keys are copied into every bucket. Other keys
+    use salt 0 on both sides. One shuffle join on (keys, salt) then gives every
+    left row all of its matches, and no task receives more than a bucket's share
+    of a hot key. The hot-key list is bounded by ``1 / share`` and broadcast.
+    """
+    hot = F.broadcast(hot_keys(left, keys, share).withColumn("_hot", F.lit(True)))
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in left.columns])
+    l = left.join(hot, keys, "left").withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)).cast("int")
+    ).drop("_hot")
+    r = right.join(hot, keys, "left").withColumn(
+        "_salt",
+        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
+    ).drop("_hot")
+    return l.join(r, [*keys, "_salt"], "left").drop("_salt")
+
+
 def with_zip(points: DataFrame, geocodes: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Left join of points to every geocode row at the same point, compared as 32-bit floats.
 
     ``geocodes`` is typed (lat, lon, zip). A point with k geocode rows gives k rows;
     a point with none, or with a NULL coordinate, keeps one row with a NULL zip.
+    Busy points are salted (see ``salted_left_join``), so one point holding a large
+    share of the rows does not land in one task.
     """
-    g = geocodes.select(float_key("lat").alias("_glat"), float_key("lon").alias("_glon"), "zip")
-    p = points.withColumn("_plat", float_key(lat)).withColumn("_plon", float_key(lon))
-    cond = (F.col("_plat") == F.col("_glat")) & (F.col("_plon") == F.col("_glon"))
-    return p.join(g, cond, "left").drop("_plat", "_plon", "_glat", "_glon")
+    g = geocodes.select(float_key("lat").alias("_klat"), float_key("lon").alias("_klon"), "zip")
+    p = points.withColumn("_klat", float_key(lat)).withColumn("_klon", float_key(lon))
+    return salted_left_join(p, g, ["_klat", "_klon"]).drop("_klat", "_klon")
 
 
 def in_cohort(df: DataFrame, cohort: DataFrame, key: str = "zip") -> DataFrame:

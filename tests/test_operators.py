@@ -71,3 +71,15 @@ def test_frequent_values_threshold(spark):
     rows = [("A",)] * 50 + [("B",)] * 9 + [("C",)] * 41 + [(None,)] * 900
     got = {r.v: r["count"] for r in frequent_values(spark.createDataFrame(rows, "v string"), "v", 0.01).collect()}
     assert got == {"A": 50, "C": 41}
+
+
+def test_salted_left_join_equals_plain_join(spark):
+    from patrolscope.operators.joins import salted_left_join
+
+    left_rows = [(i, 1 if i % 3 else (i % 7), None if i % 11 == 0 else "x") for i in range(600)]
+    left_rows += [(1000 + i, None, "y") for i in range(5)]
+    left = spark.createDataFrame(left_rows, "id int, k int, t string")
+    right = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (9, "z")], "k int, v string")
+    got = sorted(tuple(r) for r in salted_left_join(left, right, ["k"], share=0.2, buckets=8).select("id", "k", "t", "v").collect())
+    want = sorted(tuple(r) for r in left.join(right, "k", "left").select("id", "k", "t", "v").collect())
+    assert got == want
