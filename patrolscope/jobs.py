@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patrolscope.plans import calendar, day_parts, distances, income_cohorts, profiles, quality
+from patrolscope.plans import enriched as enriched_plans
 from patrolscope.sources import catalog
 from patrolscope.sources.sinks import default_output_root, table_path, write_table
 
@@ -253,7 +254,9 @@ def all_reports(spark: SparkSession, source_dir: str, output_dir: str | None = N
 
     The typed tables are written first and every report reads them back, so text is
     parsed once and each report's lineage starts at a written table rather than at
-    the raw extracts. Returns one row per written table with its row count.
+    the raw extracts. The enriched incident table is written next, and the distance
+    reports read it, so each incident is measured once for all of them. Returns one
+    row per written table with its row count.
     """
     root = output_dir or default_output_root(spark)
     tables: dict[str, DataFrame] = {}
@@ -261,8 +264,17 @@ def all_reports(spark: SparkSession, source_dir: str, output_dir: str | None = N
         tables[name] = _write(spark, f"{name}_typed", LOADERS[name](spark, source_dir), root)
         tables[f"raw_{name}"] = LOADERS[f"raw_{name}"](spark, source_dir)
     written = [f"{name}_typed" for name in ("incidents", "geocodes", "income", "stations")]
+    # Distances are measured once, into the enriched table, and shared by the distance reports.
+    enriched = _write(spark, "enriched_incidents", distances.enrich_incidents(tables["incidents"], tables["stations"]), root)
+    written.append("enriched_incidents")
     for name, build, inputs in ALL_REPORTS:
-        _write(spark, name, build(*[tables[i] for i in inputs]), root)
+        if name == "enriched_incidents":
+            continue
+        if name in enriched_plans.FROM_ENRICHED:
+            report = enriched_plans.FROM_ENRICHED[name](enriched, tables["stations"])
+        else:
+            report = build(*[tables[i] for i in inputs])
+        _write(spark, name, report, root)
         written.append(name)
     counts = [
         spark.read.parquet(table_path(root, name)).agg(F.count(F.lit(1)).alias("row_count")).select(
