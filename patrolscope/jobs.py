@@ -112,6 +112,9 @@ approx_victim_age_median_by_descent = _report_job(
     "approx_victim_age_median_by_descent", profiles.approx_victim_age_median_by_descent, "incidents"
 )
 approx_top_premises = _report_job("approx_top_premises", profiles.approx_top_premises, "incidents")
+hourly_counts = _report_job("hourly_counts", profiles.hourly_counts, "incidents")
+arrest_share_by_area = _report_job("arrest_share_by_area", profiles.arrest_share_by_area, "incidents")
+top_crimes_per_year = _report_job("top_crimes_per_year", profiles.top_crimes_per_year, "incidents")
 
 # Data quality.
 incident_parse_rejects = _report_job("incident_parse_rejects", quality.incident_parse_rejects, "raw_incidents")
@@ -212,6 +215,9 @@ ALL_REPORTS: list[tuple[str, Callable[..., DataFrame], tuple[str, ...]]] = [
     ("approx_distinct_locations_by_area", profiles.approx_distinct_locations_by_area, ("incidents",)),
     ("approx_victim_age_median_by_descent", profiles.approx_victim_age_median_by_descent, ("incidents",)),
     ("approx_top_premises", profiles.approx_top_premises, ("incidents",)),
+    ("hourly_counts", profiles.hourly_counts, ("incidents",)),
+    ("arrest_share_by_area", profiles.arrest_share_by_area, ("incidents",)),
+    ("top_crimes_per_year", profiles.top_crimes_per_year, ("incidents",)),
     ("incident_parse_rejects", quality.incident_parse_rejects, ("raw_incidents",)),
     ("income_parse_rejects", quality.income_parse_rejects, ("raw_income",)),
     ("geocode_parse_rejects", quality.geocode_parse_rejects, ("raw_geocodes",)),

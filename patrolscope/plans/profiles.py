@@ -11,7 +11,8 @@ from patrolscope.functions.categories import decode_descent
 from patrolscope.functions.predicates import has_known_age, is_firearm, is_located
 from patrolscope.operators.aggregates import count_by
 from patrolscope.operators import sketches
-from patrolscope.plans.sql_fragments import descent_sql
+from patrolscope.operators.ranking import top_n_per_group
+from patrolscope.plans.sql_fragments import date_sql, descent_sql, hhmm_sql, year_sql
 
 
 def dataset_profile(incidents: DataFrame) -> DataFrame:
@@ -125,3 +126,58 @@ SELECT {_DESCENT} AS descent, COUNT(*) AS victim_count,
        CAST(quantile_disc(vict_age, 0.5) AS DOUBLE) AS median_age
 FROM incidents WHERE vict_age > 0 GROUP BY 1
 """
+
+
+# Case status codes that record an arrest: adult arrest and juvenile arrest.
+ARREST_STATUSES = ("AA", "JA")
+
+
+def hourly_counts(incidents: DataFrame) -> DataFrame:
+    """Incidents per hour of occurrence (0-23); times that are not a clock time give a NULL hour."""
+    t = F.col("time_occ")
+    hour = F.when((t >= 0) & (t < 2400) & (t % 100 < 60), (t / 100).cast("int"))
+    return count_by(incidents, hour.alias("hour"))
+
+
+def arrest_share_by_area(incidents: DataFrame) -> DataFrame:
+    """Per patrol area, incidents and the share whose case status records an arrest."""
+    grouped = incidents.groupBy("area").agg(
+        F.count(F.lit(1)).alias("incident_count"),
+        F.count(F.when(F.col("status").isin(*ARREST_STATUSES), 1)).alias("arrest_count"),
+    )
+    return grouped.withColumn("arrest_share", F.col("arrest_count") / F.col("incident_count"))
+
+
+def top_crimes_per_year(incidents: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` most frequent crime codes of each year of occurrence, ties to the lower code."""
+    counts = count_by(
+        incidents.where(F.col("crm_cd").isNotNull()), F.year("date_occ").alias("year"), "crm_cd"
+    )
+    ranked = top_n_per_group(counts, "year", [F.col("incident_count").desc(), F.col("crm_cd").asc()], n)
+    return ranked.select("year", F.col("rank").cast("int"), "crm_cd", "incident_count")
+
+
+# DuckDB: incidents per hour of occurrence.
+HOURLY_COUNTS_SQL = f"""
+WITH t AS (SELECT {hhmm_sql('time_occ')} AS t FROM incidents)
+SELECT CASE WHEN t >= 0 AND t < 2400 AND t % 100 < 60 THEN CAST(t // 100 AS INTEGER) END AS hour,
+       COUNT(*) AS incident_count
+FROM t GROUP BY 1
+"""
+
+# DuckDB: arrests per area.
+ARREST_SHARE_BY_AREA_SQL = """
+SELECT area, COUNT(*) AS incident_count, COUNT(*) FILTER (WHERE status IN ('AA', 'JA')) AS arrest_count,
+       COUNT(*) FILTER (WHERE status IN ('AA', 'JA')) / COUNT(*) AS arrest_share
+FROM incidents GROUP BY 1
+"""
+
+# DuckDB: five most frequent crime codes per year of occurrence.
+TOP_CRIMES_PER_YEAR_SQL = f"""
+WITH c AS (
+  SELECT {year_sql(date_sql('date_occ'))} AS year, crm_cd, COUNT(*) AS incident_count
+  FROM incidents WHERE crm_cd IS NOT NULL GROUP BY 1, 2)
+SELECT year, CAST(ROW_NUMBER() OVER (PARTITION BY year ORDER BY incident_count DESC, crm_cd ASC) AS INTEGER) AS rank,
+       crm_cd, incident_count
+FROM c QUALIFY rank <= 5
+"""

@@ -48,6 +48,9 @@ CASES = [
     ("victim_age_by_descent", profiles.victim_age_by_descent, [I], profiles.VICTIM_AGE_BY_DESCENT_SQL, 1e-9),
     ("firearm_share_by_area", profiles.firearm_share_by_area, [I], profiles.FIREARM_SHARE_BY_AREA_SQL, 1e-12),
     ("approx_top_premises", profiles.approx_top_premises, [I], profiles.TOP_PREMISES_SQL, 0),
+    ("hourly_counts", profiles.hourly_counts, [I], profiles.HOURLY_COUNTS_SQL, 0),
+    ("arrest_share_by_area", profiles.arrest_share_by_area, [I], profiles.ARREST_SHARE_BY_AREA_SQL, 1e-12),
+    ("top_crimes_per_year", profiles.top_crimes_per_year, [I], profiles.TOP_CRIMES_PER_YEAR_SQL, 0),
     ("incident_parse_rejects", quality.incident_parse_rejects, [RI], quality.INCIDENT_PARSE_REJECTS_SQL, 0),
     ("income_parse_rejects", quality.income_parse_rejects, [RM], quality.INCOME_PARSE_REJECTS_SQL, 0),
     ("geocode_parse_rejects", quality.geocode_parse_rejects, [RG], quality.GEOCODE_PARSE_REJECTS_SQL, 0),
