@@ -1,10 +1,10 @@
 """Runnable jobs: read the extracts of a source folder, build one report, write its table.
 
 Every job has the signature ``job(spark, source_dir, output_dir=None) -> DataFrame``.
-It writes the report as a Parquet table named after the job under ``output_dir``
-(by default a ``patrolscope`` folder in the session's warehouse) and returns the
-written table. Writing is an overwrite of that one folder, so a job can be rerun
-after any failure.
+It adds the report as a new version of the Parquet table named after the job under
+``output_dir`` (by default a ``patrolscope`` folder in the session's warehouse) and
+returns the written rows. Nothing is overwritten, so a job can be rerun after any
+failure; ``sources.sinks.read_table`` reads the newest complete version.
 """
 
 from __future__ import annotations

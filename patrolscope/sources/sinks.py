@@ -1,15 +1,25 @@
-"""Result tables: where reports are written and how they are read back.
+"""Result tables: versioned Parquet folders that are added to and never rewritten.
 
-Every report is written as a Parquet table under an output root, one folder per
-report. Writing is an overwrite of that folder alone, so a rerun after a lost
-executor or a failed job replaces the earlier attempt instead of adding to it.
+A table is a folder holding one sub-folder per version, ``v<version>-<unique id>``.
+Every write creates a new version folder and nothing is ever deleted or
+overwritten, so a rerun after a lost executor or a failed job only adds a newer
+complete version, and readers never see a partly written one: a version counts
+once Spark's job commit has written its ``_SUCCESS`` marker. Readers take the
+newest committed version.
+
+Batch jobs version by write time; streaming jobs version by micro-batch id, so a
+replayed micro-batch yields another copy of the same version.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_SUBDIR = "patrolscope"
+VERSION_PREFIX = "v"
 
 
 def default_output_root(spark: SparkSession) -> str:
@@ -22,13 +32,56 @@ def table_path(output_root: str, name: str) -> str:
     return f"{output_root.rstrip('/')}/{name}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite ``path`` with ``df`` as Parquet and return the written table."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return df.sparkSession.read.parquet(path)
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
+    """(version, folder) of every complete version under ``table_dir``, oldest first."""
+    fs, root, jvm = _fs(spark, table_dir)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(VERSION_PREFIX)):
+            continue
+        number = name[len(VERSION_PREFIX):].split("-", 1)[0]
+        if number.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append((int(number), status.getPath().toString()))
+    return sorted(found)
+
+
+def latest_version_path(spark: SparkSession, table_dir: str, before: int | None = None) -> str | None:
+    """Folder of the newest complete version (below ``before`` if given), or None."""
+    versions = [v for v in committed_versions(spark, table_dir) if before is None or v[0] < before]
+    return versions[-1][1] if versions else None
+
+
+def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest complete version of a table."""
+    path = latest_version_path(spark, table_dir)
+    if path is None:
+        raise FileNotFoundError(f"no complete version under {table_dir}")
+    return spark.read.parquet(path)
+
+
+def write_version(df: DataFrame, table_dir: str, version: int | None = None) -> str:
+    """Writes ``df`` as a new version folder of ``table_dir`` and returns its path.
+
+    ``version`` defaults to the current time in milliseconds.
+    """
+    number = int(time.time() * 1000) if version is None else version
+    path = f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{number:015d}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def write_table(df: DataFrame, table_dir: str) -> DataFrame:
+    """Adds ``df`` as the newest version of ``table_dir`` and returns the written rows."""
+    return df.sparkSession.read.parquet(write_version(df, table_dir))
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:

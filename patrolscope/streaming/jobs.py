@@ -3,9 +3,9 @@
 Each job reads the landing folder as a stream with the declared raw schema and keeps
 its progress, and any aggregation state, in a checkpoint folder, so a stopped job
 restarts where it left off. Append jobs use the file sink, which commits each
-micro-batch exactly once. Jobs that keep a table current write it from
-``foreachBatch`` in an idempotent way (a full overwrite of a small result, or a
-versioned snapshot), so a replayed micro-batch changes nothing.
+micro-batch exactly once. Jobs that keep a table current add a new version of it
+from ``foreachBatch`` (see ``sources.sinks``), numbered by micro-batch id, so a
+replayed micro-batch only repeats a version and readers see the same rows.
 
 Every function returns the started ``StreamingQuery``; callers choose the trigger
 (``available_now=True`` processes what has landed and stops).
@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from patrolscope.operators.ranking import top_n_per_group
 from patrolscope.plans import calendar, day_parts, distances, quality
 from patrolscope.sources.schemas import RAW_INCIDENTS
+from patrolscope.sources.sinks import write_version
 from patrolscope.sources.typed import type_incidents
 from patrolscope.streaming import upsert
 
@@ -47,12 +48,11 @@ def _append(df: DataFrame, table_dir: str, checkpoint_dir: str, name: str, avail
     return _trigger(writer, available_now).start()
 
 
-def _overwrite_each_batch(table_dir: str, shape=None):
-    """A ``foreachBatch`` writer that replaces ``table_dir`` with the batch's full result."""
+def _version_each_batch(table_dir: str, shape=None):
+    """A ``foreachBatch`` writer that adds the batch's full result as version ``batch_id``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        result = shape(batch) if shape else batch
-        result.write.mode("overwrite").parquet(table_dir)
+        write_version(shape(batch) if shape else batch, table_dir, batch_id)
 
     return write
 
@@ -61,7 +61,7 @@ def _complete(df: DataFrame, table_dir: str, checkpoint_dir: str, name: str, ava
     writer = (
         df.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_overwrite_each_batch(table_dir, shape))
+        .foreachBatch(_version_each_batch(table_dir, shape))
         .queryName(name)
     )
     return _trigger(writer, available_now).start()

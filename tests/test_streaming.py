@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from patrolscope.plans import calendar, day_parts, distances, quality
 from patrolscope.sources import catalog
+from patrolscope.sources.sinks import read_table
 from patrolscope.sources.typed import type_incidents
 from patrolscope.streaming import jobs as stream_jobs
 from patrolscope.streaming import upsert
@@ -47,11 +48,11 @@ def test_load_and_rejects_streams(spark, odd, scratch_dir):
 def test_count_streams(spark, odd, scratch_dir):
     inc = catalog.incidents(spark, odd)
     t = _land_and_run(spark, odd, scratch_dir, lambda l, tb, c: stream_jobs.monthly_counts_stream(spark, l, tb, c))
-    assert_same_rows(spark.read.parquet(t).collect(), calendar.monthly_counts(inc).collect())
+    assert_same_rows(read_table(spark, t).collect(), calendar.monthly_counts(inc).collect())
     t = _land_and_run(spark, odd, scratch_dir, lambda l, tb, c: stream_jobs.busiest_months_stream(spark, l, tb, c))
-    assert_same_rows(spark.read.parquet(t).collect(), calendar.busiest_months(inc).collect())
+    assert_same_rows(read_table(spark, t).collect(), calendar.busiest_months(inc).collect())
     t = _land_and_run(spark, odd, scratch_dir, lambda l, tb, c: stream_jobs.street_day_parts_stream(spark, l, tb, c))
-    assert_same_rows(spark.read.parquet(t).collect(), day_parts.street_day_parts(inc).collect())
+    assert_same_rows(read_table(spark, t).collect(), day_parts.street_day_parts(inc).collect())
 
 
 def test_assigned_distance_stream(spark, odd, scratch_dir):
