@@ -51,3 +51,20 @@ def top_k(df: DataFrame, order: Sequence, k: int = 3, position_col: str | None =
     if position_col:
         top = top.withColumn(position_col, F.row_number().over(Window.orderBy(*order)))
     return top
+
+
+def highest_k(df: DataFrame, value: str, tiebreak: str, k: int = 3, position_col: str | None = None) -> DataFrame:
+    """The ``k`` rows with the greatest ``value`` (ties: smaller ``tiebreak``); NULL values skipped."""
+    kept = df.where(F.col(value).isNotNull())
+    return top_k(kept, [F.col(value).desc(), F.col(tiebreak).asc()], k, position_col)
+
+
+def bottom_k(
+    df: DataFrame, value: str, tiebreak: str, k: int = 3, position_col: str | None = None, keep_nulls: bool = False
+) -> DataFrame:
+    """The ``k`` rows with the smallest ``value``, in the exact reverse of ``highest_k``'s order.
+
+    NULL values are skipped unless ``keep_nulls``, which ranks them lowest of all.
+    """
+    kept = df if keep_nulls else df.where(F.col(value).isNotNull())
+    return top_k(kept, [F.col(value).asc_nulls_first(), F.col(tiebreak).desc()], k, position_col)

@@ -83,3 +83,13 @@ def test_salted_left_join_equals_plain_join(spark):
     got = sorted(tuple(r) for r in salted_left_join(left, right, ["k"], share=0.2, buckets=8).select("id", "k", "t", "v").collect())
     want = sorted(tuple(r) for r in left.join(right, "k", "left").select("id", "k", "t", "v").collect())
     assert got == want
+
+
+def test_highest_and_bottom_k(spark):
+    from patrolscope.operators.ranking import bottom_k, highest_k
+
+    df = spark.createDataFrame([(1, 10), (2, 20), (3, 30), (4, 40), (5, None)], "zip int, income int")
+    assert [r.income for r in bottom_k(df, "income", "zip").collect()] == [10, 20, 30]
+    assert [r.income for r in bottom_k(df, "income", "zip", keep_nulls=True).collect()] == [None, 10, 20]
+    top = highest_k(df, "income", "zip", position_col="position").collect()
+    assert [(r.income, r.position) for r in top] == [(40, 1), (30, 2), (20, 3)]
