@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from patrolscope.plans import calendar, day_parts, distances, income_cohorts, profiles, quality
 from patrolscope.plans import enriched as enriched_plans
 from patrolscope.sources import catalog
-from patrolscope.sources.sinks import default_output_root, table_path, write_table
+from patrolscope.sources.sinks import default_output_root, latest_version_path, table_path, write_table
 
 # How each job obtains its inputs from a source folder.
 LOADERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -267,7 +267,12 @@ def all_reports(spark: SparkSession, source_dir: str, output_dir: str | None = N
     root = output_dir or default_output_root(spark)
     tables: dict[str, DataFrame] = {}
     for name in ("incidents", "geocodes", "income", "stations"):
-        tables[name] = _write(spark, f"{name}_typed", LOADERS[name](spark, source_dir), root)
+        typed = LOADERS[name](spark, source_dir)
+        if name == "incidents":
+            # Rows sorted by occurrence date within each task give Parquet row groups
+            # narrow date ranges, so date filters (one year, say) skip most of them.
+            typed = typed.sortWithinPartitions("date_occ")
+        tables[name] = _write(spark, f"{name}_typed", typed, root)
         tables[f"raw_{name}"] = LOADERS[f"raw_{name}"](spark, source_dir)
     written = [f"{name}_typed" for name in ("incidents", "geocodes", "income", "stations")]
     # Distances are measured once, into the enriched table, and shared by the distance reports.
@@ -282,12 +287,14 @@ def all_reports(spark: SparkSession, source_dir: str, output_dir: str | None = N
             report = build(*[tables[i] for i in inputs])
         _write(spark, name, report, root)
         written.append(name)
-    counts = [
-        spark.read.parquet(table_path(root, name)).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), F.lit(table_path(root, name)).alias("path"), "row_count"
+    counts = []
+    for name in written:
+        path = latest_version_path(spark, table_path(root, name))
+        counts.append(
+            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(name).alias("table_name"), F.lit(path).alias("path"), "row_count"
+            )
         )
-        for name in written
-    ]
     summary = counts[0]
     for c in counts[1:]:
         summary = summary.unionByName(c)
