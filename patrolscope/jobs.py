@@ -78,7 +78,9 @@ def busiest_months_sql(spark: SparkSession, source_dir: str, output_dir: str | N
     return _write(spark, "busiest_months_sql", report, output_dir)
 
 
-# Default statement of ``sql_over_incidents``: incidents per area and case status.
+# Default statement of ``sql_over_incidents``: incidents per area and case status. It
+# reads only columns that typing leaves unchanged, so it also runs, as reference SQL,
+# over the raw extract.
 DEFAULT_INCIDENT_SQL = (
     "SELECT area, status, COUNT(*) AS incident_count FROM incidents GROUP BY area, status"
 )
