@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from patrolscope.plans import calendar, day_parts, distances, income_cohorts, profiles, quality
 from patrolscope.plans import enriched as enriched_plans
+from patrolscope.plans import shared_counts
 from patrolscope.sources import catalog
 from patrolscope.sources.sinks import default_output_root, latest_version_path, table_path, write_table
 
@@ -263,8 +264,10 @@ def all_reports(spark: SparkSession, source_dir: str, output_dir: str | None = N
     The typed tables are written first and every report reads them back, so text is
     parsed once and each report's lineage starts at a written table rather than at
     the raw extracts. The enriched incident table is written next, and the distance
-    reports read it, so each incident is measured once for all of them. Returns one
-    row per written table with its row count.
+    reports read it, so each incident is measured once for all of them. The count
+    reports are derived from one grouping-sets aggregation, written once, so the
+    incidents are scanned once for all of them. Returns one row per written table
+    with its row count.
     """
     root = output_dir or default_output_root(spark)
     tables: dict[str, DataFrame] = {}
@@ -280,11 +283,17 @@ def all_reports(spark: SparkSession, source_dir: str, output_dir: str | None = N
     # Distances are measured once, into the enriched table, and shared by the distance reports.
     enriched = _write(spark, "enriched_incidents", distances.enrich_incidents(tables["incidents"], tables["stations"]), root)
     written.append("enriched_incidents")
+    # The count reports share one scan of the incidents through their grouping sets.
+    count_sets = _write(spark, "incident_count_sets", shared_counts.incident_count_sets(tables["incidents"]), root)
+    written.append("incident_count_sets")
     for name, build, inputs in ALL_REPORTS:
         if name == "enriched_incidents":
             continue
         if name in enriched_plans.FROM_ENRICHED:
             report = enriched_plans.FROM_ENRICHED[name](enriched, tables["stations"])
+        elif name in shared_counts.FROM_COUNT_SETS:
+            derive, extra = shared_counts.FROM_COUNT_SETS[name]
+            report = derive(count_sets, *[tables[i] for i in extra])
         else:
             report = build(*[tables[i] for i in inputs])
         _write(spark, name, report, root)
