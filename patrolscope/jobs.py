@@ -266,8 +266,9 @@ def all_reports(spark: SparkSession, source_dir: str, output_dir: str | None = N
     the raw extracts. The enriched incident table is written next, and the distance
     reports read it, so each incident is measured once for all of them. The count
     reports are derived from one grouping-sets aggregation, written once, so the
-    incidents are scanned once for all of them. Returns one row per written table
-    with its row count.
+    incidents are scanned once for all of them; the ZIP and income-cohort reports
+    likewise share one geocode join each. Returns one row per written table with
+    its row count.
     """
     root = output_dir or default_output_root(spark)
     tables: dict[str, DataFrame] = {}
@@ -286,6 +287,13 @@ def all_reports(spark: SparkSession, source_dir: str, output_dir: str | None = N
     # The count reports share one scan of the incidents through their grouping sets.
     count_sets = _write(spark, "incident_count_sets", shared_counts.incident_count_sets(tables["incidents"]), root)
     written.append("incident_count_sets")
+    # The ZIP reports share one geocode join, and the cohort reports one cohort join.
+    zip_years = _write(spark, "zip_year_counts", income_cohorts.zip_year_counts(tables["incidents"], tables["geocodes"]), root)
+    victims = _write(
+        spark, "cohort_victims",
+        income_cohorts.cohort_victims(tables["incidents"], tables["geocodes"], tables["income"]), root,
+    )
+    written += ["zip_year_counts", "cohort_victims"]
     for name, build, inputs in ALL_REPORTS:
         if name == "enriched_incidents":
             continue
@@ -294,6 +302,10 @@ def all_reports(spark: SparkSession, source_dir: str, output_dir: str | None = N
         elif name in shared_counts.FROM_COUNT_SETS:
             derive, extra = shared_counts.FROM_COUNT_SETS[name]
             report = derive(count_sets, *[tables[i] for i in extra])
+        elif name in income_cohorts.FROM_ZIP_YEARS:
+            report = income_cohorts.FROM_ZIP_YEARS[name](zip_years)
+        elif name in income_cohorts.FROM_COHORT_VICTIMS:
+            report = income_cohorts.FROM_COHORT_VICTIMS[name](victims)
         else:
             report = build(*[tables[i] for i in inputs])
         _write(spark, name, report, root)
