@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from patrolscope.plans import calendar, day_parts, distances, income_cohorts, profiles, quality
 from patrolscope.plans import enriched as enriched_plans
 from patrolscope.plans import shared_counts
+from patrolscope.plans import sql as sql_plans
 from patrolscope.sources import catalog
 from patrolscope.sources.sinks import default_output_root, latest_version_path, table_path, write_table
 
@@ -92,8 +93,8 @@ def sql_over_incidents(
     view: str = "incidents",
 ) -> DataFrame:
     """Writes the result of caller-supplied SQL over the typed incidents registered as ``view``."""
-    catalog.incidents(spark, source_dir).createOrReplaceTempView(view)
-    return _write(spark, "sql_over_incidents", spark.sql(sql), output_dir)
+    report = sql_plans.sql_over_view(spark, sql, catalog.incidents(spark, source_dir), view)
+    return _write(spark, "sql_over_incidents", report, output_dir)
 
 
 # Time of day.

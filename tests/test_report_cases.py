@@ -44,3 +44,13 @@ def test_repeated_report_number_counts_twice_assigned_once_nearest(spark):
     assert nearest[0].avg_distance_km < assigned[0].avg_distance_km
     by_division = {r.division: r.incident_count for r in distances.nearest_distance_by_division(incidents, stations).collect()}
     assert by_division == {"ONE": 1, "TWO": 1}
+
+
+def test_sql_over_named_tables(spark):
+    from patrolscope.plans.sql import sql_over, sql_over_view
+
+    df = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "id int, k string")
+    got = sql_over(spark, "SELECT k, COUNT(*) AS n FROM {t} GROUP BY k ORDER BY k", t=df).collect()
+    assert [(r.k, r.n) for r in got] == [("a", 2), ("b", 1)]
+    got = sql_over_view(spark, "SELECT MAX(id) AS m FROM some_view", df, "some_view").collect()
+    assert got[0].m == 3
