@@ -43,42 +43,45 @@ def float_key(c) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("float")
 
 
-# A key holding at least this share of the left rows is split over salt buckets.
-HOT_KEY_SHARE = 1e-3
-SALT_BUCKETS = 64
+# A key holding at least this share of the left rows is split over salt buckets,
+# each holding about this share of the rows.
+HOT_KEY_SHARE = 1e-4
 
 
 def hot_keys(df: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE) -> DataFrame:
-    """Key values held by at least ``share`` of the rows; at most ``1 / share`` of them.
+    """Key values held by at least ``share`` of the rows, with a salt bucket count each.
 
-    One aggregation over the key columns, partially aggregated on the map side.
+    ``_buckets`` is the key's row count divided by ``share`` of all rows, rounded up,
+    so each bucket of a hot key holds about ``share`` of the rows. There are at most
+    ``1 / share`` hot keys and at most ``2 / share`` buckets in all. One aggregation
+    over the key columns, partially aggregated on the map side.
     """
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     counts = df.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     total = df.agg(F.count(F.lit(1)).alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).where(F.col("_n") >= F.col("_total") * F.lit(share)).select(*keys)
+    per_bucket = F.col("_total") * F.lit(share)
+    hot = counts.crossJoin(F.broadcast(total)).where(F.col("_n") >= per_bucket)
+    return hot.select(*keys, F.ceil(F.col("_n") / per_bucket).cast("int").alias("_buckets"))
 
 
-def salted_left_join(
-    left: DataFrame, right: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE, buckets: int = SALT_BUCKETS
-) -> DataFrame:
+def salted_left_join(left: DataFrame, right: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE) -> DataFrame:
     """Left equi-join on ``keys`` (same names on both sides) that splits hot keys.
 
-    Left rows of a hot key spread over ``buckets`` salt values by a hash of the
-    whole row; the right rows of hot keys are copied into every bucket. Other keys
-    use salt 0 on both sides. One shuffle join on (keys, salt) then gives every
-    left row all of its matches, and no task receives more than a bucket's share
-    of a hot key. The hot-key list is bounded by ``1 / share`` and broadcast.
+    Left rows of a hot key spread over that key's salt buckets by a hash of the
+    whole row; the right rows of a hot key are copied into each of its buckets.
+    Other keys use salt 0 on both sides. One shuffle join on (keys, salt) then gives
+    every left row all of its matches, and no task receives much more than ``share``
+    of the left rows for any one key, however hot. The hot-key list is bounded by
+    ``1 / share`` rows and broadcast; the right side grows by at most ``2 / share``
+    copies of hot-key rows.
     """
-    hot = F.broadcast(hot_keys(left, keys, share).withColumn("_hot", F.lit(True)))
+    hot = F.broadcast(hot_keys(left, keys, share))
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in left.columns])
     l = left.join(hot, keys, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)).cast("int")
-    ).drop("_hot")
-    r = right.join(hot, keys, "left").withColumn(
-        "_salt",
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
-    ).drop("_hot")
+        "_salt", F.when(F.col("_buckets").isNotNull(), F.pmod(row_hash, F.col("_buckets"))).otherwise(F.lit(0)).cast("int")
+    ).drop("_buckets")
+    salts = F.when(F.col("_buckets").isNotNull(), F.sequence(F.lit(0), F.col("_buckets") - 1)).otherwise(F.array(F.lit(0)))
+    r = right.join(hot, keys, "left").withColumn("_salt", F.explode(salts)).drop("_buckets")
     return l.join(r, [*keys, "_salt"], "left").drop("_salt")
 
 

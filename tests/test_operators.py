@@ -80,7 +80,7 @@ def test_salted_left_join_equals_plain_join(spark):
     left_rows += [(1000 + i, None, "y") for i in range(5)]
     left = spark.createDataFrame(left_rows, "id int, k int, t string")
     right = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (9, "z")], "k int, v string")
-    got = sorted(tuple(r) for r in salted_left_join(left, right, ["k"], share=0.2, buckets=8).select("id", "k", "t", "v").collect())
+    got = sorted(tuple(r) for r in salted_left_join(left, right, ["k"], share=0.05).select("id", "k", "t", "v").collect())
     want = sorted(tuple(r) for r in left.join(right, "k", "left").select("id", "k", "t", "v").collect())
     assert got == want
 
@@ -93,3 +93,11 @@ def test_highest_and_bottom_k(spark):
     assert [r.income for r in bottom_k(df, "income", "zip", keep_nulls=True).collect()] == [None, 10, 20]
     top = highest_k(df, "income", "zip", position_col="position").collect()
     assert [(r.income, r.position) for r in top] == [(40, 1), (30, 2), (20, 3)]
+
+
+def test_hot_key_buckets_scale_with_share(spark):
+    from patrolscope.operators.joins import hot_keys
+
+    rows = [(1,)] * 600 + [(2,)] * 100 + [(k,) for k in range(3, 303)]
+    got = {r.k: r._buckets for r in hot_keys(spark.createDataFrame(rows, "k int"), ["k"], share=0.1).collect()}
+    assert got == {1: 6, 2: 1}
