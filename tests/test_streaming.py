@@ -67,7 +67,7 @@ def test_upsert_stream_and_replay(spark, odd, scratch_dir):
     current = upsert.read_current(spark, t)
     want = quality.latest_report_per_number(catalog.raw_incidents(spark, odd))
     assert_same_rows(current.collect(), want.collect())
-    # A replayed batch (same id, same rows) leaves the same snapshot as one merge.
+    # A replayed batch (same id, same rows) leaves the same table as one merge.
     nxt = upsert.committed_snapshots(spark, t)[-1] + 1
     batch = catalog.raw_incidents(spark, odd).limit(50)
     upsert.merge_latest(batch, t, nxt)
@@ -78,6 +78,24 @@ def test_upsert_stream_and_replay(spark, odd, scratch_dir):
     assert once == sorted(tuple(r) for r in current.collect())
 
 
+def test_upsert_compaction_keeps_the_same_rows(spark, odd, scratch_dir):
+    raw = catalog.raw_incidents(spark, odd)
+    table = os.path.join(scratch_dir, uuid.uuid4().hex)
+    # Five batches in loaded_at order, merged with a compaction every second batch.
+    secs = F.unix_seconds("loaded_at")
+    cuts = [None, *raw.select(secs.alias("s")).approxQuantile("s", [0.2, 0.4, 0.6, 0.8], 0.0), None]
+    for b, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (secs >= lo)
+        if hi is not None:
+            cond = cond & (secs < hi)
+        upsert.merge_latest(raw.where(cond), table, b, compact_every=2)
+    got = upsert.read_current(spark, table).collect()
+    assert_same_rows(got, quality.latest_report_per_number(raw).collect())
+    assert len(os.listdir(os.path.join(table, "bases"))) == 2
+
+
 def test_watermarked_daily_counts(spark, odd, scratch_dir):
     t = _land_and_run(
         spark, odd, scratch_dir, lambda l, tb, c: stream_jobs.daily_counts_watermarked_stream(spark, l, tb, c)
