@@ -19,6 +19,7 @@ from patrolscope.plans import enriched as enriched_plans
 from patrolscope.plans import shared_counts
 from patrolscope.plans import sql as sql_plans
 from patrolscope.sources import catalog
+from patrolscope.streaming import upsert
 from patrolscope.sources.sinks import default_output_root, latest_version_path, table_path, write_table
 
 # How each job obtains its inputs from a source folder.
@@ -127,7 +128,21 @@ geocode_parse_rejects = _report_job("geocode_parse_rejects", quality.geocode_par
 column_quality = _report_job("column_quality", quality.column_quality, "raw_incidents")
 unlocated_incidents = _report_job("unlocated_incidents", quality.unlocated_incidents, "incidents")
 duplicate_report_numbers = _report_job("duplicate_report_numbers", quality.duplicate_report_numbers, "raw_incidents")
-latest_report_per_number = _report_job("latest_report_per_number", quality.latest_report_per_number, "raw_incidents")
+
+
+def latest_report_per_number(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merges the incident extract into the current table keyed by dr_no; the newest loaded_at wins.
+
+    The extract is added as the next merge of ``<output>/latest_report_per_number``
+    (see ``streaming.upsert``), so rerunning on the same input leaves the current
+    rows unchanged. Returns the current rows.
+    """
+    table = table_path(output_dir or default_output_root(spark), "latest_report_per_number")
+    done = upsert.committed_snapshots(spark, table)
+    upsert.merge_latest(catalog.raw_incidents(spark, source_dir), table, done[-1] + 1 if done else 0)
+    return upsert.read_current(spark, table)
+
+
 geocode_conflicts = _report_job("geocode_conflicts", quality.geocode_conflicts, "raw_geocodes")
 income_zip_conflicts = _report_job("income_zip_conflicts", quality.income_zip_conflicts, "income")
 text_variant_groups = _report_job("text_variant_groups", quality.text_variant_groups, "incidents")

@@ -29,3 +29,15 @@ def test_all_reports_writes_every_table(spark, data_root, scratch_dir):
     # A rerun adds a newer version and leaves the earlier one in place.
     jobs.busiest_months(spark, source, out)
     assert len(os.listdir(table_path(out, "busiest_months"))) == 2
+
+
+def test_latest_report_job_merges_and_reruns_cleanly(spark, data_root, scratch_dir):
+    from patrolscope.plans import quality
+
+    source = os.path.join(data_root, "odd")
+    out = os.path.join(scratch_dir, "latest")
+    first = sorted(tuple(r) for r in jobs.latest_report_per_number(spark, source, out).collect())
+    again = sorted(tuple(r) for r in jobs.latest_report_per_number(spark, source, out).collect())
+    assert first == again
+    want = quality.latest_report_per_number(catalog.raw_incidents(spark, source)).collect()
+    assert_same_rows(again, want)
