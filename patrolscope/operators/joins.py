@@ -3,8 +3,9 @@
 Lookups that are small by nature (stations, income cohorts) are broadcast, but only
 after their row count is checked against a bound; a table over the bound is an
 error rather than a broadcast that would exhaust executor memory. Lookups that grow
-with the data (geocodes) are left to Catalyst and adaptive execution, which pick a
-broadcast or a shuffle join from measured sizes and split skewed partitions.
+with the data (geocodes) are joined by shuffle, or by broadcast when Catalyst and
+adaptive execution measure them small; keys that hold a large share of the rows
+are salted so that no task receives most of one key.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from patrolscope.functions.geodesic import nearest_site_column
 
 # Largest lookup this package broadcasts to every task.
 MAX_BROADCAST_ROWS = 100_000
-# Largest site table the nearest-site search holds in one array per task.
+# Largest site table the nearest-site search ships to every task.
 MAX_NEAREST_SITES = 10_000
 
 
@@ -68,7 +69,8 @@ def salted_left_join(left: DataFrame, right: DataFrame, keys: list[str], share:
     """Left equi-join on ``keys`` (same names on both sides) that splits hot keys.
 
     Left rows of a hot key spread over that key's salt buckets by a hash of the
-    whole row; the right rows of a hot key are copied into each of its buckets.
+    whole row and its position, so even identical rows spread; the right rows of a
+    hot key are copied into each of its buckets.
     Other keys use salt 0 on both sides. One shuffle join on (keys, salt) then gives
     every left row all of its matches, and no task receives much more than ``share``
     of the left rows for any one key, however hot. The hot-key list is bounded by
@@ -76,7 +78,7 @@ def salted_left_join(left: DataFrame, right: DataFrame, keys: list[str], share:
     copies of hot-key rows.
     """
     hot = F.broadcast(hot_keys(left, keys, share))
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in left.columns])
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in left.columns], F.monotonically_increasing_id())
     l = left.join(hot, keys, "left").withColumn(
         "_salt", F.when(F.col("_buckets").isNotNull(), F.pmod(row_hash, F.col("_buckets"))).otherwise(F.lit(0)).cast("int")
     ).drop("_buckets")
