@@ -55,13 +55,14 @@ def hot_keys(df: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE) -> Da
     ``_buckets`` is the key's row count divided by ``share`` of all rows, rounded up,
     so each bucket of a hot key holds about ``share`` of the rows. There are at most
     ``1 / share`` hot keys and at most ``2 / share`` buckets in all. One aggregation
-    over the key columns, partially aggregated on the map side.
+    over the key columns, partially aggregated on the map side; the total comes from
+    the per-key counts, so the rows are read once.
     """
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    counts = df.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n").alias("_total"))
     per_bucket = F.col("_total") * F.lit(share)
-    hot = counts.crossJoin(F.broadcast(total)).where(F.col("_n") >= per_bucket)
+    hot = counts.where(present).crossJoin(F.broadcast(total)).where(F.col("_n") >= per_bucket)
     return hot.select(*keys, F.ceil(F.col("_n") / per_bucket).cast("int").alias("_buckets"))
 
 
