@@ -1,8 +1,8 @@
 """Join operators: exact-point reverse geocoding, station lookups and nearest-site search.
 
 Lookups that are small by nature (stations, income cohorts) are broadcast, but only
-after their row count is checked against a bound; a table over the bound is an
-error rather than a broadcast that would exhaust executor memory. Lookups that grow
+after their row count is checked against a bound; a table over the bound is joined
+by shuffle instead, never broadcast into executor memory. Lookups that grow
 with the data (geocodes) are joined by shuffle, or by broadcast when Catalyst and
 adaptive execution measure them small; keys that hold a large share of the rows
 are salted so that no task receives most of one key.
@@ -28,15 +28,15 @@ class LookupTooLarge(ValueError):
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, what: str = "lookup") -> DataFrame:
-    """``broadcast(df)`` after proving it has at most ``max_rows`` rows.
+    """``broadcast(df)`` once it is proven to hold at most ``max_rows`` rows, else ``df``.
 
     The check reads at most ``max_rows + 1`` rows, so it is cheap for small tables
-    and stops early for large ones.
+    and stops early for large ones. A table over the bound is returned without the
+    hint, and the join that uses it becomes a shuffle join planned by Catalyst.
+    ``what`` names the table in error messages of callers that require a broadcast.
     """
     n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise LookupTooLarge(f"{what} has more than {max_rows} rows; it cannot be broadcast")
-    return F.broadcast(df)
+    return F.broadcast(df) if n <= max_rows else df
 
 
 def float_key(c) -> Column:
@@ -117,7 +117,7 @@ def with_assigned_station(
 
 
 def all_pairs(points: DataFrame, sites: DataFrame) -> DataFrame:
-    """Every point with every site. The site table is checked and broadcast."""
+    """Every point with every site; the site table is broadcast when it is proven small."""
     return points.crossJoin(checked_broadcast(sites, what="sites"))
 
 

@@ -35,9 +35,22 @@ def test_with_zip_matches_as_float32(spark):
     assert got == [(1, 90012), (1, 90013), (2, 90012), (2, 90013), (3, None), (4, None)]
 
 
-def test_checked_broadcast_refuses_large_tables(spark):
+def test_checked_broadcast_falls_back_to_a_shuffle_join(spark):
+    big, small = spark.range(11), spark.range(10)
+    assert checked_broadcast(big, max_rows=10) is big
+    hinted = checked_broadcast(small, max_rows=10)
+    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
+    assert spark.range(100).join(checked_broadcast(big, max_rows=10), "id").count() == 11
+
+
+def test_nearest_site_refuses_too_many_sites(spark, monkeypatch):
+    from patrolscope.operators import joins
+
+    monkeypatch.setattr(joins, "MAX_NEAREST_SITES", 2)
+    sites = spark.createDataFrame([(i, 34.0, -118.0 + i / 100) for i in range(3)], "station_id int, station_lat double, station_lon double")
+    points = spark.createDataFrame([(34.0, -118.0)], "lat double, lon double")
     with pytest.raises(LookupTooLarge):
-        checked_broadcast(spark.range(11), max_rows=10)
+        nearest_site(points, sites)
 
 
 def test_nearest_site_edge_cases(spark):
