@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patrolscope.functions.geodesic import nearest_site_column
+from patrolscope.operators.nearest_grid import nearest_site_by_grid
 
 # Largest lookup this package broadcasts to every task.
 MAX_BROADCAST_ROWS = 100_000
@@ -137,8 +138,9 @@ def nearest_site(
     Points are never shuffled and no row is built per pair: the sites (those with
     both coordinates, at most ``MAX_NEAREST_SITES``) are shipped to every task once,
     and each Arrow batch of points is screened against all of them in NumPy before
-    exact distances are computed for the few candidates. Points without any site
-    get NULLs.
+    exact distances are computed for the few candidates. A larger site table is
+    searched by ``nearest_grid.nearest_site_by_grid`` instead, with shuffle joins on
+    grid cells. Points without any site get NULLs.
     """
     located = sites.where(F.col(site_lat).isNotNull() & F.col(site_lon).isNotNull()).select(
         F.col(site_id).cast("int").alias("id"), F.col(site_lat).cast("double").alias("lat"),
@@ -146,7 +148,7 @@ def nearest_site(
     )
     bounded = located.limit(MAX_NEAREST_SITES + 1).collect()
     if len(bounded) > MAX_NEAREST_SITES:
-        raise LookupTooLarge(f"sites have more than {MAX_NEAREST_SITES} rows; nearest search needs them in memory")
+        return nearest_site_by_grid(points, sites, site_id, site_lat, site_lon, lat, lon, out_id, out_metres)
     rows = sorted((r["id"], r["lat"], r["lon"]) for r in bounded)
     best = nearest_site_column(
         F.col(lat), F.col(lon), [r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows]

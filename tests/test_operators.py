@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from patrolscope.operators.aggregates import distance_summary
-from patrolscope.operators.joins import LookupTooLarge, checked_broadcast, nearest_site, with_zip
+from patrolscope.operators.joins import checked_broadcast, nearest_site, with_zip
 from patrolscope.operators.ranking import argmin_per_group, top_n_per_group
 from patrolscope.operators.sketches import distinct_count_estimate, frequent_values
 
@@ -43,14 +42,27 @@ def test_checked_broadcast_falls_back_to_a_shuffle_join(spark):
     assert spark.range(100).join(checked_broadcast(big, max_rows=10), "id").count() == 11
 
 
-def test_nearest_site_refuses_too_many_sites(spark, monkeypatch):
+def test_nearest_site_uses_the_grid_beyond_the_bound(spark, monkeypatch):
+    import numpy as np
+
+    from patrolscope.functions.geodesic import nearest_sites
     from patrolscope.operators import joins
 
-    monkeypatch.setattr(joins, "MAX_NEAREST_SITES", 2)
-    sites = spark.createDataFrame([(i, 34.0, -118.0 + i / 100) for i in range(3)], "station_id int, station_lat double, station_lon double")
-    points = spark.createDataFrame([(34.0, -118.0)], "lat double, lon double")
-    with pytest.raises(LookupTooLarge):
-        nearest_site(points, sites)
+    monkeypatch.setattr(joins, "MAX_NEAREST_SITES", 5)
+    rng = np.random.default_rng(7)
+    pts = [(float(a), float(b)) for a, b in zip(rng.uniform(33.7, 34.4, 60), rng.uniform(-118.7, -118.1, 60))]
+    pts += [(10.0, 20.0), (None, -118.0)]
+    sites = [(i, float(a), float(b)) for i, (a, b) in enumerate(zip(rng.uniform(33.9, 34.1, 40), rng.uniform(-118.5, -118.3, 40)))]
+    sites += [(100, 34.0, -118.4), (101, 34.0, -118.4), (102, None, None)]
+    points = spark.createDataFrame(pts, "lat double, lon double")
+    table = spark.createDataFrame(sites, "station_id int, station_lat double, station_lon double")
+    got = {(r.lat, r.lon): (r.nearest_id, r.nearest_metres) for r in joins.nearest_site(points, table).collect()}
+    located = [s for s in sites if s[1] is not None]
+    lat = np.array([np.nan if p[0] is None else p[0] for p in pts])
+    ids, metres = nearest_sites(lat, np.array([p[1] for p in pts]), [s[0] for s in located],
+                                [s[1] for s in located], [s[2] for s in located])
+    for p, i, m in zip(pts, ids, metres):
+        assert got[p] == ((int(i), int(m)) if i >= 0 else (None, None))
 
 
 def test_nearest_site_edge_cases(spark):
