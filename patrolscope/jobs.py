@@ -40,7 +40,7 @@ def _write(spark: SparkSession, name: str, report: DataFrame, output_dir: str |
     return write_table(report, table_path(root, name))
 
 
-def _report_job(name: str, build: Callable[..., DataFrame], *inputs: str):
+def _report_job(name: str, build: Callable[..., DataFrame], *inputs: str, doc: str | None = None):
     """A job that loads ``inputs``, applies ``build`` and writes table ``name``."""
 
     def job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def _report_job(name: str, build: Callable[..., DataFrame], *inputs: str):
 
     job.__name__ = name
     job.__qualname__ = name
-    job.__doc__ = f"Writes the {name} table. {build.__doc__ or ''}".strip()
+    job.__doc__ = f"Writes the {name} table. {doc or build.__doc__ or ''}".strip()
     return job
 
 
@@ -59,10 +59,15 @@ def _identity(df: DataFrame) -> DataFrame:
 
 
 # Typed tables.
-load_incidents = _report_job("incidents_typed", _identity, "incidents")
-load_income = _report_job("income_typed", _identity, "income")
-load_geocodes = _report_job("geocodes_typed", _identity, "geocodes")
-load_stations = _report_job("stations_typed", _identity, "stations")
+load_incidents = _report_job(
+    "incidents_typed", _identity, "incidents",
+    doc="Every incident row, dates and time typed, other columns as read.",
+)
+load_income = _report_job("income_typed", _identity, "income", doc="Median income per ZIP, community and year as an int.")
+load_geocodes = _report_job("geocodes_typed", _identity, "geocodes", doc="Point to five-digit ZIP, every row kept.")
+load_stations = _report_job(
+    "stations_typed", _identity, "stations", doc="Stations with named coordinates and their area as station_id."
+)
 
 # Calendar.
 monthly_counts = _report_job("monthly_counts", calendar.monthly_counts, "incidents")
@@ -161,16 +166,19 @@ descent_income_both = _report_job(
     "descent_income_both",
     lambda i, g, m: income_cohorts.descent_income(i, g, m, income_cohorts.BOTH),
     "incidents", "geocodes", "income",
+    doc="Victims of 2015 with a known age per decoded descent in the three richest and three poorest ZIPs together.",
 )
 descent_income_highest = _report_job(
     "descent_income_highest",
     lambda i, g, m: income_cohorts.descent_income(i, g, m, income_cohorts.HIGHEST),
     "incidents", "geocodes", "income",
+    doc="Victims of 2015 with a known age per decoded descent in the three richest ZIPs.",
 )
 descent_income_lowest = _report_job(
     "descent_income_lowest",
     lambda i, g, m: income_cohorts.descent_income(i, g, m, income_cohorts.LOWEST),
     "incidents", "geocodes", "income",
+    doc="Victims of 2015 with a known age per decoded descent in the three poorest ZIPs.",
 )
 descent_by_cohort_zip = _report_job(
     "descent_by_cohort_zip", income_cohorts.descent_by_cohort_zip, "incidents", "geocodes", "income"
