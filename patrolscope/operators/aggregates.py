@@ -7,7 +7,7 @@ not depend on how rows were split over partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -46,3 +46,21 @@ def distance_summary(df: DataFrame, by, metres: str = "metres", weight: str | No
         F.sum(m * w).cast("bigint").alias("_sum"),
     )
     return grouped.withColumn("avg_distance_km", mean_km_half_up("_sum", "_n")).drop("_n", "_sum")
+
+
+def weighted_quantile(df: DataFrame, by: str, value: str, weight: str, q: float, name: str) -> DataFrame:
+    """Smallest ``value`` per group with at least ``q`` of the group's weight at or below it.
+
+    Works on distinct (group, value) pairs, so it suits values with few distinct
+    levels per group (whole-metre distances, ages): each group's window is small and
+    the result is exact. The comparison is in integers, with ``q`` taken to six
+    decimals.
+    """
+    per_value = df.groupBy(by, value).agg(F.sum(weight).cast("bigint").alias("_w"))
+    w = Window.partitionBy(by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = Window.partitionBy(by)
+    scale = 1_000_000
+    qn = int(round(q * scale))
+    cum = per_value.withColumn("_cum", F.sum("_w").over(w)).withColumn("_tot", F.sum("_w").over(total))
+    hit = cum.where(F.col("_cum") * F.lit(scale) >= F.col("_tot") * F.lit(qn))
+    return hit.groupBy(by).agg(F.min(value).alias(name))

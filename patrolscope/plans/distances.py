@@ -11,13 +11,13 @@ so incidents are never shuffled to meet it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patrolscope.functions.geodesic import geodesic_metres, metres_to_km
 from patrolscope.functions.predicates import is_firearm, is_located
 from patrolscope.operators import clustering
-from patrolscope.operators.aggregates import distance_summary
+from patrolscope.operators.aggregates import distance_summary, weighted_quantile
 from patrolscope.operators.joins import all_pairs, checked_broadcast, nearest_site, with_assigned_station
 from patrolscope.operators.ranking import argmin_per_group
 from patrolscope.plans.sql_fragments import date_sql, geodesic_ctes, mean_km_sql, year_sql
@@ -194,23 +194,6 @@ def station_pair_distances(stations: DataFrame) -> DataFrame:
     )
 
 
-def weighted_quantile(df: DataFrame, by: str, value: str, weight: str, q: float, name: str) -> DataFrame:
-    """Smallest ``value`` per group with at least ``q`` of the group's weight at or below it.
-
-    Works on distinct (group, value) pairs; distances in whole metres take few
-    distinct values per group, so each group's window is small. The comparison is
-    in integers, with ``q`` taken to six decimals.
-    """
-    per_value = df.groupBy(by, value).agg(F.sum(weight).cast("bigint").alias("_w"))
-    w = Window.partitionBy(by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy(by)
-    scale = 1_000_000
-    qn = int(round(q * scale))
-    cum = per_value.withColumn("_cum", F.sum("_w").over(w)).withColumn("_tot", F.sum("_w").over(total))
-    hit = cum.where(F.col("_cum") * F.lit(scale) >= F.col("_tot") * F.lit(qn))
-    return hit.groupBy(by).agg(F.min(value).alias(name))
-
-
 def approx_distance_quantiles_by_division(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Median and 90th-percentile distance of firearm incidents to their own station, per division.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from patrolscope.functions.categories import decode_descent
 from patrolscope.functions.predicates import has_known_age, is_firearm, is_located
-from patrolscope.operators.aggregates import count_by
+from patrolscope.operators.aggregates import count_by, weighted_quantile
 from patrolscope.operators import sketches
 from patrolscope.operators.ranking import top_n_per_group
 from patrolscope.plans.sql_fragments import date_sql, descent_sql, hhmm_sql, year_sql
@@ -71,13 +71,20 @@ def approx_distinct_locations_by_area(incidents: DataFrame, rsd: float = 0.02) -
     )
 
 
-def approx_victim_age_median_by_descent(incidents: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Exact victim count and approximate median known age per decoded descent."""
-    known = incidents.where(has_known_age("vict_age"))
-    return known.groupBy(decode_descent("vict_descent").alias("descent")).agg(
-        F.count(F.lit(1)).alias("victim_count"),
-        F.percentile_approx("vict_age", 0.5, accuracy).cast("double").alias("median_age"),
+def approx_victim_age_median_by_descent(incidents: DataFrame) -> DataFrame:
+    """Victim count and median known age per decoded descent.
+
+    Ages take about a hundred distinct values, so counting rows per (descent, age)
+    with map-side partial aggregation and reading the median off the cumulative
+    counts is as cheap as a sketch and exact: the median is the smallest age with
+    at least half the rows at or below it.
+    """
+    known = incidents.where(has_known_age("vict_age")).select(
+        decode_descent("vict_descent").alias("descent"), "vict_age", F.lit(1).alias("_w")
     )
+    counts = known.groupBy("descent").agg(F.count(F.lit(1)).alias("victim_count"))
+    median = weighted_quantile(known, "descent", "vict_age", "_w", 0.5, "_median")
+    return counts.join(median, "descent").select("descent", "victim_count", F.col("_median").cast("double").alias("median_age"))
 
 
 def approx_top_premises(incidents: DataFrame, share: float = 0.01) -> DataFrame:
