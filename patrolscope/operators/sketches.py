@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patrolscope.operators.joins import checked_broadcast
 
 # Groups whose sketch estimate is below this are recounted exactly.
 EXACT_BELOW = 1_000
@@ -29,7 +28,9 @@ def distinct_count_estimate(
     key = F.struct(*values)
     est = df.groupBy(by).agg(F.approx_count_distinct(key, rsd).alias(name))
     small = est.where(F.col(name) < exact_below).select(F.col(by).alias("_k"))
-    small_rows = df.join(checked_broadcast(small, what="small groups"), F.col(by).eqNullSafe(F.col("_k")), "left_semi")
+    # No hint: adaptive execution broadcasts the group list when it measures it small
+    # and shuffles otherwise, without an extra pass to size it up front.
+    small_rows = df.join(small, F.col(by).eqNullSafe(F.col("_k")), "left_semi")
     exact = (
         small_rows.groupBy(by, key.alias("_v"))
         .agg(F.count(F.lit(1)).alias("_n"))
