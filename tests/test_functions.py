@@ -1,4 +1,8 @@
-"""Edge cases of the column parsers, recodings and predicates."""
+"""Edge cases of the column parsers, recodings and predicates.
+
+All values here, including the corrupted dates, times and amounts, are made up for
+the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""The geodesic kernel, its UDFs and the nearest-site screening."""
+"""The geodesic kernel, its UDFs and the nearest-site screening.
+
+Random points and sites are made up for the tests; the reference distances are
+WGS-84 geodesics.
+"""
 
 from __future__ import annotations
 

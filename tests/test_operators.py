@@ -1,4 +1,7 @@
-"""Relational operators on small tables built here, odd rows included."""
+"""Relational operators on small tables built here, odd rows included.
+
+The points, ZIP codes and sites are made up for the tests.
+"""
 
 from __future__ import annotations
 
