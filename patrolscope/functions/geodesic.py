@@ -237,3 +237,45 @@ def nearest_site_column(lat: Column, lon: Column, site_id, site_lat, site_lon) -
         )
 
     return nearest.asNondeterministic()(lat, lon)
+
+
+ASSIGNED_AND_NEAREST_SCHEMA = T.StructType(
+    [
+        T.StructField("assigned_metres", T.LongType()),
+        T.StructField("site_id", T.IntegerType()),
+        T.StructField("metres", T.LongType()),
+    ]
+)
+
+
+def assigned_and_nearest_column(
+    lat: Column, lon: Column, assigned_lat: Column, assigned_lon: Column, site_id, site_lat, site_lon
+) -> Column:
+    """struct(assigned_metres, site_id, metres): the distance to a given site and the nearest of ``site_*``.
+
+    One Arrow round trip serves both measurements of a row.
+    """
+    sid = np.asarray(site_id, dtype=np.int64)
+    slat = np.asarray(site_lat, dtype=np.float64)
+    slon = np.asarray(site_lon, dtype=np.float64)
+
+    @F.pandas_udf(ASSIGNED_AND_NEAREST_SCHEMA)
+    def measure(plat: pd.Series, plon: pd.Series, alat: pd.Series, alon: pd.Series) -> pd.DataFrame:
+        p_lat = plat.to_numpy(dtype=np.float64, na_value=np.nan)
+        p_lon = plon.to_numpy(dtype=np.float64, na_value=np.nan)
+        assigned = np.floor(
+            vincenty_metres(p_lat, p_lon, alat.to_numpy(dtype=np.float64, na_value=np.nan),
+                            alon.to_numpy(dtype=np.float64, na_value=np.nan)) + 0.5
+        )
+        a_missing = ~np.isfinite(assigned)
+        ids, metres = nearest_sites(p_lat, p_lon, sid, slat, slon)
+        missing = ids < 0
+        return pd.DataFrame(
+            {
+                "assigned_metres": pd.arrays.IntegerArray(np.where(a_missing, 0, assigned).astype(np.int64), a_missing),
+                "site_id": pd.arrays.IntegerArray(np.where(missing, 0, ids).astype(np.int32), missing),
+                "metres": pd.arrays.IntegerArray(np.where(missing, 0, metres), missing),
+            }
+        )
+
+    return measure.asNondeterministic()(lat, lon, assigned_lat, assigned_lon)

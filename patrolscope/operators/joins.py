@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patrolscope.functions.geodesic import nearest_site_column
+from patrolscope.functions.geodesic import assigned_and_nearest_column, geodesic_metres, nearest_site_column
 from patrolscope.operators.nearest_grid import nearest_site_by_grid
 
 # Largest lookup this package broadcasts to every task.
@@ -122,6 +122,45 @@ def all_pairs(points: DataFrame, sites: DataFrame) -> DataFrame:
     return points.crossJoin(checked_broadcast(sites, what="sites"))
 
 
+def _shippable_sites(sites: DataFrame, site_id: str, site_lat: str, site_lon: str) -> list[tuple] | None:
+    """Sites with both coordinates as (id, lat, lon) sorted by id, or None if too many to ship."""
+    located = sites.where(F.col(site_lat).isNotNull() & F.col(site_lon).isNotNull()).select(
+        F.col(site_id).cast("int").alias("id"), F.col(site_lat).cast("double").alias("lat"),
+        F.col(site_lon).cast("double").alias("lon"),
+    )
+    bounded = located.limit(MAX_NEAREST_SITES + 1).collect()
+    if len(bounded) > MAX_NEAREST_SITES:
+        return None
+    return sorted((r["id"], r["lat"], r["lon"]) for r in bounded)
+
+
+def with_assigned_and_nearest(
+    points: DataFrame,
+    sites: DataFrame,
+    area: str = "area",
+    lat: str = "lat",
+    lon: str = "lon",
+) -> DataFrame:
+    """Adds the station of each row's area (station_id, division, metres) and the nearest
+    station (nearest_id, nearest_metres), measuring both in one pass over the rows."""
+    assigned = with_assigned_station(points, sites, area)
+    rows = _shippable_sites(sites, "station_id", "station_lat", "station_lon")
+    if rows is None:
+        measured = assigned.withColumn("metres", geodesic_metres(lat, lon, "station_lat", "station_lon"))
+        return nearest_site(measured.drop("station_lat", "station_lon"), sites, lat=lat, lon=lon)
+    both = assigned_and_nearest_column(
+        F.col(lat), F.col(lon), F.col("station_lat"), F.col("station_lon"),
+        [r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows],
+    )
+    cols = [c for c in assigned.columns if c not in ("station_lat", "station_lon")]
+    return assigned.withColumn("_both", both).select(
+        *[F.col(f"`{c}`") for c in cols],
+        F.col("_both.assigned_metres").alias("metres"),
+        F.col("_both.site_id").alias("nearest_id"),
+        F.col("_both.metres").alias("nearest_metres"),
+    )
+
+
 def nearest_site(
     points: DataFrame,
     sites: DataFrame,
@@ -142,14 +181,9 @@ def nearest_site(
     searched by ``nearest_grid.nearest_site_by_grid`` instead, with shuffle joins on
     grid cells. Points without any site get NULLs.
     """
-    located = sites.where(F.col(site_lat).isNotNull() & F.col(site_lon).isNotNull()).select(
-        F.col(site_id).cast("int").alias("id"), F.col(site_lat).cast("double").alias("lat"),
-        F.col(site_lon).cast("double").alias("lon"),
-    )
-    bounded = located.limit(MAX_NEAREST_SITES + 1).collect()
-    if len(bounded) > MAX_NEAREST_SITES:
+    rows = _shippable_sites(sites, site_id, site_lat, site_lon)
+    if rows is None:
         return nearest_site_by_grid(points, sites, site_id, site_lat, site_lon, lat, lon, out_id, out_metres)
-    rows = sorted((r["id"], r["lat"], r["lon"]) for r in bounded)
     best = nearest_site_column(
         F.col(lat), F.col(lon), [r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows]
     )

@@ -18,7 +18,13 @@ from patrolscope.functions.geodesic import geodesic_metres, metres_to_km
 from patrolscope.functions.predicates import is_firearm, is_located
 from patrolscope.operators import clustering
 from patrolscope.operators.aggregates import distance_summary, weighted_quantile
-from patrolscope.operators.joins import all_pairs, checked_broadcast, nearest_site, with_assigned_station
+from patrolscope.operators.joins import (
+    all_pairs,
+    checked_broadcast,
+    nearest_site,
+    with_assigned_and_nearest,
+    with_assigned_station,
+)
 from patrolscope.operators.ranking import argmin_per_group
 from patrolscope.plans.sql_fragments import date_sql, geodesic_ctes, mean_km_sql, year_sql
 
@@ -137,8 +143,7 @@ def enrich_incidents(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     located = incidents.where(is_located("lat", "lon")).select(
         "dr_no", F.col("date_occ").alias("occurred_on"), "area", "weapon_used_cd", "lat", "lon"
     )
-    assigned = _assigned_metres(located, stations).drop("division")
-    near = nearest_site(assigned, located_stations(stations))
+    near = with_assigned_and_nearest(located, stations)
     return near.select(
         "dr_no",
         "occurred_on",

@@ -73,3 +73,8 @@ def test_day_parts_sum_to_street_rows(tables):
     inc = tables["incidents"]
     total = sum(r.incident_count for r in day_parts.street_day_parts(inc).collect())
     assert total == inc.where("premis_desc = 'STREET'").count()
+
+
+def test_enrichment_measures_in_one_python_step(tables):
+    plan = _plan(distances.enrich_incidents(tables["incidents"], tables["stations"]))
+    assert plan.count("ArrowEvalPython") == 1
