@@ -9,6 +9,7 @@ failure; ``sources.sinks.read_table`` reads the newest complete version.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,11 +139,13 @@ duplicate_report_numbers = _report_job("duplicate_report_numbers", quality.dupli
 def latest_report_per_number(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merges the incident extract into the current table keyed by dr_no; the newest loaded_at wins.
 
-    The extract is added as the next merge of ``<output>/latest_report_per_number``
+    The extract is added as the next merge of the current table kept for this
+    source folder, ``<output>/latest_report_per_number/source=<digest of the folder>``
     (see ``streaming.upsert``), so rerunning on the same input leaves the current
-    rows unchanged. Returns the current rows.
+    rows unchanged and different sources never mix. Returns the current rows.
     """
-    table = table_path(output_dir or default_output_root(spark), "latest_report_per_number")
+    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    table = table_path(table_path(output_dir or default_output_root(spark), "latest_report_per_number"), f"source={digest}")
     done = upsert.committed_snapshots(spark, table)
     upsert.merge_latest(catalog.raw_incidents(spark, source_dir), table, done[-1] + 1 if done else 0)
     return upsert.read_current(spark, table)

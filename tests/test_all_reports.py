@@ -41,3 +41,11 @@ def test_latest_report_job_merges_and_reruns_cleanly(spark, data_root, scratch_d
     assert first == again
     want = quality.latest_report_per_number(catalog.raw_incidents(spark, source)).collect()
     assert_same_rows(again, want)
+
+
+def test_latest_report_tables_are_kept_per_source(spark, data_root, scratch_dir):
+    out = os.path.join(scratch_dir, "latest_sources")
+    small = jobs.latest_report_per_number(spark, os.path.join(data_root, "sf0.001"), out).count()
+    odd = jobs.latest_report_per_number(spark, os.path.join(data_root, "odd"), out).count()
+    assert small == catalog.raw_incidents(spark, os.path.join(data_root, "sf0.001")).select("dr_no").distinct().count()
+    assert odd == catalog.raw_incidents(spark, os.path.join(data_root, "odd")).select("dr_no").distinct().count()
