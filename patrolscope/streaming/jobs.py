@@ -8,7 +8,8 @@ from ``foreachBatch`` (see ``sources.sinks``), numbered by micro-batch id, so a
 replayed micro-batch only repeats a version and readers see the same rows.
 
 Every function returns the started ``StreamingQuery``; callers choose the trigger
-(``available_now=True`` processes what has landed and stops).
+(``available_now=True`` processes what has landed and stops) and may bound each
+micro-batch with ``max_files_per_trigger``.
 """
 
 from __future__ import annotations
@@ -68,43 +69,47 @@ def _complete(df: DataFrame, table_dir: str, checkpoint_dir: str, name: str, ava
 
 
 def load_incidents_stream(
-    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, available_now: bool = True
+    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Appends each arriving incident row, typed as in the batch load, to ``table_dir``."""
-    typed = type_incidents(incident_stream(spark, landing_dir))
+    typed = type_incidents(incident_stream(spark, landing_dir, max_files_per_trigger))
     return _append(typed, table_dir, checkpoint_dir, "load_incidents", available_now)
 
 
 def incident_rejects_stream(
-    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, available_now: bool = True
+    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Appends the date and time values of arriving rows that fail to parse to a quarantine table."""
-    rejects = quality.incident_parse_rejects(incident_stream(spark, landing_dir))
+    rejects = quality.incident_parse_rejects(incident_stream(spark, landing_dir, max_files_per_trigger))
     return _append(rejects, table_dir, checkpoint_dir, "incident_rejects", available_now)
 
 
 def assigned_distances_stream(
     spark: SparkSession, landing_dir: str, stations: DataFrame, table_dir: str, checkpoint_dir: str,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Appends each arriving located incident with its own-area station and distance.
 
     ``stations`` is a static, size-checked table joined by broadcast to every batch.
     """
-    typed = type_incidents(incident_stream(spark, landing_dir))
+    typed = type_incidents(incident_stream(spark, landing_dir, max_files_per_trigger))
     measured = distances.incident_assigned_distance(typed, stations)
     return _append(measured, table_dir, checkpoint_dir, "assigned_distances", available_now)
 
 
 def monthly_counts_stream(
-    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, available_now: bool = True
+    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keeps incident counts per (year, month) of occurrence current, late reports included.
 
     The state holds one count per month, so it stays small however long the
     stream runs.
     """
-    counts = calendar.monthly_counts(type_incidents(incident_stream(spark, landing_dir)))
+    counts = calendar.monthly_counts(type_incidents(incident_stream(spark, landing_dir, max_files_per_trigger)))
     return _complete(counts, table_dir, checkpoint_dir, "monthly_counts", available_now)
 
 
@@ -114,28 +119,31 @@ def _rank_months(counts: DataFrame) -> DataFrame:
 
 
 def busiest_months_stream(
-    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, available_now: bool = True
+    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keeps the three busiest months of each year current; the ranking is rewritten each batch."""
-    counts = calendar.monthly_counts(type_incidents(incident_stream(spark, landing_dir)))
+    counts = calendar.monthly_counts(type_incidents(incident_stream(spark, landing_dir, max_files_per_trigger)))
     return _complete(counts, table_dir, checkpoint_dir, "busiest_months", available_now, shape=_rank_months)
 
 
 def street_day_parts_stream(
-    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, available_now: bool = True
+    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keeps street incident counts per part of the day current."""
-    typed = type_incidents(incident_stream(spark, landing_dir))
+    typed = type_incidents(incident_stream(spark, landing_dir, max_files_per_trigger))
     kept = typed.where(F.col("premis_desc") == "STREET")
     counts = day_parts.day_part_counts(kept)
     return _complete(counts, table_dir, checkpoint_dir, "street_day_parts", available_now)
 
 
 def latest_report_upsert_stream(
-    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, available_now: bool = True
+    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Merges arriving rows into a current table keyed by dr_no; the newest loaded_at wins."""
-    raw = incident_stream(spark, landing_dir)
+    raw = incident_stream(spark, landing_dir, max_files_per_trigger)
     writer = (
         raw.writeStream.option("checkpointLocation", checkpoint_dir)
         .foreachBatch(lambda batch, batch_id: upsert.merge_latest(batch, table_dir, batch_id))
@@ -147,13 +155,14 @@ def latest_report_upsert_stream(
 def daily_counts_watermarked_stream(
     spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, lateness: str = "30 days",
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Counts incidents per occurrence day, closing a day once the stream has seen
     occurrences ``lateness`` past it; reports for a closed day are dropped.
 
     Each closed day is appended once, with its final count.
     """
-    typed = type_incidents(incident_stream(spark, landing_dir))
+    typed = type_incidents(incident_stream(spark, landing_dir, max_files_per_trigger))
     occurred = typed.withColumn("occurred_at", F.col("date_occ").cast("timestamp"))
     daily = (
         occurred.withWatermark("occurred_at", lateness)

@@ -108,3 +108,19 @@ def test_watermarked_daily_counts(spark, odd, scratch_dir):
     # A closed day never counts more than the day really has; late reports may be dropped.
     assert all(r["incident_count"] <= r["count"] for r in joined)
     assert len({r["day"] for r in joined}) == len(joined)
+
+
+def test_streams_in_many_small_batches(spark, odd, scratch_dir):
+    inc = catalog.incidents(spark, odd)
+    t = _land_and_run(
+        spark, odd, scratch_dir,
+        lambda l, tb, c: stream_jobs.monthly_counts_stream(spark, l, tb, c, max_files_per_trigger=1),
+    )
+    assert_same_rows(read_table(spark, t).collect(), calendar.monthly_counts(inc).collect())
+    t = _land_and_run(
+        spark, odd, scratch_dir,
+        lambda l, tb, c: stream_jobs.latest_report_upsert_stream(spark, l, tb, c, max_files_per_trigger=1),
+    )
+    assert len(upsert.committed_snapshots(spark, t)) >= 3
+    want = quality.latest_report_per_number(catalog.raw_incidents(spark, odd))
+    assert_same_rows(upsert.read_current(spark, t).collect(), want.collect())
