@@ -1,0 +1 @@
+"""Column functions: parsing, recodings, predicates and geodesic distances."""

@@ -1,0 +1 @@
+"""Reusable DataFrame operators: ranking, joins, aggregates, sketches, clustering."""

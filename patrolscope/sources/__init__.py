@@ -1,0 +1 @@
+"""Declared schemas, reading extracts by column name, typing, and result tables."""

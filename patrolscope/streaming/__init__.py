@@ -1,0 +1 @@
+"""Structured Streaming jobs over incident extracts landing in a folder."""
