@@ -124,3 +124,39 @@ def test_streams_in_many_small_batches(spark, odd, scratch_dir):
     assert len(upsert.committed_snapshots(spark, t)) >= 3
     want = quality.latest_report_per_number(catalog.raw_incidents(spark, odd))
     assert_same_rows(upsert.read_current(spark, t).collect(), want.collect())
+
+
+def test_watermark_closes_days_with_exact_counts(spark, scratch_dir):
+    import datetime as dt
+
+    from patrolscope.sources.schemas import RAW_INCIDENTS
+
+    # Made-up reports: day k has k % 3 + 1 rows, loaded in occurrence order, none late.
+    start = dt.date(2015, 1, 1)
+    rows = []
+    for k in range(90):
+        day = start + dt.timedelta(days=k)
+        text = day.strftime("%m/%d/%Y") + " 12:00:00 AM"
+        loaded = dt.datetime.combine(day, dt.time(12))
+        for j in range(k % 3 + 1):
+            rows.append({"dr_no": k * 10 + j, "date_rptd": text, "date_occ": text, "loaded_at": loaded})
+    names = [f.name for f in RAW_INCIDENTS.fields]
+    df = spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], RAW_INCIDENTS)
+    run = os.path.join(scratch_dir, uuid.uuid4().hex)
+    landing, table, checkpoint = (os.path.join(run, p) for p in ("landing", "table", "checkpoint"))
+    first = df.where(F.col("date_occ") < "02/10/2015")
+    rest = df.where(F.col("date_occ") >= "02/10/2015")
+    first.coalesce(1).write.parquet(landing + "/a")
+    rest.coalesce(1).write.parquet(landing + "/b")
+
+    def start_query():
+        return stream_jobs.daily_counts_watermarked_stream(spark, landing + "/*", table, checkpoint, max_files_per_trigger=1)
+
+    start_query().awaitTermination()
+    got = {r.day: r.incident_count for r in spark.read.parquet(table).collect()}
+    # After the first file (days up to Feb 9), days ending by Jan 10 are closed, at least.
+    assert {start + dt.timedelta(days=k) for k in range(9)} <= set(got)
+    for day, n in got.items():
+        assert n == (day - start).days % 3 + 1
+    last = start + dt.timedelta(days=89)
+    assert all(day + dt.timedelta(days=1) <= last - dt.timedelta(days=30) for day in got)
