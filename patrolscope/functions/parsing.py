@@ -24,16 +24,21 @@ def parse_date(c, fmt: str = TIMESTAMP_TEXT_FORMAT) -> Column:
     return F.try_to_date(_col(c), fmt)
 
 
-def parse_hhmm(c) -> Column:
-    """Clock time as an int: trim spaces, drop a trailing fraction, read the digits.
+def lenient_int(c) -> Column:
+    """Whole number from text: trim spaces, drop a trailing fraction, read the digits.
 
-    ``"0530"`` gives 530, ``" 830"`` 830 and ``"12.5"`` 12; signs, letters, empty text
-    and NULL give NULL. Values such as 2400 are kept as read.
+    ``"0530"`` gives 530, ``" 830"`` 830 and ``"12.5"`` 12; signs, letters, empty text,
+    values beyond the int range and NULL give NULL.
     """
     digits = F.regexp_extract(F.trim(_col(c)), r"^([0-9]+)(\.[0-9]+)?$", 1)
     return F.when(digits != "", digits.try_cast("int"))
 
 
+def parse_hhmm(c) -> Column:
+    """Clock time as an HHMM int, read leniently; values such as 2400 are kept as read."""
+    return lenient_int(c)
+
+
 def currency_to_int(c) -> Column:
     """Whole-number amount from currency text: every ``$`` and ``,`` is removed first.
 

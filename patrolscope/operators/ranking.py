@@ -68,3 +68,13 @@ def bottom_k(
     """
     kept = df if keep_nulls else df.where(F.col(value).isNotNull())
     return top_k(kept, [F.col(value).asc_nulls_first(), F.col(tiebreak).desc()], k, position_col)
+
+
+def extremes(df: DataFrame, value: str, tiebreak: str, k: int = 3) -> DataFrame:
+    """The ``k`` highest and ``k`` lowest rows by ``value``, tagged ``cohort`` and ``position``.
+
+    Keeps duplicates: a row may be among both the highest and the lowest.
+    """
+    top = highest_k(df, value, tiebreak, k, "position").withColumn("cohort", F.lit("highest"))
+    low = bottom_k(df, value, tiebreak, k, "position").withColumn("cohort", F.lit("lowest"))
+    return top.unionByName(low)

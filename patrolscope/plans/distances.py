@@ -138,6 +138,16 @@ def nearest_distance_by_division(incidents: DataFrame, stations: DataFrame) -> D
     )
 
 
+def station_distance(incidents: DataFrame, stations: DataFrame, match: str = "assigned", by="year") -> DataFrame:
+    """Firearm incidents and their mean distance per ``by``, to the own-area station
+    (``match="assigned"``) or to the nearest station (``match="nearest"``)."""
+    if match == "assigned":
+        return assigned_distance_by(incidents, stations, by)
+    if match == "nearest":
+        return nearest_distance_by(incidents, stations, by)
+    raise ValueError(f"match must be 'assigned' or 'nearest', not {match!r}")
+
+
 def enrich_incidents(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Located incident rows with their own-area station, their nearest station and both distances."""
     located = incidents.where(is_located("lat", "lon")).select(

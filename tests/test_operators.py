@@ -129,3 +129,11 @@ def test_hot_key_buckets_scale_with_share(spark):
     rows = [(1,)] * 600 + [(2,)] * 100 + [(k,) for k in range(3, 303)]
     got = {r.k: r._buckets for r in hot_keys(spark.createDataFrame(rows, "k int"), ["k"], share=0.1).collect()}
     assert got == {1: 6, 2: 1}
+
+
+def test_extremes_keeps_both_cohorts(spark):
+    from patrolscope.operators.ranking import extremes
+
+    df = spark.createDataFrame([(1, 10), (2, 20), (3, 30), (4, None)], "zip int, income int")
+    got = sorted((r.cohort, r.position, r.zip) for r in extremes(df, "income", "zip", k=2).collect())
+    assert got == [("highest", 1, 3), ("highest", 2, 2), ("lowest", 1, 1), ("lowest", 2, 2)]

@@ -54,3 +54,22 @@ def test_sql_over_named_tables(spark):
     assert [(r.k, r.n) for r in got] == [("a", 2), ("b", 1)]
     got = sql_over_view(spark, "SELECT MAX(id) AS m FROM some_view", df, "some_view").collect()
     assert got[0].m == 3
+
+
+def test_station_distance_dispatches(spark, data_root):
+    import os
+
+    import pytest
+
+    from patrolscope.sources import catalog
+
+    d = os.path.join(data_root, "odd")
+    inc, st = catalog.incidents(spark, d), catalog.stations(spark, d)
+    from tests.helpers import assert_same_rows
+
+    assert_same_rows(
+        distances.station_distance(inc, st, "assigned", "year").collect(),
+        distances.assigned_distance_by(inc, st, "year").collect(),
+    )
+    with pytest.raises(ValueError):
+        distances.station_distance(inc, st, "farthest", "year")
