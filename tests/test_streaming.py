@@ -81,7 +81,7 @@ def test_upsert_stream_and_replay(spark, odd, scratch_dir):
 def test_upsert_compaction_keeps_the_same_rows(spark, odd, scratch_dir):
     raw = catalog.raw_incidents(spark, odd)
     table = os.path.join(scratch_dir, uuid.uuid4().hex)
-    # Five batches in loaded_at order, merged with a compaction every second batch.
+    # Five batches in loaded_at order; a large ratio keeps deltas beside the first base.
     secs = F.unix_seconds("loaded_at")
     cuts = [None, *raw.select(secs.alias("s")).approxQuantile("s", [0.2, 0.4, 0.6, 0.8], 0.0), None]
     for b, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])):
@@ -90,10 +90,13 @@ def test_upsert_compaction_keeps_the_same_rows(spark, odd, scratch_dir):
             cond = cond & (secs >= lo)
         if hi is not None:
             cond = cond & (secs < hi)
-        upsert.merge_latest(raw.where(cond), table, b, compact_every=2)
+        upsert.merge_latest(raw.where(cond), table, b, compact_ratio=10.0)
     got = upsert.read_current(spark, table).collect()
     assert_same_rows(got, quality.latest_report_per_number(raw).collect())
-    assert len(os.listdir(os.path.join(table, "bases"))) == 2
+    # The first base folds the first two batches; later deltas stay below ten times its size.
+    assert len(os.listdir(os.path.join(table, "bases"))) == 1
+    paths, base = upsert._current_parts(spark, table)
+    assert base == 1 and len(paths) == 4
 
 
 def test_watermarked_daily_counts(spark, odd, scratch_dir):
