@@ -80,8 +80,13 @@ def write_version(df: DataFrame, table_dir: str, version: int | None = None) ->
 
 
 def write_table(df: DataFrame, table_dir: str) -> DataFrame:
-    """Adds ``df`` as the newest version of ``table_dir`` and returns the written rows."""
-    return df.sparkSession.read.parquet(write_version(df, table_dir))
+    """Adds ``df`` as the newest version of ``table_dir`` and returns the written rows.
+
+    The written rows are read back with the schema they were written with, which
+    spares a pass over the file footers.
+    """
+    path = write_version(df, table_dir)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
