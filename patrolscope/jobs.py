@@ -37,8 +37,15 @@ LOADERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 
 def _write(spark: SparkSession, name: str, report: DataFrame, output_dir: str | None) -> DataFrame:
+    """Writes ``report`` as the newest version of table ``name``; its Spark jobs carry the name."""
     root = output_dir or default_output_root(spark)
-    return write_table(report, table_path(root, name))
+    context = spark.sparkContext
+    previous = context.getLocalProperty("spark.job.description")
+    context.setJobDescription(f"patrolscope {name}")
+    try:
+        return write_table(report, table_path(root, name))
+    finally:
+        context.setJobDescription(previous)
 
 
 def _report_job(name: str, build: Callable[..., DataFrame], *inputs: str, doc: str | None = None):
