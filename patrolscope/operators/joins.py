@@ -63,7 +63,10 @@ def hot_keys(df: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE) -> Da
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n").alias("_total"))
     per_bucket = F.col("_total") * F.lit(share)
-    hot = counts.where(present).crossJoin(F.broadcast(total)).where(F.col("_n") >= per_bucket)
+    # One expression over the keys, their count and the total: the optimizer keeps it
+    # above the join, so both sides share one aggregation and the rows are read once.
+    keep = F.when(~present, F.lit(False)).otherwise(F.col("_n") >= per_bucket)
+    hot = counts.crossJoin(F.broadcast(total)).where(keep)
     return hot.select(*keys, F.ceil(F.col("_n") / per_bucket).cast("int").alias("_buckets"))
 
 

@@ -45,9 +45,7 @@ def frequent_values(df: DataFrame, col: str, share: float, name: str = "count")
     """Non-NULL values of ``col`` held by at least ``share`` of all rows, with their counts."""
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias(name))
     total = counts.agg(F.sum(name).alias("_total"))
-    return (
-        counts.where(F.col(col).isNotNull())
-        .crossJoin(F.broadcast(total))
-        .where(F.col(name) >= F.lit(share) * F.col("_total"))
-        .drop("_total")
-    )
+    # One expression over the value, its count and the total: the optimizer keeps it
+    # above the join, so both sides share one aggregation and the rows are read once.
+    keep = F.when(F.col(col).isNull(), F.lit(False)).otherwise(F.col(name) >= F.lit(share) * F.col("_total"))
+    return counts.crossJoin(F.broadcast(total)).where(keep).drop("_total")
