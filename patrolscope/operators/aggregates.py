@@ -48,19 +48,30 @@ def distance_summary(df: DataFrame, by, metres: str = "metres", weight: str | No
     return grouped.withColumn("avg_distance_km", mean_km_half_up("_sum", "_n")).drop("_n", "_sum")
 
 
-def weighted_quantile(df: DataFrame, by: str, value: str, weight: str, q: float, name: str) -> DataFrame:
-    """Smallest ``value`` per group with at least ``q`` of the group's weight at or below it.
+def weighted_quantiles(
+    df: DataFrame, by: str, value: str, weight: str, quantiles: dict[str, float], total: str | None = None
+) -> DataFrame:
+    """Per group, for each ``name: q``, the smallest ``value`` with at least ``q`` of the
+    group's weight at or below it; with ``total``, also the group's whole weight.
 
     Works on distinct (group, value) pairs, so it suits values with few distinct
     levels per group (whole-metre distances, ages): each group's window is small and
-    the result is exact. The comparison is in integers, with ``q`` taken to six
-    decimals.
+    the results are exact. All quantiles come from one aggregation, so the input is
+    read once. Comparisons are in integers, with each ``q`` taken to six decimals.
     """
-    per_value = df.groupBy(by, value).agg(F.sum(weight).cast("bigint").alias("_w"))
-    w = Window.partitionBy(by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy(by)
     scale = 1_000_000
-    qn = int(round(q * scale))
-    cum = per_value.withColumn("_cum", F.sum("_w").over(w)).withColumn("_tot", F.sum("_w").over(total))
-    hit = cum.where(F.col("_cum") * F.lit(scale) >= F.col("_tot") * F.lit(qn))
-    return hit.groupBy(by).agg(F.min(value).alias(name))
+    per_value = df.groupBy(by, value).agg(F.sum(weight).cast("bigint").alias("_w"))
+    upto = Window.partitionBy(by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = per_value.withColumn("_cum", F.sum("_w").over(upto)).withColumn("_tot", F.sum("_w").over(Window.partitionBy(by)))
+    aggs = [
+        F.min(F.when(F.col("_cum") * F.lit(scale) >= F.col("_tot") * F.lit(int(round(q * scale))), F.col(value))).alias(name)
+        for name, q in quantiles.items()
+    ]
+    if total:
+        aggs.append(F.max("_tot").alias(total))
+    return cum.groupBy(by).agg(*aggs)
+
+
+def weighted_quantile(df: DataFrame, by: str, value: str, weight: str, q: float, name: str) -> DataFrame:
+    """The single-quantile case of ``weighted_quantiles``."""
+    return weighted_quantiles(df, by, value, weight, {name: q})

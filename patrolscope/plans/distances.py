@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from patrolscope.functions.geodesic import geodesic_metres, metres_to_km
 from patrolscope.functions.predicates import is_firearm, is_located
 from patrolscope.operators import clustering
-from patrolscope.operators.aggregates import distance_summary, weighted_quantile
+from patrolscope.operators.aggregates import distance_summary, weighted_quantiles
 from patrolscope.operators.joins import (
     all_pairs,
     checked_broadcast,
@@ -217,13 +217,9 @@ def approx_distance_quantiles_by_division(incidents: DataFrame, stations: DataFr
     """
     counts = _firearm_point_counts(incidents)
     measured = _assigned_metres(counts, stations).where(F.col("metres").isNotNull())
-    rows = measured.groupBy("division").agg(F.sum("n").cast("bigint").alias("row_count"))
-    p50 = weighted_quantile(measured, "division", "metres", "n", 0.5, "_p50")
-    p90 = weighted_quantile(measured, "division", "metres", "n", 0.9, "_p90")
-    return (
-        rows.join(p50, "division", "left")
-        .join(p90, "division", "left")
-        .select("division", "row_count", metres_to_km(F.col("_p50")).alias("p50_km"), metres_to_km(F.col("_p90")).alias("p90_km"))
+    q = weighted_quantiles(measured, "division", "metres", "n", {"_p50": 0.5, "_p90": 0.9}, total="row_count")
+    return q.select(
+        "division", "row_count", metres_to_km(F.col("_p50")).alias("p50_km"), metres_to_km(F.col("_p90")).alias("p90_km")
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from patrolscope.functions.categories import decode_descent
 from patrolscope.functions.predicates import has_known_age, is_firearm, is_located
-from patrolscope.operators.aggregates import count_by, weighted_quantile
+from patrolscope.operators.aggregates import count_by, weighted_quantiles
 from patrolscope.operators import sketches
 from patrolscope.operators.ranking import top_n_per_group
 from patrolscope.plans.sql_fragments import date_sql, descent_sql, hhmm_sql, year_sql
@@ -82,9 +82,8 @@ def approx_victim_age_median_by_descent(incidents: DataFrame) -> DataFrame:
     known = incidents.where(has_known_age("vict_age")).select(
         decode_descent("vict_descent").alias("descent"), "vict_age", F.lit(1).alias("_w")
     )
-    counts = known.groupBy("descent").agg(F.count(F.lit(1)).alias("victim_count"))
-    median = weighted_quantile(known, "descent", "vict_age", "_w", 0.5, "_median")
-    return counts.join(median, "descent").select("descent", "victim_count", F.col("_median").cast("double").alias("median_age"))
+    median = weighted_quantiles(known, "descent", "vict_age", "_w", {"_median": 0.5}, total="victim_count")
+    return median.select("descent", "victim_count", F.col("_median").cast("double").alias("median_age"))
 
 
 def approx_top_premises(incidents: DataFrame, share: float = 0.01) -> DataFrame:

@@ -48,6 +48,8 @@ CASES = [
     ("victim_age_by_descent", profiles.victim_age_by_descent, [I], profiles.VICTIM_AGE_BY_DESCENT_SQL, 1e-9),
     ("firearm_share_by_area", profiles.firearm_share_by_area, [I], profiles.FIREARM_SHARE_BY_AREA_SQL, 1e-12),
     ("approx_top_premises", profiles.approx_top_premises, [I], profiles.TOP_PREMISES_SQL, 0),
+    ("approx_victim_age_median_by_descent", profiles.approx_victim_age_median_by_descent, [I], profiles.VICTIM_AGE_MEDIAN_BY_DESCENT_SQL, 0),
+    ("approx_distinct_locations_by_area", profiles.approx_distinct_locations_by_area, [I], profiles.DISTINCT_LOCATIONS_BY_AREA_SQL, 0),
     ("hourly_counts", profiles.hourly_counts, [I], profiles.HOURLY_COUNTS_SQL, 0),
     ("arrest_share_by_area", profiles.arrest_share_by_area, [I], profiles.ARREST_SHARE_BY_AREA_SQL, 1e-12),
     ("top_crimes_per_year", profiles.top_crimes_per_year, [I], profiles.TOP_CRIMES_PER_YEAR_SQL, 0),
