@@ -10,6 +10,8 @@ import os
 import pytest
 
 from patrolscope.plans import calendar, day_parts, distances, income_cohorts, loads, profiles, quality
+from patrolscope.jobs import DEFAULT_INCIDENT_SQL
+from patrolscope.plans.sql import sql_over_view
 from patrolscope.sources import catalog
 from tests.helpers import assert_same_rows, duckdb_rows
 
@@ -36,6 +38,12 @@ CASES = [
     ("monthly_counts", calendar.monthly_counts, [I], calendar.MONTHLY_COUNTS_SQL, 0),
     ("busiest_months", calendar.busiest_months, [I], calendar.BUSIEST_MONTHS_SQL, 0),
     ("busiest_months_by_area", calendar.busiest_months_by_area, [I], calendar.BUSIEST_MONTHS_BY_AREA_SQL, 0),
+    ("busiest_months_sql", lambda i: calendar.busiest_months_sql(i.sparkSession, i), [I], calendar.BUSIEST_MONTHS_SQL, 0),
+    (
+        "sql_over_incidents",
+        lambda i: sql_over_view(i.sparkSession, DEFAULT_INCIDENT_SQL, i, "incidents"),
+        [I], DEFAULT_INCIDENT_SQL, 0,
+    ),
     ("report_lag_by_year", calendar.report_lag_by_year, [I], calendar.REPORT_LAG_BY_YEAR_SQL, 1e-9),
     ("late_arrivals_by_year", calendar.late_arrivals_by_year, [I], calendar.LATE_ARRIVALS_BY_YEAR_SQL, 0),
     ("monthly_counts_by_division", calendar.monthly_counts_by_division, [I, S], calendar.MONTHLY_COUNTS_BY_DIVISION_SQL, 0),
@@ -103,3 +111,15 @@ def test_busiest_months_sql_equals_dataframe_form(spark, data_root):
     a = calendar.busiest_months(inc).collect()
     b = calendar.busiest_months_sql(spark, inc).collect()
     assert [tuple(r) for r in a] == [tuple(r) for r in b]
+
+
+def test_latest_report_per_number(spark, data_root):
+    # sf0.001 has no ties on the latest loaded_at, so every column must match.
+    small = os.path.join(data_root, "sf0.001")
+    got = quality.latest_report_per_number(catalog.raw_incidents(spark, small)).collect()
+    assert_same_rows(got, duckdb_rows(small, quality.LATEST_REPORT_PER_NUMBER_SQL))
+    # The odd sample has different rows tied on the latest loaded_at; any one may be kept.
+    odd = os.path.join(data_root, "odd")
+    got = quality.latest_report_per_number(catalog.raw_incidents(spark, odd)).select("dr_no", "loaded_at").collect()
+    want = duckdb_rows(odd, f"SELECT dr_no, loaded_at FROM ({quality.LATEST_REPORT_PER_NUMBER_SQL})")
+    assert_same_rows(got, want)
