@@ -26,7 +26,8 @@ def distinct_count_estimate(
 ) -> DataFrame:
     """Distinct ``values`` per ``by`` group: a sketch estimate, exact for small groups."""
     key = F.struct(*values)
-    est = df.groupBy(by).agg(F.approx_count_distinct(key, rsd).alias(name))
+    # One row per group, kept in memory so both uses below share one sketch pass.
+    est = df.groupBy(by).agg(F.approx_count_distinct(key, rsd).alias(name)).cache()
     small = est.where(F.col(name) < exact_below).select(F.col(by).alias("_k"))
     # No hint: adaptive execution broadcasts the group list when it measures it small
     # and shuffles otherwise, without an extra pass to size it up front.
