@@ -85,10 +85,12 @@ def _set(sets: DataFrame, name: str) -> DataFrame:
 
 
 def monthly_counts(sets: DataFrame) -> DataFrame:
+    """Incidents per (year, month) of occurrence."""
     return _set(sets, "month").select("year", "month", F.col("n").alias("incident_count"))
 
 
 def busiest_months(sets: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` busiest months of each year, ranked, ties to the earlier month."""
     ranked = top_n_per_group(monthly_counts(sets), "year", [F.col("incident_count").desc(), F.col("month").asc()], n)
     return ranked.select("year", "month", "incident_count", F.col("rank").cast("int")).orderBy(
         F.col("year").asc(), F.col("incident_count").desc(), F.col("rank").asc()
@@ -96,18 +98,21 @@ def busiest_months(sets: DataFrame, n: int = 3) -> DataFrame:
 
 
 def busiest_months_by_area(sets: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` busiest months of each (area, year)."""
     monthly = _set(sets, "area_month").select("area", "year", "month", F.col("n").alias("incident_count"))
     ranked = top_n_per_group(monthly, ["area", "year"], [F.col("incident_count").desc(), F.col("month").asc()], n)
     return ranked.select("area", "year", "month", "incident_count", F.col("rank").cast("int"))
 
 
 def monthly_counts_by_division(sets: DataFrame, stations: DataFrame) -> DataFrame:
+    """Incidents per (division of the area's station, year, month)."""
     st = checked_broadcast(stations.select("station_id", "division"), what="stations")
     joined = _set(sets, "area_month").join(st, F.col("area") == F.col("station_id"), "left")
     return joined.groupBy("division", "year", "month").agg(F.sum("n").cast("bigint").alias("incident_count"))
 
 
 def report_lag_by_year(sets: DataFrame) -> DataFrame:
+    """Days from occurrence to report per year of occurrence, over rows with both dates."""
     per_year = _set(sets, "month").groupBy("year").agg(
         F.sum("lag_count").cast("bigint").alias("incident_count"),
         F.sum("lag_sum").alias("_sum"),
@@ -124,25 +129,30 @@ def _premise_parts(sets: DataFrame) -> DataFrame:
 
 
 def day_part_counts(sets: DataFrame) -> DataFrame:
+    """Incidents per part of the day."""
     return _premise_parts(sets).groupBy("day_part").agg(F.sum("n").cast("bigint").alias("incident_count"))
 
 
 def street_day_parts(sets: DataFrame) -> DataFrame:
+    """Street incidents per part of the day, busiest first."""
     street = _premise_parts(sets).where(F.col("premis_desc") == "STREET")
     counts = street.groupBy("day_part").agg(F.sum("n").cast("bigint").alias("incident_count"))
     return counts.orderBy(F.col("incident_count").desc(), F.col("day_part").asc())
 
 
 def day_parts_by_premise(sets: DataFrame) -> DataFrame:
+    """Incidents per (premise text, part of the day)."""
     return _premise_parts(sets).groupBy("premis_desc", "day_part").agg(F.sum("n").cast("bigint").alias("incident_count"))
 
 
 def street_day_parts_by_year(sets: DataFrame) -> DataFrame:
+    """Street incidents per (year, part of the day)."""
     street = _premise_parts(sets).where(F.col("premis_desc") == "STREET")
     return street.groupBy("year", "day_part").agg(F.sum("n").cast("bigint").alias("incident_count"))
 
 
 def approx_top_premises(sets: DataFrame, share: float = 0.01) -> DataFrame:
+    """Premises holding at least ``share`` of all incidents, with their counts."""
     counts = _premise_parts(sets).groupBy("premis_desc").agg(F.sum("n").cast("bigint").alias("est_count"))
     total = counts.agg(F.sum("est_count").alias("_total"))
     return (
@@ -162,26 +172,31 @@ def _areas(sets: DataFrame) -> DataFrame:
 
 
 def incidents_by_area(sets: DataFrame) -> DataFrame:
+    """Incidents per patrol area."""
     return _areas(sets).select("area", "incident_count")
 
 
 def firearm_share_by_area(sets: DataFrame) -> DataFrame:
+    """Incidents per area and the share with a firearm."""
     return _areas(sets).select(
         "area", "incident_count", "firearm_count", (F.col("firearm_count") / F.col("incident_count")).alias("firearm_share")
     )
 
 
 def arrest_share_by_area(sets: DataFrame) -> DataFrame:
+    """Incidents per area and the share whose case status records an arrest."""
     return _areas(sets).select(
         "area", "incident_count", "arrest_count", (F.col("arrest_count") / F.col("incident_count")).alias("arrest_share")
     )
 
 
 def descent_counts(sets: DataFrame) -> DataFrame:
+    """Victims per decoded descent."""
     return _set(sets, "descent").select("descent", F.col("n").alias("victim_count"))
 
 
 def victim_age_by_descent(sets: DataFrame) -> DataFrame:
+    """Count, mean, least and greatest known victim age per decoded descent."""
     known = _set(sets, "descent").where(F.col("known_count") > 0)
     return known.select(
         "descent",
@@ -193,10 +208,12 @@ def victim_age_by_descent(sets: DataFrame) -> DataFrame:
 
 
 def hourly_counts(sets: DataFrame) -> DataFrame:
+    """Incidents per hour of occurrence."""
     return _set(sets, "hour").select("hour", F.col("n").alias("incident_count"))
 
 
 def top_crimes_per_year(sets: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` most frequent crime codes of each year, ties to the lower code."""
     counts = _set(sets, "crime").where(F.col("crm_cd").isNotNull()).select("year", "crm_cd", F.col("n").alias("incident_count"))
     ranked = top_n_per_group(counts, "year", [F.col("incident_count").desc(), F.col("crm_cd").asc()], n)
     return ranked.select("year", F.col("rank").cast("int"), "crm_cd", "incident_count")
