@@ -133,6 +133,8 @@ approx_top_premises = _report_job("approx_top_premises", profiles.approx_top_pre
 hourly_counts = _report_job("hourly_counts", profiles.hourly_counts, "incidents")
 arrest_share_by_area = _report_job("arrest_share_by_area", profiles.arrest_share_by_area, "incidents")
 top_crimes_per_year = _report_job("top_crimes_per_year", profiles.top_crimes_per_year, "incidents")
+incidents_by_weapon_year = _report_job("incidents_by_weapon_year", profiles.incidents_by_weapon_year, "incidents")
+repeat_locations = _report_job("repeat_locations", profiles.repeat_locations, "incidents")
 
 # Data quality.
 incident_parse_rejects = _report_job("incident_parse_rejects", quality.incident_parse_rejects, "raw_incidents")
@@ -222,6 +224,9 @@ enrich_incidents = _report_job("enriched_incidents", distances.enrich_incidents,
 nearest_vs_assigned_by_division = _report_job(
     "nearest_vs_assigned_by_division", distances.nearest_vs_assigned_by_division, "incidents", "stations"
 )
+station_workload_by_year = _report_job(
+    "station_workload_by_year", distances.station_workload_by_year, "incidents", "stations"
+)
 firearm_station_pairs = _report_job("firearm_station_pairs", distances.firearm_station_pairs, "incidents", "stations")
 station_pair_distances = _report_job("station_pair_distances", distances.station_pair_distances, "stations")
 approx_distance_quantiles_by_division = _report_job(
@@ -255,6 +260,8 @@ ALL_REPORTS: list[tuple[str, Callable[..., DataFrame], tuple[str, ...]]] = [
     ("hourly_counts", profiles.hourly_counts, ("incidents",)),
     ("arrest_share_by_area", profiles.arrest_share_by_area, ("incidents",)),
     ("top_crimes_per_year", profiles.top_crimes_per_year, ("incidents",)),
+    ("incidents_by_weapon_year", profiles.incidents_by_weapon_year, ("incidents",)),
+    ("repeat_locations", profiles.repeat_locations, ("incidents",)),
     ("incident_parse_rejects", quality.incident_parse_rejects, ("raw_incidents",)),
     ("income_parse_rejects", quality.income_parse_rejects, ("raw_income",)),
     ("geocode_parse_rejects", quality.geocode_parse_rejects, ("raw_geocodes",)),
@@ -285,6 +292,7 @@ ALL_REPORTS: list[tuple[str, Callable[..., DataFrame], tuple[str, ...]]] = [
     ("distance_by_area_year", distances.distance_by_area_year, ("incidents", "stations")),
     ("enriched_incidents", distances.enrich_incidents, ("incidents", "stations")),
     ("nearest_vs_assigned_by_division", distances.nearest_vs_assigned_by_division, ("incidents", "stations")),
+    ("station_workload_by_year", distances.station_workload_by_year, ("incidents", "stations")),
     ("firearm_station_pairs", distances.firearm_station_pairs, ("incidents", "stations")),
     ("station_pair_distances", distances.station_pair_distances, ("stations",)),
     ("approx_distance_quantiles_by_division", distances.approx_distance_quantiles_by_division, ("incidents", "stations")),

@@ -184,6 +184,27 @@ def nearest_vs_assigned_by_division(incidents: DataFrame, stations: DataFrame) -
     return grouped.withColumn("elsewhere_share", F.col("elsewhere_count") / F.col("incident_count"))
 
 
+def station_workload_by_year(incidents: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per assigned station and year of occurrence: located incidents and the share nearer another station.
+
+    Rows are counted per (point, area, year) before the nearest-station search, so the
+    search runs once per distinct point and year, and a hot point costs one row per
+    task. A semi join keeps areas that are a located station without copying rows.
+    """
+    sites = located_stations(stations)
+    located = incidents.where(is_located("lat", "lon"))
+    counts = located.groupBy("lat", "lon", "area", F.year("date_occ").alias("year")).agg(F.count(F.lit(1)).alias("n"))
+    served = counts.join(
+        checked_broadcast(sites.select("station_id"), what="stations"), F.col("area") == F.col("station_id"), "left_semi"
+    )
+    near = nearest_site(served, sites)
+    grouped = near.groupBy(F.col("area").alias("station_id"), "year").agg(
+        F.sum("n").cast("bigint").alias("incident_count"),
+        F.sum(F.when(F.col("nearest_id") != F.col("area"), F.col("n")).otherwise(0)).cast("bigint").alias("elsewhere_count"),
+    )
+    return grouped.withColumn("elsewhere_share", F.col("elsewhere_count") / F.col("incident_count"))
+
+
 def firearm_station_pairs(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Every located firearm incident row with every located station and their distance."""
     fire = firearm_incidents(incidents).select("dr_no", "lat", "lon")
@@ -351,6 +372,18 @@ SELECT own_division AS division, COUNT(*) AS incident_count,
 FROM best GROUP BY 1
 """
 
+# DuckDB: per assigned station and year, located incidents nearer to another station.
+STATION_WORKLOAD_BY_YEAR_SQL = f"""
+WITH rows AS (
+  SELECT ROW_NUMBER() OVER () AS rid, lat, lon, area, {_YEAR} AS year
+  FROM ({_LOCATED}) WHERE area IN (SELECT prec FROM ({_SITES}))),
+{_nearest_rows_sql("SELECT * FROM rows")}
+SELECT area AS station_id, year, COUNT(*) AS incident_count,
+       COUNT(*) FILTER (WHERE prec <> area) AS elsewhere_count,
+       COUNT(*) FILTER (WHERE prec <> area) / COUNT(*) AS elsewhere_share
+FROM best GROUP BY 1, 2
+"""
+
 # DuckDB: exact median and 90th percentile of own-station distances per division.
 DISTANCE_QUANTILES_BY_DIVISION_SQL = f"""
 WITH src AS (

@@ -163,6 +163,34 @@ def top_crimes_per_year(incidents: DataFrame, n: int = 5) -> DataFrame:
     return ranked.select("year", F.col("rank").cast("int"), "crm_cd", "incident_count")
 
 
+def incidents_by_weapon_year(incidents: DataFrame) -> DataFrame:
+    """Per year of occurrence: all incidents, and how many record a firearm, another weapon or no weapon.
+
+    One aggregation with conditional counts, partially aggregated before the shuffle,
+    so the shuffle moves one row per year per task.
+    """
+    w = F.col("weapon_used_cd")
+    return incidents.groupBy(F.year("date_occ").alias("year")).agg(
+        F.count(F.lit(1)).alias("incident_count"),
+        F.count(F.when(is_firearm(w), 1)).alias("firearm_count"),
+        F.count(F.when(w.isNotNull() & ~is_firearm(w), 1)).alias("other_weapon_count"),
+        F.count(F.when(w.isNull(), 1)).alias("no_weapon_count"),
+    )
+
+
+def repeat_locations(incidents: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` located points with the most incidents in each year of occurrence.
+
+    Ties go to the smaller (lat, lon). Counts per (year, point) are aggregated on the
+    map side first, so a point holding a large share of the rows costs one row per
+    task; the ``rank <= n`` limit then keeps at most ``n`` rows per year per task.
+    """
+    counts = count_by(incidents.where(is_located()), F.year("date_occ").alias("year"), "lat", "lon")
+    order = [F.col("incident_count").desc(), F.col("lat").asc(), F.col("lon").asc()]
+    ranked = top_n_per_group(counts, "year", order, n)
+    return ranked.select("year", F.col("rank").cast("int"), "lat", "lon", "incident_count")
+
+
 # DuckDB: incidents per hour of occurrence.
 HOURLY_COUNTS_SQL = f"""
 WITH t AS (SELECT {hhmm_sql('time_occ')} AS t FROM incidents)
@@ -187,3 +215,23 @@ SELECT year, CAST(ROW_NUMBER() OVER (PARTITION BY year ORDER BY incident_count D
        crm_cd, incident_count
 FROM c QUALIFY rank <= 5
 """
+
+# DuckDB: weapon mix per year of occurrence.
+INCIDENTS_BY_WEAPON_YEAR_SQL = f"""
+SELECT {year_sql(date_sql('date_occ'))} AS year, COUNT(*) AS incident_count,
+       COUNT(*) FILTER (WHERE weapon_used_cd >= 100 AND weapon_used_cd < 200) AS firearm_count,
+       COUNT(*) FILTER (WHERE weapon_used_cd IS NOT NULL
+                        AND NOT (weapon_used_cd >= 100 AND weapon_used_cd < 200)) AS other_weapon_count,
+       COUNT(*) FILTER (WHERE weapon_used_cd IS NULL) AS no_weapon_count
+FROM incidents GROUP BY 1
+"""
+
+# DuckDB: ten busiest located points per year of occurrence.
+REPEAT_LOCATIONS_SQL = f"""
+WITH c AS (
+  SELECT {year_sql(date_sql('date_occ'))} AS year, lat, lon, COUNT(*) AS incident_count
+  FROM incidents WHERE lat IS NOT NULL AND lon IS NOT NULL AND lat <> 0 AND lon <> 0 GROUP BY 1, 2, 3)
+SELECT year, CAST(ROW_NUMBER() OVER (PARTITION BY year ORDER BY incident_count DESC, lat ASC, lon ASC) AS INTEGER) AS rank,
+       lat, lon, incident_count
+FROM c QUALIFY rank <= 10
+"""

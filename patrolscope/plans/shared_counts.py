@@ -55,6 +55,7 @@ def incident_count_sets(incidents: DataFrame) -> DataFrame:
         F.when((t >= 0) & (t < 2400) & (t % 100 < 60), (t / 100).cast("int")).alias("hour"),
         "crm_cd",
         F.when(is_firearm("weapon_used_cd"), 1).otherwise(0).alias("firearm"),
+        F.when(F.col("weapon_used_cd").isNotNull(), 1).otherwise(0).alias("weapon"),
         F.when(F.col("status").isin(*ARREST_STATUSES), 1).otherwise(0).alias("arrest"),
         known_age.alias("known_age"),
         lag.alias("lag"),
@@ -63,6 +64,7 @@ def incident_count_sets(incidents: DataFrame) -> DataFrame:
         F.grouping_id(*_DIMS).alias("_gid"),
         F.count(F.lit(1)).alias("n"),
         F.sum("firearm").cast("bigint").alias("firearm_count"),
+        F.sum("weapon").cast("bigint").alias("weapon_count"),
         F.sum("arrest").cast("bigint").alias("arrest_count"),
         F.count("known_age").alias("known_count"),
         F.sum("known_age").cast("bigint").alias("age_sum"),
@@ -219,6 +221,26 @@ def top_crimes_per_year(sets: DataFrame, n: int = 5) -> DataFrame:
     return ranked.select("year", F.col("rank").cast("int"), "crm_cd", "incident_count")
 
 
+def incidents_by_weapon_year(sets: DataFrame) -> DataFrame:
+    """Per year: incidents, and how many record a firearm, another weapon or no weapon.
+
+    A firearm code is always a recorded weapon, so the other weapons are the recorded
+    weapons less the firearms, and the rest record none.
+    """
+    per_year = _set(sets, "month").groupBy("year").agg(
+        F.sum("n").cast("bigint").alias("incident_count"),
+        F.sum("firearm_count").cast("bigint").alias("firearm_count"),
+        F.sum("weapon_count").cast("bigint").alias("_weapon"),
+    )
+    return per_year.select(
+        "year",
+        "incident_count",
+        "firearm_count",
+        (F.col("_weapon") - F.col("firearm_count")).alias("other_weapon_count"),
+        (F.col("incident_count") - F.col("_weapon")).alias("no_weapon_count"),
+    )
+
+
 # Reports that ``all_reports`` derives from the count sets, with their extra inputs.
 FROM_COUNT_SETS = {
     "monthly_counts": (monthly_counts, ()),
@@ -238,4 +260,5 @@ FROM_COUNT_SETS = {
     "victim_age_by_descent": (victim_age_by_descent, ()),
     "hourly_counts": (hourly_counts, ()),
     "top_crimes_per_year": (top_crimes_per_year, ()),
+    "incidents_by_weapon_year": (incidents_by_weapon_year, ()),
 }

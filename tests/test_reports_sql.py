@@ -61,6 +61,8 @@ CASES = [
     ("hourly_counts", profiles.hourly_counts, [I], profiles.HOURLY_COUNTS_SQL, 0),
     ("arrest_share_by_area", profiles.arrest_share_by_area, [I], profiles.ARREST_SHARE_BY_AREA_SQL, 1e-12),
     ("top_crimes_per_year", profiles.top_crimes_per_year, [I], profiles.TOP_CRIMES_PER_YEAR_SQL, 0),
+    ("incidents_by_weapon_year", profiles.incidents_by_weapon_year, [I], profiles.INCIDENTS_BY_WEAPON_YEAR_SQL, 0),
+    ("repeat_locations", profiles.repeat_locations, [I], profiles.REPEAT_LOCATIONS_SQL, 0),
     ("incident_parse_rejects", quality.incident_parse_rejects, [RI], quality.INCIDENT_PARSE_REJECTS_SQL, 0),
     ("income_parse_rejects", quality.income_parse_rejects, [RM], quality.INCOME_PARSE_REJECTS_SQL, 0),
     ("geocode_parse_rejects", quality.geocode_parse_rejects, [RG], quality.GEOCODE_PARSE_REJECTS_SQL, 0),
@@ -90,6 +92,7 @@ CASES = [
     ("distance_by_area_year", distances.distance_by_area_year, [I, S], distances.DISTANCE_BY_AREA_YEAR_SQL, 1e-9),
     ("enrich_incidents", distances.enrich_incidents, [I, S], distances.ENRICH_INCIDENTS_SQL, 1e-9),
     ("nearest_vs_assigned_by_division", distances.nearest_vs_assigned_by_division, [I, S], distances.NEAREST_VS_ASSIGNED_BY_DIVISION_SQL, 1e-12),
+    ("station_workload_by_year", distances.station_workload_by_year, [I, S], distances.STATION_WORKLOAD_BY_YEAR_SQL, 1e-12),
     ("firearm_station_pairs", distances.firearm_station_pairs, [I, S], distances.FIREARM_STATION_PAIRS_SQL, 1e-9),
     ("station_pair_distances", distances.station_pair_distances, [S], distances.STATION_PAIR_DISTANCES_SQL, 1e-9),
     ("approx_distance_quantiles_by_division", distances.approx_distance_quantiles_by_division, [I, S], distances.DISTANCE_QUANTILES_BY_DIVISION_SQL, 1e-9),

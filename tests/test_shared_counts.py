@@ -29,6 +29,7 @@ DIRECT = {
     "victim_age_by_descent": profiles.victim_age_by_descent,
     "hourly_counts": profiles.hourly_counts,
     "top_crimes_per_year": profiles.top_crimes_per_year,
+    "incidents_by_weapon_year": profiles.incidents_by_weapon_year,
 }
 
 
