@@ -78,3 +78,17 @@ def test_day_parts_sum_to_street_rows(tables):
 def test_enrichment_measures_in_one_python_step(tables):
     plan = _plan(distances.enrich_incidents(tables["incidents"], tables["stations"]))
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_busiest_points_limit_each_year_before_the_shuffle(tables):
+    plan = _plan(profiles.repeat_locations(tables["incidents"]))
+    assert plan.count("WindowGroupLimit") == 2
+    assert "ReadSchema: struct<date_occ:string,lat:double,lon:double>" in plan
+    assert "Not(EqualTo(lat,0.0))" in plan
+
+
+def test_station_workload_measures_distinct_points_once_without_pairs(tables):
+    plan = _plan(distances.station_workload_by_year(tables["incidents"], tables["stations"]))
+    assert plan.count("ArrowEvalPython") == 1
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "LeftSemi" in plan
