@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patrolscope.llm.storage import stored
+
 #: (verdict, host and path). A rule holds for the host and its subdomains, for paths that begin with its own.
 RULES = (
     ("allow", "org/"),
@@ -80,7 +82,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     """
     labelled = [F.count("blocked").alias("labelled"), F.coalesce(F.sum(F.col("blocked").cast("long")), F.lit(0)).alias("blocked")]
     again = [F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")]
-    by_host = outcomes.groupBy("host").agg(*labelled).withColumns(domain_levels(F.col("host")))
+    by_host = stored(outcomes.groupBy("host").agg(*labelled).withColumns(domain_levels(F.col("host"))), "hosts")
     by_domain = by_host.groupBy("domain", "suffix").agg(*again)
     by_suffix = by_domain.groupBy("suffix").agg(*again)
     # One page of either outcome is added to the whole, so that its share is never 0 or 1.
