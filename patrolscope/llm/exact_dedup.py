@@ -20,6 +20,7 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # else each partition reserves disk ahead
 }
 
 
@@ -58,17 +59,17 @@ def remembered(spark: SparkSession, state_dir: str) -> DataFrame:
     return state.select(F.col("key.digest").alias("digest"), keep.alias("keep"), copies.alias("copies"))
 
 
-def compared(docs: DataFrame, digests: DataFrame, text: str = "text") -> DataFrame:
-    """``digests`` again, after a look at the whole texts of all their copies; different bytes stop the job.
+def compared(docs: DataFrame, copies: DataFrame, text: str = "text") -> DataFrame:
+    """The digests of ``copies`` after a look at their whole texts; different bytes stop the job.
 
     All copies are equal if the least and the greatest are, so tasks compare what
     they hold and pass on two texts per digest, however many copies there are.
     """
-    texts = docs.select(normalised(F.col(text)).alias("text")).withColumn("digest", F.unhex(F.sha2("text", 256)))
-    texts = texts.join(digests.select("digest"), "digest", "left_semi")
-    checked = texts.groupBy("digest").agg((F.min("text") == F.max("text")).alias("same"))
+    texts = with_row_key(docs).select(ROW_KEY, normalised(F.col(text)).alias("text"))
+    texts = texts.join(copies.select(ROW_KEY), ROW_KEY, "left_semi")
+    checked = texts.groupBy(F.unhex(F.sha2("text", 256)).alias("digest")).agg((F.min("text") == F.max("text")).alias("same"))
     same = F.when(F.col("same"), True).otherwise(F.raise_error(F.lit("two different texts have one SHA-256 digest")))
-    return digests.join(checked, "digest").where(same)
+    return checked.where(same).select("digest")
 
 
 def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -77,21 +78,20 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     Of equal texts the row with the greatest key stays; of rows that repeat that key
     too, the last in the files. Null keys count as the least. Empty and null texts are equal.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, with_row_key(docs)
     folder, state_dir = work_folder(spark, "arrivals"), work_folder(spark, "seen-texts")
     arrivals(docs, key, text).write.parquet(folder)
     rows = spark.read.parquet(folder)
     remember(spark.readStream.schema(rows.schema).parquet(folder), state_dir)
-    state = remembered(spark, state_dir)
-    once, more = state.where("copies = 1"), state.where("copies > 1")
-    more = compared(docs, more, text).select(*once.columns)
-    return rows.join(once.unionByName(more), "digest")
+    found = stored(rows.join(remembered(spark, state_dir), "digest"), "copies")
+    copies = found.where("copies > 1")
+    return found.where("copies = 1").unionByName(copies.join(compared(docs, copies, text), "digest"))
 
 
 def drop_exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One document of each group of equal texts, that with the greatest key; its columns stay as they are."""
     rows = with_row_key(docs)
-    found = exact_duplicates(rows.drop(ROW_KEY), key, text)
+    found = exact_duplicates(rows, key, text)
     return rows.join(found.select(F.col(f"keep.{ROW_KEY}").alias(ROW_KEY)), ROW_KEY, "left_semi").select(*docs.columns)
 
 

@@ -33,8 +33,10 @@ def with_row_key(df: DataFrame) -> DataFrame:
     """Adds ``_row_key``, which tells rows apart even if they repeat and stays the same in every reading.
 
     It is the row's place in its Parquet file. Rows that do not come straight from
-    Parquet files are written first.
+    Parquet files are written first, and rows that have the column keep it.
     """
+    if ROW_KEY in df.columns:
+        return df
     place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     try:
         return df.select("*", place.alias(ROW_KEY))
