@@ -85,7 +85,8 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     remember(spark.readStream.schema(rows.schema).parquet(folder), state_dir)
     found = stored(rows.join(remembered(spark, state_dir), "digest"), "copies")
     copies = found.where("copies > 1")
-    return found.where("copies = 1").unionByName(copies.join(compared(docs, copies, text), "digest"))
+    same = stored(compared(docs, copies, text), "compared")
+    return found.where("copies = 1").unionByName(copies.join(same, "digest"))
 
 
 def drop_exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
