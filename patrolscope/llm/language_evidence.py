@@ -33,6 +33,8 @@ RAREST_LANGUAGE = 100
 TRIPLES_HEARD = 60
 HOST_STRENGTH = 20.0
 UNKNOWN_SHARE = 0.001
+#: Any text may hold this share of odd triples, as in names, addresses and codes.
+NOISE = 0.5
 _WEIGHTS = np.array([0x9E37, 0x79B9, 0x7F4B], dtype=np.uint32)
 
 _SCRIPTS_AND_TAGS = r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<[^>]*>|&[#\w]+;"
@@ -77,7 +79,7 @@ def triple_likelihoods(rows: DataFrame, languages: list[str]) -> np.ndarray:
     cells = rows.select("text", "declared").mapInArrow(_count_triples(languages), "cell long, times long")
     for cell, times in cells.groupBy("cell").agg(F.sum("times")).collect():
         counts[cell // TRIPLES, cell % TRIPLES] += times
-    return np.log(counts / counts.sum(axis=1, keepdims=True))
+    return np.log((1 - NOISE) * counts / counts.sum(axis=1, keepdims=True) + NOISE / TRIPLES)
 
 
 def _hear(likelihoods: np.ndarray, names: list[str]):
