@@ -70,8 +70,3 @@ def weighted_quantiles(
     if total:
         aggs.append(F.max("_tot").alias(total))
     return cum.groupBy(by).agg(*aggs)
-
-
-def weighted_quantile(df: DataFrame, by: str, value: str, weight: str, q: float, name: str) -> DataFrame:
-    """The single-quantile case of ``weighted_quantiles``."""
-    return weighted_quantiles(df, by, value, weight, {name: q})

@@ -48,6 +48,8 @@ def float_key(c) -> Column:
 # A key holding at least this share of the left rows is split over salt buckets,
 # each holding about this share of the rows.
 HOT_KEY_SHARE = 1e-4
+# Rows without a key are spread over this many salts.
+NULL_KEY_BUCKETS = 1 << 20
 
 
 def hot_keys(df: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE) -> DataFrame:
@@ -76,6 +78,7 @@ def salted_left_join(left: DataFrame, right: DataFrame, keys: list[str], share:
     Left rows of a hot key spread over that key's salt buckets by a hash of the
     whole row and its position, so even identical rows spread; the right rows of a
     hot key are copied into each of its buckets.
+    Rows with a NULL key match nothing, so they spread over all tasks.
     Other keys use salt 0 on both sides. One shuffle join on (keys, salt) then gives
     every left row all of its matches, and no task receives much more than ``share``
     of the left rows for any one key, however hot. The hot-key list is bounded by
@@ -84,9 +87,13 @@ def salted_left_join(left: DataFrame, right: DataFrame, keys: list[str], share:
     """
     hot = F.broadcast(hot_keys(left, keys, share))
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in left.columns], F.monotonically_increasing_id())
-    l = left.join(hot, keys, "left").withColumn(
-        "_salt", F.when(F.col("_buckets").isNotNull(), F.pmod(row_hash, F.col("_buckets"))).otherwise(F.lit(0)).cast("int")
-    ).drop("_buckets")
+    unmatched = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    salt = (
+        F.when(unmatched, F.pmod(row_hash, F.lit(NULL_KEY_BUCKETS)))
+        .when(F.col("_buckets").isNotNull(), F.pmod(row_hash, F.col("_buckets")))
+        .otherwise(F.lit(0))
+    )
+    l = left.join(hot, keys, "left").withColumn("_salt", salt.cast("int")).drop("_buckets")
     salts = F.when(F.col("_buckets").isNotNull(), F.sequence(F.lit(0), F.col("_buckets") - 1)).otherwise(F.array(F.lit(0)))
     r = right.join(hot, keys, "left").withColumn("_salt", F.explode(salts)).drop("_buckets")
     return l.join(r, [*keys, "_salt"], "left").drop("_salt")
@@ -105,12 +112,6 @@ def with_zip(points: DataFrame, geocodes: DataFrame, lat: str = "lat", lon: str
     return salted_left_join(p, g, ["_klat", "_klon"]).drop("_klat", "_klon")
 
 
-def in_cohort(df: DataFrame, cohort: DataFrame, key: str = "zip") -> DataFrame:
-    """Rows whose ``key`` is in the small ``cohort`` table; NULL never matches."""
-    keys = cohort.select(key).where(F.col(key).isNotNull()).distinct()
-    return df.join(checked_broadcast(keys, what="cohort"), key, "left_semi")
-
-
 def with_assigned_station(
     df: DataFrame, stations: DataFrame, area: str = "area", keep: tuple[str, ...] = ("division", "station_lat", "station_lon")
 ) -> DataFrame:

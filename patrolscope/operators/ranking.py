@@ -78,3 +78,8 @@ def extremes(df: DataFrame, value: str, tiebreak: str, k: int = 3) -> DataFrame:
     top = highest_k(df, value, tiebreak, k, "position").withColumn("cohort", F.lit("highest"))
     low = bottom_k(df, value, tiebreak, k, "position").withColumn("cohort", F.lit("lowest"))
     return top.unionByName(low)
+
+
+def in_order(df: DataFrame, *order: Column | str) -> DataFrame:
+    """A small report sorted in one partition, so that the one file it is written to keeps the order."""
+    return df.repartition(1).sortWithinPartitions(*order)

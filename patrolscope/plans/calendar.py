@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from patrolscope.operators.aggregates import count_by, sum_counts_by
 from patrolscope.operators.joins import checked_broadcast
-from patrolscope.operators.ranking import top_n_per_group
+from patrolscope.operators.ranking import in_order, top_n_per_group
 from patrolscope.plans.sql_fragments import date_sql, month_sql, year_sql
 
 
@@ -30,32 +30,26 @@ def busiest_months(incidents: DataFrame, n: int = 3) -> DataFrame:
     ranked = top_n_per_group(
         monthly_counts(incidents), "year", [F.col("incident_count").desc(), F.col("month").asc()], n
     )
-    return ranked.select("year", "month", "incident_count", F.col("rank").cast("int")).orderBy(
+    return ranked.select("year", "month", "incident_count", F.col("rank").cast("int")).transform(
+        in_order,
         F.col("year").asc(), F.col("incident_count").desc(), F.col("rank").asc()
     )
 
 
 # The busiest-months report as one statement over a named view of typed incidents.
 BUSIEST_MONTHS_SPARK_SQL = """
-SELECT year, month, incident_count, CAST(rank AS INT) AS rank
-FROM (
-    SELECT year, month, incident_count,
-           ROW_NUMBER() OVER (PARTITION BY year ORDER BY incident_count DESC, month ASC) AS rank
-    FROM (
-        SELECT YEAR(date_occ) AS year, MONTH(date_occ) AS month, COUNT(*) AS incident_count
-        FROM IDENTIFIER(:view)
-        GROUP BY YEAR(date_occ), MONTH(date_occ)
-    ) AS monthly
-) AS ranked
-WHERE rank <= :n
-ORDER BY year ASC, incident_count DESC, rank ASC
+FROM IDENTIFIER(:view)
+|> AGGREGATE count(*) AS incident_count GROUP BY year(date_occ) AS year, month(date_occ) AS month
+|> EXTEND CAST(row_number() OVER (PARTITION BY year ORDER BY incident_count DESC, month) AS INT) AS rank
+|> WHERE rank <= :n
+|> ORDER BY year, rank
 """
 
 
 def busiest_months_sql(spark: SparkSession, incidents: DataFrame, n: int = 3, view: str = "typed_incidents") -> DataFrame:
     """The busiest-months report through SQL: registers ``incidents`` as ``view`` and queries it."""
     incidents.createOrReplaceTempView(view)
-    return spark.sql(BUSIEST_MONTHS_SPARK_SQL, args={"view": view, "n": n})
+    return in_order(spark.sql(BUSIEST_MONTHS_SPARK_SQL, args={"view": view, "n": n}), "year", "rank")
 
 
 def busiest_months_by_area(incidents: DataFrame, n: int = 3) -> DataFrame:

@@ -25,7 +25,7 @@ from patrolscope.operators.joins import (
     with_assigned_and_nearest,
     with_assigned_station,
 )
-from patrolscope.operators.ranking import argmin_per_group
+from patrolscope.operators.ranking import argmin_per_group, in_order
 from patrolscope.plans.sql_fragments import date_sql, geodesic_ctes, mean_km_sql, year_sql
 
 
@@ -75,12 +75,13 @@ def assigned_distance_by(incidents: DataFrame, stations: DataFrame, by: str) ->
 
 def assigned_distance_by_year(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Per year of occurrence, firearm incidents and their mean distance to their own area's station."""
-    return assigned_distance_by(incidents, stations, "year").orderBy(F.col("year").asc())
+    return assigned_distance_by(incidents, stations, "year").transform(in_order, F.col("year").asc())
 
 
 def assigned_distance_by_division(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Per division, firearm incidents and their mean distance to their own area's station, most first."""
-    return assigned_distance_by(incidents, stations, "division").orderBy(
+    return assigned_distance_by(incidents, stations, "division").transform(
+        in_order,
         F.col("incident_count").desc(), F.col("division").asc()
     )
 
@@ -128,12 +129,13 @@ def nearest_distance_by(incidents: DataFrame, stations: DataFrame, by: str) -> D
 
 def nearest_distance_by_year(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Per year, firearm incidents (once per report number) and their mean distance to the nearest station."""
-    return nearest_distance_by(incidents, stations, "year").orderBy(F.col("year").asc())
+    return nearest_distance_by(incidents, stations, "year").transform(in_order, F.col("year").asc())
 
 
 def nearest_distance_by_division(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Per division of the nearest station, firearm incidents (once per report number) and their mean distance."""
-    return nearest_distance_by(incidents, stations, "division").orderBy(
+    return nearest_distance_by(incidents, stations, "division").transform(
+        in_order,
         F.col("incident_count").desc(), F.col("division").asc()
     )
 

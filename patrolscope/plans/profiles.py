@@ -63,7 +63,7 @@ def firearm_share_by_area(incidents: DataFrame) -> DataFrame:
     return grouped.withColumn("firearm_share", F.col("firearm_count") / F.col("incident_count"))
 
 
-def approx_distinct_locations_by_area(incidents: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_locations_by_area(incidents: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct located points per area; exact where an area has few points."""
     located = incidents.where(is_located("lat", "lon"))
     return sketches.distinct_count_estimate(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from patrolscope.functions.categories import day_part, decode_descent
 from patrolscope.functions.predicates import is_firearm
 from patrolscope.operators.joins import checked_broadcast
-from patrolscope.operators.ranking import top_n_per_group
+from patrolscope.operators.ranking import in_order, top_n_per_group
 from patrolscope.plans.profiles import ARREST_STATUSES
 
 # The groupings computed in one pass, by name.
@@ -94,7 +94,8 @@ def monthly_counts(sets: DataFrame) -> DataFrame:
 def busiest_months(sets: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` busiest months of each year, ranked, ties to the earlier month."""
     ranked = top_n_per_group(monthly_counts(sets), "year", [F.col("incident_count").desc(), F.col("month").asc()], n)
-    return ranked.select("year", "month", "incident_count", F.col("rank").cast("int")).orderBy(
+    return ranked.select("year", "month", "incident_count", F.col("rank").cast("int")).transform(
+        in_order,
         F.col("year").asc(), F.col("incident_count").desc(), F.col("rank").asc()
     )
 
@@ -139,7 +140,7 @@ def street_day_parts(sets: DataFrame) -> DataFrame:
     """Street incidents per part of the day, busiest first."""
     street = _premise_parts(sets).where(F.col("premis_desc") == "STREET")
     counts = street.groupBy("day_part").agg(F.sum("n").cast("bigint").alias("incident_count"))
-    return counts.orderBy(F.col("incident_count").desc(), F.col("day_part").asc())
+    return counts.transform(in_order, F.col("incident_count").desc(), F.col("day_part").asc())
 
 
 def day_parts_by_premise(sets: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patrolscope.sources.schemas import RAW_SCHEMAS
+from patrolscope.sources.sinks import path_exists
 
 
 def normalize_name(name: str) -> str:
@@ -44,6 +45,8 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         used.add(have.name)
         c = F.col(f"`{have.name}`")
         if have.dataType != want.dataType:
+            if isinstance(have.dataType, T.StringType) and isinstance(want.dataType, T.IntegralType):
+                c = F.regexp_replace(c, r"\.0+\s*$", "")  # text exports may write 34 as 34.0
             c = c.try_cast(want.dataType)
         cols.append(c.alias(want.name))
     extras = [F.col(f"`{f.name}`") for f in df.schema.fields if f.name not in used]
@@ -63,7 +66,8 @@ def read_extract(
     if fmt == "csv":
         raw = read_csv(spark, path, infer=False, **options)
     else:
-        raw = spark.read.options(**options).format(fmt).load(path)
+        # Part files may differ in their columns: all footers count, not just the first.
+        raw = spark.read.options(**{"mergeSchema": True, **options}).format(fmt).load(path)
     return conform(raw, schema)
 
 
@@ -72,6 +76,13 @@ def extract_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_named_extract(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Extract ``name`` (incidents, geocodes, income or stations) from ``source_dir``."""
+def extract_format(spark: SparkSession, source_dir: str, name: str) -> str:
+    """``csv`` if the folder has the extract only as CSV, else ``parquet``."""
+    there = {fmt: path_exists(spark, extract_path(source_dir, name, fmt)) for fmt in ("parquet", "csv")}
+    return "csv" if there["csv"] and not there["parquet"] else "parquet"
+
+
+def read_named_extract(spark: SparkSession, source_dir: str, name: str, fmt: str | None = None) -> DataFrame:
+    """Extract ``name`` (incidents, geocodes, income or stations) from ``source_dir``, Parquet or CSV."""
+    fmt = fmt or extract_format(spark, source_dir, name)
     return read_extract(spark, extract_path(source_dir, name, fmt), RAW_SCHEMAS[name], fmt)

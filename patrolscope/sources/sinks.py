@@ -7,8 +7,9 @@ complete version, and readers never see a partly written one: a version counts
 once Spark's job commit has written its ``_SUCCESS`` marker. Readers take the
 newest committed version.
 
-Batch jobs version by write time; streaming jobs version by micro-batch id, so a
-replayed micro-batch yields another copy of the same version.
+Batch jobs version by write time. Streaming jobs give each micro-batch the next free
+number and name the folder after the stream and the micro-batch, so a replayed one
+yields another copy of the same version, and a new stream goes on counting.
 """
 
 from __future__ import annotations
@@ -38,6 +39,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
     """(version, folder) of every complete version under ``table_dir``, oldest first."""
     fs, root, jvm = _fs(spark, table_dir)
@@ -68,13 +74,22 @@ def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_version(df: DataFrame, table_dir: str, version: int | None = None) -> str:
+def batch_version(spark: SparkSession, table_dir: str, batch: str) -> int:
+    """The version that the micro-batch named ``batch`` has, or else the next free one."""
+    versions = committed_versions(spark, table_dir)
+    known = [number for number, path in versions if f"-{batch}-" in path.rsplit("/", 1)[-1]]
+    return known[0] if known else versions[-1][0] + 1 if versions else 0
+
+
+def write_version(df: DataFrame, table_dir: str, version: int | None = None, batch: str | None = None) -> str:
     """Writes ``df`` as a new version folder of ``table_dir`` and returns its path.
 
-    ``version`` defaults to the current time in milliseconds.
+    ``version`` defaults to the current time in milliseconds; ``batch`` names the
+    micro-batch that the rows come from.
     """
     number = int(time.time() * 1000) if version is None else version
-    path = f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{number:015d}-{uuid.uuid4().hex[:12]}"
+    name = f"{batch}-{uuid.uuid4().hex[:12]}" if batch else uuid.uuid4().hex[:12]
+    path = f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{number:015d}-{name}"
     df.write.mode("errorifexists").parquet(path)
     return path
 

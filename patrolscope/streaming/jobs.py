@@ -4,8 +4,8 @@ Each job reads the landing folder as a stream with the declared raw schema and k
 its progress, and any aggregation state, in a checkpoint folder, so a stopped job
 restarts where it left off. Append jobs use the file sink, which commits each
 micro-batch exactly once. Jobs that keep a table current add a new version of it
-from ``foreachBatch`` (see ``sources.sinks``), numbered by micro-batch id, so a
-replayed micro-batch only repeats a version and readers see the same rows.
+from ``foreachBatch`` (see ``sources.sinks``), so a replayed micro-batch only repeats a
+version, and a stream that starts anew on another checkpoint adds to the same table.
 
 Every function returns the started ``StreamingQuery``; callers choose the trigger
 (``available_now=True`` processes what has landed and stops) and may bound each
@@ -14,17 +14,21 @@ micro-batch with ``max_files_per_trigger``.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from patrolscope.operators.ranking import top_n_per_group
+from patrolscope.operators.ranking import in_order, top_n_per_group
 from patrolscope.plans import calendar, day_parts, distances, quality
 from patrolscope.sources.schemas import RAW_INCIDENTS
-from patrolscope.sources.sinks import write_version
+from patrolscope.sources.sinks import batch_version, write_version
 from patrolscope.sources.typed import type_incidents
 from patrolscope.streaming import upsert
 
+SECONDS_PER_DAY = 86_400
+
 
 def incident_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw incident files landing in ``landing_dir``, as an unbounded table."""
@@ -49,11 +53,19 @@ def _append(df: DataFrame, table_dir: str, checkpoint_dir: str, name: str, avail
     return _trigger(writer, available_now).start()
 
 
-def _version_each_batch(table_dir: str, shape=None):
-    """A ``foreachBatch`` writer that adds the batch's full result as version ``batch_id``."""
+def _batch_name(spark: SparkSession, checkpoint_dir: str, batch_id: int) -> str:
+    """A name that this micro-batch has in every replay and no other stream's has: its checkpoint's id and its number."""
+    stream = json.loads(spark.read.text(f"{checkpoint_dir}/metadata").first()[0])["id"].replace("-", "")
+    return f"{stream}.{batch_id}"
+
+
+def _version_each_batch(table_dir: str, checkpoint_dir: str, shape=None):
+    """A ``foreachBatch`` writer that adds the batch's full result as the newest version."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_version(shape(batch) if shape else batch, table_dir, batch_id)
+        name = _batch_name(batch.sparkSession, checkpoint_dir, batch_id)
+        version = batch_version(batch.sparkSession, table_dir, name)
+        write_version(shape(batch) if shape else batch, table_dir, version, name)
 
     return write
 
@@ -62,7 +74,7 @@ def _complete(df: DataFrame, table_dir: str, checkpoint_dir: str, name: str, ava
     writer = (
         df.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_version_each_batch(table_dir, shape))
+        .foreachBatch(_version_each_batch(table_dir, checkpoint_dir, shape))
         .queryName(name)
     )
     return _trigger(writer, available_now).start()
@@ -115,7 +127,7 @@ def monthly_counts_stream(
 
 def _rank_months(counts: DataFrame) -> DataFrame:
     ranked = top_n_per_group(counts, "year", [F.col("incident_count").desc(), F.col("month").asc()], 3)
-    return ranked.select("year", "month", "incident_count", F.col("rank").cast("int"))
+    return in_order(ranked.select("year", "month", "incident_count", F.col("rank").cast("int")), "year", "rank")
 
 
 def busiest_months_stream(
@@ -135,7 +147,8 @@ def street_day_parts_stream(
     typed = type_incidents(incident_stream(spark, landing_dir, max_files_per_trigger))
     kept = typed.where(F.col("premis_desc") == "STREET")
     counts = day_parts.day_part_counts(kept)
-    return _complete(counts, table_dir, checkpoint_dir, "street_day_parts", available_now)
+    by_count = [F.col("incident_count").desc(), F.col("day_part").asc()]
+    return _complete(counts, table_dir, checkpoint_dir, "street_day_parts", available_now, shape=lambda rows: in_order(rows, *by_count))
 
 
 def latest_report_upsert_stream(
@@ -146,7 +159,9 @@ def latest_report_upsert_stream(
     raw = incident_stream(spark, landing_dir, max_files_per_trigger)
     writer = (
         raw.writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda batch, batch_id: upsert.merge_latest(batch, table_dir, batch_id))
+        .foreachBatch(
+            lambda batch, batch_id: upsert.merge_micro_batch(batch, table_dir, _batch_name(spark, checkpoint_dir, batch_id))
+        )
         .queryName("latest_report_upsert")
     )
     return _trigger(writer, available_now).start()
@@ -163,11 +178,16 @@ def daily_counts_watermarked_stream(
     Each closed day is appended once, with its final count.
     """
     typed = type_incidents(incident_stream(spark, landing_dir, max_files_per_trigger))
-    occurred = typed.withColumn("occurred_at", F.col("date_occ").cast("timestamp"))
+    # Days are counted from the epoch, so the session's time zone doesn't shift them. A date
+    # after the row's arrival is a typing error; it must not close the days before it.
+    day_number = F.unix_date("date_occ")
+    arrived = F.floor(F.unix_seconds("loaded_at") / SECONDS_PER_DAY) + 1
+    possible = typed.where(F.col("loaded_at").isNull() | (day_number <= arrived))
+    occurred = possible.withColumn("occurred_at", F.timestamp_seconds(day_number * SECONDS_PER_DAY))
     daily = (
         occurred.withWatermark("occurred_at", lateness)
         .groupBy(F.window("occurred_at", "1 day"))
         .agg(F.count(F.lit(1)).alias("incident_count"))
-        .select(F.to_date(F.col("window.start")).alias("day"), "incident_count")
+        .select(F.date_from_unix_date((F.unix_seconds("window.start") / SECONDS_PER_DAY).cast("int")).alias("day"), "incident_count")
     )
     return _append(daily, table_dir, checkpoint_dir, "daily_counts", available_now)

@@ -163,3 +163,31 @@ def test_watermark_closes_days_with_exact_counts(spark, scratch_dir):
         assert n == (day - start).days % 3 + 1
     last = start + dt.timedelta(days=89)
     assert all(day + dt.timedelta(days=1) <= last - dt.timedelta(days=30) for day in got)
+
+
+def test_a_new_checkpoint_goes_on_with_the_same_tables(spark, odd, scratch_dir):
+    raw = catalog.raw_incidents(spark, odd)
+    merged, counts = os.path.join(scratch_dir, "again-merged"), os.path.join(scratch_dir, "again-counts")
+    parts = [raw.where("dr_no % 2 = 0"), raw.where("dr_no % 2 = 1")]
+    for n, part in enumerate(parts):
+        landing = os.path.join(scratch_dir, f"again-landing{n}")
+        part.write.parquet(landing)
+        for table, start in ((merged, stream_jobs.latest_report_upsert_stream), (counts, stream_jobs.monthly_counts_stream)):
+            start(spark, landing, table, os.path.join(scratch_dir, f"again-{os.path.basename(table)}{n}")).awaitTermination()
+    assert upsert.read_current(spark, merged).count() == raw.select("dr_no").distinct().count()
+    assert read_table(spark, counts).selectExpr("sum(incident_count)").first()[0] == parts[1].count()
+
+
+def test_closed_days_do_not_depend_on_the_time_zone(spark, odd, scratch_dir):
+    landing = os.path.join(scratch_dir, "zones-landing")
+    catalog.raw_incidents(spark, odd).write.parquet(landing)
+    zone, found = spark.conf.get("spark.sql.session.timeZone"), []
+    try:
+        for name in ("UTC", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            table = os.path.join(scratch_dir, f"zones-{name.replace('/', '-')}")
+            stream_jobs.daily_counts_watermarked_stream(spark, landing, table, table + "-checkpoint").awaitTermination()
+            found.append(sorted((str(r.day), r.incident_count) for r in spark.read.parquet(table).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found[0] == found[1] and found[0]
