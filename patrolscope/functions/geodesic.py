@@ -36,9 +36,41 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def vincenty_metres(lat1, lon1, lat2, lon2) -> np.ndarray:
     """Geodesic length in metres for arrays of point pairs given in degrees.
 
-    NaN marks pairs with a missing coordinate, a latitude beyond 90 degrees, or a
-    nearly antipodal pair where the iteration does not converge.
+    NaN marks pairs with a missing coordinate or a latitude beyond 90 degrees.
     """
+    points = [np.asarray(x, dtype=np.float64) for x in (lat1, lon1, lat2, lon2)]
+    metres = _vincenty(*points)
+    valid = np.isfinite(points).all(axis=0) & (np.abs(points[0]) <= 90) & (np.abs(points[2]) <= 90)
+    opposite = np.flatnonzero(np.isnan(metres) & valid)
+    if opposite.size:
+        metres[opposite] = _halfway_round(*(x[opposite] for x in points))
+    return metres
+
+
+def _halfway_round(lat1, lon1, lat2, lon2) -> np.ndarray:
+    """Geodesic length between points almost opposite each other on the globe.
+
+    Every way there crosses the circle a quarter of the globe from the first point, so
+    the shortest one is the least sum of the two parts over the points of that circle.
+    """
+    start, longitude = np.radians(lat1)[:, None], np.radians(lon1)[:, None]
+    best, reach = np.zeros((len(lat1), 1)), np.pi
+    steps = np.linspace(-1, 1, 65)
+    for _ in range(6):
+        azimuth = best + reach * steps
+        middle = np.arcsin(np.clip(np.cos(start) * np.cos(azimuth), -1, 1))
+        turn = np.arctan2(np.sin(azimuth) * np.cos(start), -np.sin(start) * np.sin(middle))
+        via = np.degrees(middle).ravel(), np.degrees(longitude + turn).ravel()
+        there = _vincenty(np.repeat(lat1, steps.size), np.repeat(lon1, steps.size), *via)
+        back = _vincenty(*via, np.repeat(lat2, steps.size), np.repeat(lon2, steps.size))
+        total = (there + back).reshape(azimuth.shape)
+        at = np.nanargmin(total, axis=1)[:, None]
+        best, reach = np.take_along_axis(azimuth, at, axis=1), reach / 16
+    return np.take_along_axis(total, at, axis=1)[:, 0]
+
+
+def _vincenty(lat1, lon1, lat2, lon2) -> np.ndarray:
+    """Vincenty's inverse formula; NaN also where it doesn't converge."""
     lat1 = np.asarray(lat1, dtype=np.float64)
     lon1 = np.asarray(lon1, dtype=np.float64)
     lat2 = np.asarray(lat2, dtype=np.float64)
@@ -89,6 +121,7 @@ def vincenty_metres(lat1, lon1, lat2, lon2) -> np.ndarray:
         sin_sigma[idx], cos_sigma[idx], sigma[idx] = ss, cs, sg
         cos_sq_alpha[idx], cos_2sigma_m[idx] = csa, c2sm
         converged[idx[done]] = True
+    converged &= (sin_sigma != 0) | (cos_sigma > 0)  # exactly opposite points have no single azimuth
 
     u_sq = cos_sq_alpha * (a * a - b * b) / (b * b)
     big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))

@@ -24,10 +24,6 @@ MAX_BROADCAST_ROWS = 100_000
 MAX_NEAREST_SITES = 10_000
 
 
-class LookupTooLarge(ValueError):
-    """A lookup meant for broadcasting holds more rows than its bound."""
-
-
 def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, what: str = "lookup") -> DataFrame:
     """``broadcast(df)`` once it is proven to hold at most ``max_rows`` rows, else ``df``.
 

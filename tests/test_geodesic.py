@@ -80,3 +80,11 @@ def test_geodesic_udf(spark):
     )
     got = [r[0] for r in df.select(geodesic_metres("a", "b", "c", "d")).collect()]
     assert got == [11092, 0, None]
+
+
+def test_points_opposite_each_other_have_a_distance():
+    # Half the meridian round both poles is the shortest way between opposite points on the equator.
+    half_meridian = 20_003_931.4586
+    got = vincenty_metres([0.0, 30.0, 90.0, 0.0], [0.0, 10.0, 0.0, 0.0], [0.0, -30.0, -90.0, 0.5], [180.0, -170.0, 0.0, 179.5])
+    np.testing.assert_allclose(got[:3], half_meridian, atol=0.01)
+    np.testing.assert_allclose(got[3], 19_936_288.579, atol=0.01)

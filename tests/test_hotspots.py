@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 
+from patrolscope.operators import clustering
 from patrolscope.plans.distances import firearm_hotspot_centres
 from patrolscope.sources import catalog
 
@@ -45,3 +46,12 @@ def test_hotspots_match_numpy(spark, data_root):
     for k, (n, la, lo) in want.items():
         assert got[k][0] == n
         assert abs(got[k][1] - la) < 1e-9 and abs(got[k][2] - lo) < 1e-9
+
+
+def test_centres_beyond_one_block(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "CENTRES_AT_ONCE", 3)
+    points = spark.createDataFrame([(float(i), 0.0, 1) for i in range(10)], "lat double, lon double, n long")
+    seeds = spark.createDataFrame([(i, float(i), 0.0) for i in range(10)], "id int, lat double, lon double")
+    centres, assigned = clustering.lloyd(points, seeds)
+    assert centres == [(i, float(i), 0.0) for i in range(10)]
+    assert all(r.centre_id == r.lat for r in assigned.collect())
