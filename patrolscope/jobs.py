@@ -145,16 +145,23 @@ unlocated_incidents = _report_job("unlocated_incidents", quality.unlocated_incid
 duplicate_report_numbers = _report_job("duplicate_report_numbers", quality.duplicate_report_numbers, "raw_incidents")
 
 
-def latest_report_per_number(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merges the incident extract into the current table keyed by dr_no; the newest loaded_at wins.
+def _current_reports_path(spark: SparkSession, source_dir: str, output_dir: str | None, table: str | None) -> str:
+    """Folder of the current table called ``table``, or of the one kept for ``source_dir``."""
+    name = table or f"source={hashlib.sha1(source_dir.rstrip('/').encode()).hexdigest()[:16]}"
+    return table_path(table_path(output_dir or default_output_root(spark), "latest_report_per_number"), name)
 
-    The extract is added as the next merge of the current table kept for this
-    source folder, ``<output>/latest_report_per_number/source=<digest of the folder>``
-    (see ``streaming.upsert``), so rerunning on the same input leaves the current
-    rows unchanged and different sources never mix. Returns the current rows.
+
+def latest_report_per_number(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Merges the incident extract into a current table keyed by dr_no; the newest loaded_at wins.
+
+    Extracts that are merged under the same ``table`` name share one current table,
+    ``<output>/latest_report_per_number/<table>``. Without a name, each source folder has
+    its own. Merging the same input again leaves the current rows unchanged (see
+    ``streaming.upsert``). Returns the current rows.
     """
-    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
-    table = table_path(table_path(output_dir or default_output_root(spark), "latest_report_per_number"), f"source={digest}")
+    table = _current_reports_path(spark, source_dir, output_dir, table)
     done = upsert.committed_snapshots(spark, table)
     upsert.merge_latest(catalog.raw_incidents(spark, source_dir), table, done[-1] + 1 if done else 0)
     return upsert.read_current(spark, table)
@@ -242,6 +249,7 @@ ALL_REPORTS: list[tuple[str, Callable[..., DataFrame], tuple[str, ...]]] = [
     ("dataset_profile", profiles.dataset_profile, ("incidents",)),
     ("monthly_counts", calendar.monthly_counts, ("incidents",)),
     ("busiest_months", calendar.busiest_months, ("incidents",)),
+    ("busiest_months_sql", lambda i: calendar.busiest_months_sql(i.sparkSession, i), ("incidents",)),
     ("busiest_months_by_area", calendar.busiest_months_by_area, ("incidents",)),
     ("report_lag_by_year", calendar.report_lag_by_year, ("incidents",)),
     ("late_arrivals_by_year", calendar.late_arrivals_by_year, ("incidents",)),
@@ -339,6 +347,9 @@ def all_reports(spark: SparkSession, source_dir: str, output_dir: str | None = N
     for name, build, inputs in ALL_REPORTS:
         if name == "enriched_incidents":
             continue
+        if name == "latest_report_per_number":
+            merged = latest_report_per_number(spark, source_dir, root)
+            continue
         if name in enriched_plans.FROM_ENRICHED:
             report = enriched_plans.FROM_ENRICHED[name](enriched, tables["stations"])
         elif name in shared_counts.FROM_COUNT_SETS:
@@ -360,6 +371,12 @@ def all_reports(spark: SparkSession, source_dir: str, output_dir: str | None = N
                 F.lit(name).alias("table_name"), F.lit(path).alias("path"), "row_count"
             )
         )
+    counts.append(
+        merged.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit("latest_report_per_number").alias("table_name"),
+            F.lit(_current_reports_path(spark, source_dir, root, None)).alias("path"), "row_count",
+        )
+    )
     summary = counts[0]
     for c in counts[1:]:
         summary = summary.unionByName(c)

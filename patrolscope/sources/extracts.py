@@ -59,16 +59,27 @@ def read_csv(spark: SparkSession, paths, infer: bool = False, **options) -> Data
     return reader.csv(paths)
 
 
+def fill_year_from_file(raw: DataFrame, column: str = "income_year") -> DataFrame:
+    """Adds ``column`` from the four-digit year in each row's file name, where the table has no such column."""
+    if column in map(normalize_name, raw.columns):
+        return raw
+    return raw.withColumn(column, F.regexp_extract("_metadata.file_name", r"((?:19|20)\d\d)", 1).try_cast("int"))
+
+
 def read_extract(
     spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", **options
 ) -> DataFrame:
-    """One extract, conformed to ``schema`` by name."""
+    """One extract, conformed to ``schema`` by name.
+
+    Surveys often carry their year only in the name of the file; it is taken from there
+    if the schema asks for ``income_year`` and the file has no such column.
+    """
     if fmt == "csv":
         raw = read_csv(spark, path, infer=False, **options)
     else:
         # Part files may differ in their columns: all footers count, not just the first.
         raw = spark.read.options(**{"mergeSchema": True, **options}).format(fmt).load(path)
-    return conform(raw, schema)
+    return conform(fill_year_from_file(raw) if "income_year" in schema.fieldNames() else raw, schema)
 
 
 def extract_path(source_dir: str, name: str, fmt: str = "parquet") -> str:

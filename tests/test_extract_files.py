@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows
 
 from patrolscope import jobs
@@ -59,3 +60,24 @@ def test_ordered_reports_are_written_in_order(spark, data_root):
             assert months == sorted(months)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_survey_year_comes_from_the_file_name(spark, data_root, tmp_path):
+    folder = tmp_path / "income.csv"
+    folder.mkdir()
+    # Invented incomes, in files as a survey publishes them.
+    (folder / "LA_income_2015.csv").write_text('Zip Code,Community,Estimated Median Income\n90001,Florence,"$33,887"\n')
+    (folder / "LA_income_2017.csv").write_text('Zip Code,Community,Estimated Median Income\n90001,Florence,"$35,100"\n')
+    rows = {tuple(r) for r in catalog.income(spark, str(tmp_path)).select("zip_code", "median_income", "income_year").collect()}
+    assert rows == {(90001, 33887, 2015), (90001, 35100, 2017)}
+
+
+def test_extracts_merge_into_one_named_table(spark, data_root, tmp_path):
+    raw = catalog.raw_incidents(spark, f"{data_root}/sf0.001")
+    later = raw.withColumns({"status": F.lit("ZZ"), "loaded_at": F.expr("loaded_at + interval 1000 days")})
+    raw.write.parquet(str(tmp_path / "first/incidents.parquet"))
+    later.where("dr_no % 2 = 0").write.parquet(str(tmp_path / "second/incidents.parquet"))
+    for source in ("first", "second"):
+        current = jobs.latest_report_per_number(spark, str(tmp_path / source), str(tmp_path / "out"), table="city")
+    assert current.count() == raw.select("dr_no").distinct().count()
+    assert current.where("status = 'ZZ'").count() == raw.where("dr_no % 2 = 0").select("dr_no").distinct().count()
