@@ -25,6 +25,11 @@ def word_tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
 
 
+def _is_plain(part: str) -> bool:
+    """Letters only, none of which changes into more than a letter in lower case."""
+    return part.isalpha() and (part.isascii() or max(part) < chr(_LATIN_END) and _DOTTED_I not in part)
+
+
 class _Letters(dict):
     """How the tokenizer spells each character: one sign per UTF-8 byte."""
 
@@ -47,9 +52,9 @@ class WordTokenizer(dict):
     def __missing__(self, part: str) -> bytes:
         if len(part) > 1 and part[-1] in ".,":
             stem = part[:-1]
-            if stem.isalpha():
+            if _is_plain(stem):
                 return self[stem] + self[part[-1]]
-        if part.isalpha() and (part.isascii() or max(part) < chr(_LATIN_END) and _DOTTED_I not in part):
+        if _is_plain(part):
             word = part.lower()
             ids = [token.id for token in self.model.tokenize(word if word.isascii() else word.translate(self.letters))]
         else:
