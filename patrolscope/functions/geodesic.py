@@ -195,10 +195,11 @@ def _unit_vectors(lat, lon) -> np.ndarray:
     return np.stack([np.cos(beta) * np.cos(lam), np.cos(beta) * np.sin(lam), np.sin(beta)], axis=-1)
 
 
-def nearest_sites(lat, lon, site_id, site_lat, site_lon) -> tuple[np.ndarray, np.ndarray]:
+def nearest_sites(lat, lon, site_id, site_lat, site_lon, other_than=None) -> tuple[np.ndarray, np.ndarray]:
     """For each point, the site at the smallest whole-metre distance, ties to the lower id.
 
-    Returns (ids, metres) with -1 where no site is measurable. Candidates are
+    ``other_than`` has a site id for each point that must not be its answer. Returns
+    (ids, metres) with -1 where no site is measurable. Candidates are
     screened with the angle between points on the auxiliary sphere of reduced
     latitude: the ellipsoid is that sphere stretched by at most ``a`` and at least
     ``b``, so ``b * angle <= geodesic <= a * angle``, and a site can only be nearest
@@ -226,8 +227,10 @@ def nearest_sites(lat, lon, site_id, site_lat, site_lon) -> tuple[np.ndarray, np
         pvec = _unit_vectors(lat[rows], lon[rows])
         chord = np.linalg.norm(pvec[:, None, :] - svec[None, :, :], axis=-1)
         angle = 2 * np.arcsin(np.minimum(1.0, chord / 2))
+        if other_than is not None and np.isfinite(other_than[rows]).any():
+            angle[other_than[rows][:, None] == sid] = np.inf
         bound = (WGS84_A_M * angle.min(axis=1) + 2.0) / WGS84_B_M * (1 + 1e-9)
-        r, c = np.nonzero(angle <= bound[:, None])
+        r, c = np.nonzero((angle <= bound[:, None]) & np.isfinite(angle))
         metres = np.floor(vincenty_metres(lat[rows][r], lon[rows][r], slat[c], slon[c]) + 0.5)
         good = np.isfinite(metres)
         r, c, metres = r[good], c[good], metres[good]
@@ -242,9 +245,11 @@ def nearest_sites(lat, lon, site_id, site_lat, site_lon) -> tuple[np.ndarray, np
     return best_id, best_m
 
 
-def nearest_site_column(lat: Column, lon: Column, site_id, site_lat, site_lon) -> Column:
+def nearest_site_column(lat: Column, lon: Column, site_id, site_lat, site_lon, other_than: Column | None = None) -> Column:
     """struct(site_id, metres) of the nearest of the given sites; NULL fields if none.
 
+    A site whose id is in ``other_than`` isn't the answer for that row.
+
     The site arrays travel to executors once, inside the function's closure; the
     caller bounds their size.
     """
@@ -252,14 +257,17 @@ def nearest_site_column(lat: Column, lon: Column, site_id, site_lat, site_lon) -
     slat = np.asarray(site_lat, dtype=np.float64)
     slon = np.asarray(site_lon, dtype=np.float64)
 
+    other = F.lit(None).cast("int") if other_than is None else other_than
+
     @F.pandas_udf(NEAREST_SCHEMA)
-    def nearest(plat: pd.Series, plon: pd.Series) -> pd.DataFrame:
+    def nearest(plat: pd.Series, plon: pd.Series, excluded: pd.Series) -> pd.DataFrame:
         ids, metres = nearest_sites(
             plat.to_numpy(dtype=np.float64, na_value=np.nan),
             plon.to_numpy(dtype=np.float64, na_value=np.nan),
             sid,
             slat,
             slon,
+            excluded.to_numpy(dtype=np.float64, na_value=np.nan),
         )
         missing = ids < 0
         return pd.DataFrame(
@@ -269,7 +277,7 @@ def nearest_site_column(lat: Column, lon: Column, site_id, site_lat, site_lon) -
             }
         )
 
-    return nearest.asNondeterministic()(lat, lon)
+    return nearest.asNondeterministic()(lat, lon, other)
 
 
 ASSIGNED_AND_NEAREST_SCHEMA = T.StructType(

@@ -11,11 +11,22 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolscope.plans import calendar, day_parts, distances, income_cohorts, profiles, quality
+from patrolscope.plans import (
+    calendar,
+    day_parts,
+    distances,
+    forecast,
+    income_cohorts,
+    method_codes,
+    near_repeats,
+    profiles,
+    quality,
+)
 from patrolscope.plans import enriched as enriched_plans
 from patrolscope.plans import shared_counts
 from patrolscope.plans import sql as sql_plans
@@ -34,6 +45,10 @@ LOADERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "raw_income": catalog.raw_income,
     "raw_stations": catalog.raw_stations,
 }
+EXTRACTS = ("incidents", "geocodes", "income", "stations")
+
+# Every report written by ``all_reports``: table name, builder and the inputs it reads.
+ALL_REPORTS: list[tuple[str, Callable[..., DataFrame], tuple[str, ...]]] = []
 
 
 def _write(spark: SparkSession, name: str, report: DataFrame, output_dir: str | None) -> DataFrame:
@@ -49,7 +64,9 @@ def _write(spark: SparkSession, name: str, report: DataFrame, output_dir: str |
 
 
 def _report_job(name: str, build: Callable[..., DataFrame], *inputs: str, doc: str | None = None):
-    """A job that loads ``inputs``, applies ``build`` and writes table ``name``."""
+    """A job that loads ``inputs``, applies ``build`` and writes table ``name``; ``all_reports`` writes it too."""
+    if build is not _identity:
+        ALL_REPORTS.append((name, build, inputs))
 
     def job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
         tables = [LOADERS[i](spark, source_dir) for i in inputs]
@@ -80,20 +97,16 @@ load_stations = _report_job(
 # Calendar.
 monthly_counts = _report_job("monthly_counts", calendar.monthly_counts, "incidents")
 busiest_months = _report_job("busiest_months", calendar.busiest_months, "incidents")
+busiest_months_sql = _report_job(
+    "busiest_months_sql", lambda incidents: calendar.busiest_months_sql(incidents.sparkSession, incidents), "incidents",
+    doc="The busiest months through one SQL statement over a named view.",
+)
 busiest_months_by_area = _report_job("busiest_months_by_area", calendar.busiest_months_by_area, "incidents")
 report_lag_by_year = _report_job("report_lag_by_year", calendar.report_lag_by_year, "incidents")
 late_arrivals_by_year = _report_job("late_arrivals_by_year", calendar.late_arrivals_by_year, "incidents")
 monthly_counts_by_division = _report_job(
     "monthly_counts_by_division", calendar.monthly_counts_by_division, "incidents", "stations"
 )
-
-
-def busiest_months_sql(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Writes the busiest_months_sql table: the busiest months through one SQL statement over a named view."""
-    report = calendar.busiest_months_sql(spark, catalog.incidents(spark, source_dir))
-    return _write(spark, "busiest_months_sql", report, output_dir)
-
-
 # Default statement of ``sql_over_incidents``: incidents per area and case status. It
 # reads only columns that typing leaves unchanged, so it also runs, as reference SQL,
 # over the raw extract.
@@ -136,6 +149,10 @@ top_crimes_per_year = _report_job("top_crimes_per_year", profiles.top_crimes_per
 incidents_by_weapon_year = _report_job("incidents_by_weapon_year", profiles.incidents_by_weapon_year, "incidents")
 repeat_locations = _report_job("repeat_locations", profiles.repeat_locations, "incidents")
 
+method_code_pairs = _report_job("method_code_pairs", method_codes.method_code_pairs, "incidents")
+near_repeat_risk = _report_job("near_repeat_risk", near_repeats.near_repeat_risk, "incidents")
+area_month_forecast = _report_job("area_month_forecast", forecast.area_month_forecast, "incidents")
+
 # Data quality.
 incident_parse_rejects = _report_job("incident_parse_rejects", quality.incident_parse_rejects, "raw_incidents")
 income_parse_rejects = _report_job("income_parse_rejects", quality.income_parse_rejects, "raw_income")
@@ -143,6 +160,7 @@ geocode_parse_rejects = _report_job("geocode_parse_rejects", quality.geocode_par
 column_quality = _report_job("column_quality", quality.column_quality, "raw_incidents")
 unlocated_incidents = _report_job("unlocated_incidents", quality.unlocated_incidents, "incidents")
 duplicate_report_numbers = _report_job("duplicate_report_numbers", quality.duplicate_report_numbers, "raw_incidents")
+report_history = _report_job("report_history", quality.report_history, "raw_incidents")
 
 
 def _current_reports_path(spark: SparkSession, source_dir: str, output_dir: str | None, table: str | None) -> str:
@@ -176,6 +194,7 @@ income_extreme_zips = _report_job("income_extreme_zips", income_cohorts.income_e
 reverse_geocode_incidents = _report_job(
     "reverse_geocode_incidents", income_cohorts.reverse_geocode_incidents, "incidents", "geocodes"
 )
+complete_geocodes = _report_job("complete_geocodes", income_cohorts.complete_geocodes, "incidents", "geocodes")
 victims_2015_by_zip = _report_job("victims_2015_by_zip", income_cohorts.victims_2015_by_zip, "incidents", "geocodes")
 incidents_by_zip_year = _report_job(
     "incidents_by_zip_year", income_cohorts.incidents_by_zip_year, "incidents", "geocodes"
@@ -234,6 +253,9 @@ nearest_vs_assigned_by_division = _report_job(
 station_workload_by_year = _report_job(
     "station_workload_by_year", distances.station_workload_by_year, "incidents", "stations"
 )
+station_closure_impact = _report_job(
+    "station_closure_impact", distances.station_closure_impact, "incidents", "stations"
+)
 firearm_station_pairs = _report_job("firearm_station_pairs", distances.firearm_station_pairs, "incidents", "stations")
 station_pair_distances = _report_job("station_pair_distances", distances.station_pair_distances, "stations")
 approx_distance_quantiles_by_division = _report_job(
@@ -244,68 +266,44 @@ firearm_hotspot_centres = _report_job(
 )
 
 
-# Every report written by ``all_reports``: table name, builder and the inputs it reads.
-ALL_REPORTS: list[tuple[str, Callable[..., DataFrame], tuple[str, ...]]] = [
-    ("dataset_profile", profiles.dataset_profile, ("incidents",)),
-    ("monthly_counts", calendar.monthly_counts, ("incidents",)),
-    ("busiest_months", calendar.busiest_months, ("incidents",)),
-    ("busiest_months_sql", lambda i: calendar.busiest_months_sql(i.sparkSession, i), ("incidents",)),
-    ("busiest_months_by_area", calendar.busiest_months_by_area, ("incidents",)),
-    ("report_lag_by_year", calendar.report_lag_by_year, ("incidents",)),
-    ("late_arrivals_by_year", calendar.late_arrivals_by_year, ("incidents",)),
-    ("monthly_counts_by_division", calendar.monthly_counts_by_division, ("incidents", "stations")),
-    ("day_part_counts", day_parts.day_part_counts, ("incidents",)),
-    ("street_day_parts", day_parts.street_day_parts, ("incidents",)),
-    ("day_parts_by_premise", day_parts.day_parts_by_premise, ("incidents",)),
-    ("street_day_parts_by_year", day_parts.street_day_parts_by_year, ("incidents",)),
-    ("incidents_by_area", profiles.incidents_by_area, ("incidents",)),
-    ("descent_counts", profiles.descent_counts, ("incidents",)),
-    ("victim_age_by_descent", profiles.victim_age_by_descent, ("incidents",)),
-    ("firearm_share_by_area", profiles.firearm_share_by_area, ("incidents",)),
-    ("approx_distinct_locations_by_area", profiles.approx_distinct_locations_by_area, ("incidents",)),
-    ("approx_victim_age_median_by_descent", profiles.approx_victim_age_median_by_descent, ("incidents",)),
-    ("approx_top_premises", profiles.approx_top_premises, ("incidents",)),
-    ("hourly_counts", profiles.hourly_counts, ("incidents",)),
-    ("arrest_share_by_area", profiles.arrest_share_by_area, ("incidents",)),
-    ("top_crimes_per_year", profiles.top_crimes_per_year, ("incidents",)),
-    ("incidents_by_weapon_year", profiles.incidents_by_weapon_year, ("incidents",)),
-    ("repeat_locations", profiles.repeat_locations, ("incidents",)),
-    ("incident_parse_rejects", quality.incident_parse_rejects, ("raw_incidents",)),
-    ("income_parse_rejects", quality.income_parse_rejects, ("raw_income",)),
-    ("geocode_parse_rejects", quality.geocode_parse_rejects, ("raw_geocodes",)),
-    ("column_quality", quality.column_quality, ("raw_incidents",)),
-    ("unlocated_incidents", quality.unlocated_incidents, ("incidents",)),
-    ("duplicate_report_numbers", quality.duplicate_report_numbers, ("raw_incidents",)),
-    ("latest_report_per_number", quality.latest_report_per_number, ("raw_incidents",)),
-    ("geocode_conflicts", quality.geocode_conflicts, ("raw_geocodes",)),
-    ("income_zip_conflicts", quality.income_zip_conflicts, ("income",)),
-    ("text_variant_groups", quality.text_variant_groups, ("incidents",)),
-    ("income_extreme_zips", income_cohorts.income_extreme_zips, ("income",)),
-    ("reverse_geocode_incidents", income_cohorts.reverse_geocode_incidents, ("incidents", "geocodes")),
-    ("victims_2015_by_zip", income_cohorts.victims_2015_by_zip, ("incidents", "geocodes")),
-    ("incidents_by_zip_year", income_cohorts.incidents_by_zip_year, ("incidents", "geocodes")),
-    ("top_zips_per_year", income_cohorts.top_zips_per_year, ("incidents", "geocodes")),
-    ("descent_income_both", lambda i, g, m: income_cohorts.descent_income(i, g, m, income_cohorts.BOTH), ("incidents", "geocodes", "income")),
-    ("descent_income_highest", lambda i, g, m: income_cohorts.descent_income(i, g, m, income_cohorts.HIGHEST), ("incidents", "geocodes", "income")),
-    ("descent_income_lowest", lambda i, g, m: income_cohorts.descent_income(i, g, m, income_cohorts.LOWEST), ("incidents", "geocodes", "income")),
-    ("descent_by_cohort_zip", income_cohorts.descent_by_cohort_zip, ("incidents", "geocodes", "income")),
-    ("descent_income_by_year", income_cohorts.descent_income_by_year, ("incidents", "geocodes", "income")),
-    ("firearm_incidents", distances.firearm_incidents, ("incidents",)),
-    ("incident_assigned_distance", distances.incident_assigned_distance, ("incidents", "stations")),
-    ("incident_nearest_station", distances.incident_nearest_station, ("incidents", "stations")),
-    ("assigned_distance_by_year", distances.assigned_distance_by_year, ("incidents", "stations")),
-    ("assigned_distance_by_division", distances.assigned_distance_by_division, ("incidents", "stations")),
-    ("nearest_distance_by_year", distances.nearest_distance_by_year, ("incidents", "stations")),
-    ("nearest_distance_by_division", distances.nearest_distance_by_division, ("incidents", "stations")),
-    ("distance_by_area_year", distances.distance_by_area_year, ("incidents", "stations")),
-    ("enriched_incidents", distances.enrich_incidents, ("incidents", "stations")),
-    ("nearest_vs_assigned_by_division", distances.nearest_vs_assigned_by_division, ("incidents", "stations")),
-    ("station_workload_by_year", distances.station_workload_by_year, ("incidents", "stations")),
-    ("firearm_station_pairs", distances.firearm_station_pairs, ("incidents", "stations")),
-    ("station_pair_distances", distances.station_pair_distances, ("stations",)),
-    ("approx_distance_quantiles_by_division", distances.approx_distance_quantiles_by_division, ("incidents", "stations")),
-    ("firearm_hotspot_centres", distances.firearm_hotspot_centres, ("incidents", "stations")),
-]
+# The reports that answer the library's main questions, with the column that names each row.
+HEADLINE_REPORTS = {
+    "busiest_months": "month",
+    "street_day_parts": "day_part",
+    "descent_income_both": "descent",
+    "descent_income_highest": "descent",
+    "descent_income_lowest": "descent",
+    "assigned_distance_by_year": None,
+    "assigned_distance_by_division": "division",
+    "nearest_distance_by_year": None,
+    "nearest_distance_by_division": "division",
+}
+
+
+def headline_reports(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes the dataset profile and the headline reports, and all of the latter as one table.
+
+    Meant for a folder of original files, CSV too: they are parsed once, into typed
+    tables, and the reports read those. The table has a row per row of each report:
+    report, year, label (its month, part of the day, descent or division),
+    incident_count and avg_distance_km.
+    """
+    root = output_dir or default_output_root(spark)
+    tables = {name: _write(spark, f"{name}_typed", LOADERS[name](spark, source_dir), root) for name in EXTRACTS}
+    written = {
+        name: _write(spark, name, build(*[tables[i] for i in inputs]), root)
+        for name, build, inputs in ALL_REPORTS if name in HEADLINE_REPORTS or name == "dataset_profile"
+    }
+    parts = []
+    for name, label in HEADLINE_REPORTS.items():
+        report = written[name]
+        column = lambda c, kind: (F.col(c) if c in report.columns else F.lit(None)).cast(kind)
+        count = "incident_count" if "incident_count" in report.columns else "victim_count"
+        parts.append(report.select(
+            F.lit(name).alias("report"), column("year", "int").alias("year"), column(label, "string").alias("label"),
+            F.col(count).alias("incident_count"), column("avg_distance_km", "double").alias("avg_distance_km"),
+        ))
+    return _write(spark, "headline_reports", reduce(DataFrame.unionByName, parts), root)
 
 
 def all_reports(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -322,7 +320,7 @@ def all_reports(spark: SparkSession, source_dir: str, output_dir: str | None = N
     """
     root = output_dir or default_output_root(spark)
     tables: dict[str, DataFrame] = {}
-    for name in ("incidents", "geocodes", "income", "stations"):
+    for name in EXTRACTS:
         typed = LOADERS[name](spark, source_dir)
         if name == "incidents":
             # Rows sorted by occurrence date within each task give Parquet row groups
@@ -330,7 +328,7 @@ def all_reports(spark: SparkSession, source_dir: str, output_dir: str | None = N
             typed = typed.sortWithinPartitions("date_occ")
         tables[name] = _write(spark, f"{name}_typed", typed, root)
         tables[f"raw_{name}"] = LOADERS[f"raw_{name}"](spark, source_dir)
-    written = [f"{name}_typed" for name in ("incidents", "geocodes", "income", "stations")]
+    written = [f"{name}_typed" for name in EXTRACTS]
     # Distances are measured once, into the enriched table, and shared by the distance reports.
     enriched = _write(spark, "enriched_incidents", distances.enrich_incidents(tables["incidents"], tables["stations"]), root)
     written.append("enriched_incidents")
@@ -347,9 +345,6 @@ def all_reports(spark: SparkSession, source_dir: str, output_dir: str | None = N
     for name, build, inputs in ALL_REPORTS:
         if name == "enriched_incidents":
             continue
-        if name == "latest_report_per_number":
-            merged = latest_report_per_number(spark, source_dir, root)
-            continue
         if name in enriched_plans.FROM_ENRICHED:
             report = enriched_plans.FROM_ENRICHED[name](enriched, tables["stations"])
         elif name in shared_counts.FROM_COUNT_SETS:
@@ -363,6 +358,7 @@ def all_reports(spark: SparkSession, source_dir: str, output_dir: str | None = N
             report = build(*[tables[i] for i in inputs])
         _write(spark, name, report, root)
         written.append(name)
+    merged = latest_report_per_number(spark, source_dir, root)
     counts = []
     for name in written:
         path = latest_version_path(spark, table_path(root, name))

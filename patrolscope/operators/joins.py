@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patrolscope.functions.geodesic import assigned_and_nearest_column, geodesic_metres, nearest_site_column
-from patrolscope.operators.nearest_grid import nearest_site_by_grid
+from patrolscope.operators.nearest_grid import FIRST_CELL_DEG, nearest_site_by_grid
 
 # Largest lookup this package broadcasts to every task.
 MAX_BROADCAST_ROWS = 100_000
@@ -171,21 +171,29 @@ def nearest_site(
     lon: str = "lon",
     out_id: str = "nearest_id",
     out_metres: str = "nearest_metres",
+    other_than: str | None = None,
+    first_cell_deg: float = FIRST_CELL_DEG,
 ) -> DataFrame:
     """Adds the site at the smallest whole-metre geodesic distance, ties to the lower id.
 
+    ``other_than`` names a column with a site id that must not be the row's answer, such
+    as the nearest one when the second nearest is wanted.
+
     Points are never shuffled and no row is built per pair: the sites (those with
     both coordinates, at most ``MAX_NEAREST_SITES``) are shipped to every task once,
     and each Arrow batch of points is screened against all of them in NumPy before
     exact distances are computed for the few candidates. A larger site table is
     searched by ``nearest_grid.nearest_site_by_grid`` instead, with shuffle joins on
-    grid cells. Points without any site get NULLs.
+    grid cells, at first ``first_cell_deg`` wide. Points without any site get NULLs.
     """
     rows = _shippable_sites(sites, site_id, site_lat, site_lon)
     if rows is None:
-        return nearest_site_by_grid(points, sites, site_id, site_lat, site_lon, lat, lon, out_id, out_metres)
+        return nearest_site_by_grid(
+            points, sites, site_id, site_lat, site_lon, lat, lon, out_id, out_metres, other_than, first_cell_deg
+        )
     best = nearest_site_column(
-        F.col(lat), F.col(lon), [r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows]
+        F.col(lat), F.col(lon), [r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows],
+        F.col(other_than) if other_than else None,
     )
     return points.withColumn("_best", best).select(
         *[F.col(f"`{c}`") for c in points.columns],

@@ -207,6 +207,27 @@ def station_workload_by_year(incidents: DataFrame, stations: DataFrame) -> DataF
     return grouped.withColumn("elsewhere_share", F.col("elsewhere_count") / F.col("incident_count"))
 
 
+def station_closure_impact(incidents: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per station: the firearm incidents nearest to it, their mean distance, and that to the next station.
+
+    The second mean tells how far those incidents would be from a station if this one
+    closed. Incidents count once per report number, at their point closest to a station.
+    """
+    sites = located_stations(stations)
+    near = nearest_site(firearm_incidents(incidents).select("dr_no", "lat", "lon"), sites)
+    both = nearest_site(near, sites, other_than="nearest_id", out_id="next_id", out_metres="next_metres")
+    measured = both.where(F.col("nearest_id").isNotNull())
+    reports = argmin_per_group(measured, "dr_no", ["nearest_metres", "nearest_id", "next_metres"])
+    per_station = reports.groupBy(F.col("nearest_id").alias("station_id")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        (F.avg("nearest_metres") / 1000).alias("avg_distance_km"),
+        (F.avg("next_metres") / 1000).alias("avg_next_km"),
+    )
+    return sites.select("station_id", "division").join(per_station, "station_id", "left").select(
+        "station_id", "division", F.coalesce("_n", F.lit(0)).cast("bigint").alias("incident_count"), "avg_distance_km", "avg_next_km"
+    )
+
+
 def firearm_station_pairs(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Every located firearm incident row with every located station and their distance."""
     fire = firearm_incidents(incidents).select("dr_no", "lat", "lon")
@@ -313,6 +334,22 @@ NEAREST_DISTANCE_BY_YEAR_SQL = _nearest_summary_sql("year")
 # DuckDB: the same per division of the nearest station.
 NEAREST_DISTANCE_BY_DIVISION_SQL = _nearest_summary_sql("near_division AS division")
 
+# DuckDB: firearm incidents per nearest station, with the mean distance to it and to the next one.
+STATION_CLOSURE_IMPACT_SQL = f"""
+WITH src AS (
+  SELECT i.rid, i.dr_no, i.lat, i.lon, s.prec, s.y AS slat, s.x AS slon FROM ({_FIREARM_ROWS}) i CROSS JOIN ({_SITES}) s),
+{geodesic_ctes('src', 'lat', 'lon', 'slat', 'slon')},
+two AS (
+  SELECT *, lead(metres) OVER (PARTITION BY rid ORDER BY metres, prec) AS next_metres,
+         row_number() OVER (PARTITION BY rid ORDER BY metres, prec) AS place FROM g_out),
+per_report AS (
+  SELECT * FROM two WHERE place = 1
+  QUALIFY row_number() OVER (PARTITION BY dr_no ORDER BY metres, prec, next_metres) = 1)
+SELECT s.prec AS station_id, s.division, COUNT(r.dr_no) AS incident_count,
+       AVG(metres) / 1000 AS avg_distance_km, AVG(next_metres) / 1000 AS avg_next_km
+FROM ({_SITES}) s LEFT JOIN per_report r ON r.prec = s.prec GROUP BY 1, 2
+"""
+
 # DuckDB: located firearm incidents.
 FIREARM_INCIDENTS_SQL = f"""
 SELECT dr_no, {date_sql('date_occ')} AS occurred_on, area, weapon_used_cd, lat, lon FROM ({_FIREARM})

@@ -54,8 +54,12 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, paths, infer: bool = False, **options) -> DataFrame:
-    """Headered CSV. Without ``infer`` every column is text, read in one pass."""
-    reader = spark.read.options(header=True, inferSchema=infer, **options)
+    """Headered CSV with quotes doubled inside quoted values. Without ``infer`` every column is text, read in one pass.
+
+    Values may hold line breaks, so each file is read by one task; ``multiLine=False``
+    splits large files that have none.
+    """
+    reader = spark.read.options(**{"header": True, "inferSchema": infer, "escape": '"', "multiLine": True, **options})
     return reader.csv(paths)
 
 

@@ -16,7 +16,7 @@ def test_all_reports_writes_every_table(spark, data_root, scratch_dir):
     out = os.path.join(scratch_dir, "all_reports")
     summary = {r.table_name: r.row_count for r in jobs.all_reports(spark, source, out).collect()}
     expected = {name for name, _, _ in jobs.ALL_REPORTS} | {f"{t}_typed" for t in ("incidents", "geocodes", "income", "stations")}
-    expected |= {"incident_count_sets", "zip_year_counts", "cohort_victims"}
+    expected |= {"incident_count_sets", "zip_year_counts", "cohort_victims", "latest_report_per_number"}
     assert set(summary) == expected
     inc, st = catalog.incidents(spark, source), catalog.stations(spark, source)
     assert summary["incidents_typed"] == inc.count()

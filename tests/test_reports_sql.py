@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from patrolscope.plans import calendar, day_parts, distances, income_cohorts, loads, profiles, quality
+from patrolscope.plans import calendar, day_parts, distances, income_cohorts, loads, method_codes, near_repeats, profiles, quality
 from patrolscope.jobs import DEFAULT_INCIDENT_SQL
 from patrolscope.plans.sql import sql_over_view
 from patrolscope.sources import catalog
@@ -63,6 +63,11 @@ CASES = [
     ("top_crimes_per_year", profiles.top_crimes_per_year, [I], profiles.TOP_CRIMES_PER_YEAR_SQL, 0),
     ("incidents_by_weapon_year", profiles.incidents_by_weapon_year, [I], profiles.INCIDENTS_BY_WEAPON_YEAR_SQL, 0),
     ("repeat_locations", profiles.repeat_locations, [I], profiles.REPEAT_LOCATIONS_SQL, 0),
+    ("method_code_pairs", method_codes.method_code_pairs, [I], method_codes.METHOD_CODE_PAIRS_SQL, 1e-9),
+    ("near_repeat_risk", near_repeats.near_repeat_risk, [I], near_repeats.NEAR_REPEAT_RISK_SQL, 1e-12),
+    ("report_history", quality.report_history, [RI], quality.REPORT_HISTORY_SQL, 0),
+    ("complete_geocodes", income_cohorts.complete_geocodes, [I, G], income_cohorts.COMPLETE_GEOCODES_SQL, 0),
+    ("station_closure_impact", distances.station_closure_impact, [I, S], distances.STATION_CLOSURE_IMPACT_SQL, 1e-9),
     ("incident_parse_rejects", quality.incident_parse_rejects, [RI], quality.INCIDENT_PARSE_REJECTS_SQL, 0),
     ("income_parse_rejects", quality.income_parse_rejects, [RM], quality.INCOME_PARSE_REJECTS_SQL, 0),
     ("geocode_parse_rejects", quality.geocode_parse_rejects, [RG], quality.GEOCODE_PARSE_REJECTS_SQL, 0),
