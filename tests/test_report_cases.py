@@ -73,3 +73,105 @@ def test_station_distance_dispatches(spark, data_root):
     )
     with pytest.raises(ValueError):
         distances.station_distance(inc, st, "farthest", "year")
+
+
+def test_near_repeats_need_another_report_close_by_and_later(spark):
+    from patrolscope.plans.near_repeats import near_repeat_risk
+
+    def on(day):
+        return dt.date(2016, 3, 1) + dt.timedelta(days=day)
+
+    # Made-up thefts: 2 is a week after 1 and 11 m away, 3 is 8 days after 1 but 1.1 km away, 1 was corrected later.
+    rows = [(1, 330, on(0), 34.0, -118.0), (1, 330, on(3), 34.0, -118.0), (2, 330, on(7), 34.0001, -118.0), (2, 330, on(7), 34.0001, -118.0),
+            (3, 330, on(8), 34.01, -118.0), (4, 440, on(1), 34.0, -118.0), (5, 330, on(63), 34.0001, -118.0)]
+    # The same across the date line, near a pole.
+    rows += [(6, 550, on(0), 89.9, 180.0), (7, 550, on(20), 89.9, -179.95)]
+    incidents = spark.createDataFrame(rows, "dr_no bigint, crm_cd int, date_occ date, lat double, lon double")
+    found = {(r.crm_cd, r.week): (r.incident_count, r.repeat_count) for r in near_repeat_risk(incidents).collect()}
+    assert len(found) == 3 * 8
+    assert {key: counts for key, counts in found.items() if counts[1]} == {(330, 1): (4, 1), (330, 8): (4, 1), (550, 3): (2, 1)}
+    assert near_repeat_risk(incidents.limit(0)).count() == 0
+
+
+def test_forecast_learns_from_the_past_alone_and_beats_last_years_counts(spark, data_root):
+    from patrolscope.plans.forecast import area_month_forecast
+    from patrolscope.sources import catalog
+
+    incidents = catalog.incidents(spark, f"{data_root}/sf0.01").select("area", "date_occ")
+    rows = area_month_forecast(incidents).collect()
+    last = {(r.area, r.month): r.n for r in incidents.where("year(date_occ) = 2018").selectExpr("area", "month(date_occ) month")
+            .groupBy("area", "month").count().withColumnRenamed("count", "n").collect()}
+    assert len(rows) == 12 * len({r.area for r in rows})
+    assert sum(abs(r.forecast - r.actual) for r in rows) < sum(abs(last.get((r.area, r.month), 0) - r.actual) for r in rows)
+    past = area_month_forecast(incidents.where("date_occ < '2019-01-01'")).collect()
+    assert {(r.area, r.month, r.forecast) for r in past} == {(r.area, r.month, r.forecast) for r in rows}
+
+
+def test_second_nearest_station_on_either_path(spark, monkeypatch):
+    from patrolscope.operators import joins
+
+    stations = spark.createDataFrame([(1, "ONE", 34.0, -118.0), (2, "TWO", 34.1, -118.0), (3, "THREE", 34.5, -118.0), (4, "NOWHERE", None, None)],
+                                     "station_id int, division string, station_lat double, station_lon double")
+    day = dt.date(2016, 1, 1)
+    # Made-up incidents; report 7 lies at two points, the closer one counts.
+    incidents = spark.createDataFrame([(7, day, 30, "W", 34.01, -118.0, 101, 2), (7, day, 30, "W", 34.04, -118.0, 101, 2), (8, day, 30, "W", 34.09, -118.0, 102, 1)], INCIDENT_DDL)
+    for bound in (10_000, 2):
+        monkeypatch.setattr(joins, "MAX_NEAREST_SITES", bound)
+        found = {r.station_id: r for r in distances.station_closure_impact(incidents, stations).collect()}
+        assert {i: r.incident_count for i, r in found.items()} == {1: 1, 2: 1, 3: 0}
+        assert 1.1 < found[1].avg_distance_km < 1.12 and 9.97 < found[1].avg_next_km < 9.99
+        assert found[3].avg_distance_km is None and found[3].avg_next_km is None
+
+
+def test_late_arrivals_count_whole_days_after_the_report(spark):
+    from patrolscope.plans.calendar import late_arrivals_by_year
+
+    # Made-up arrivals: 30 days and 23 hours, exactly 31 days, and a row without a report date.
+    rows = [("2016-01-01", "2016-01-31 23:00:00"), ("2016-01-01", "2016-02-01 00:00:00"), (None, "2016-02-01 00:00:00"), ("2017-05-05", "2017-05-05 01:00:00")]
+    table = spark.createDataFrame(rows, "d string, t string").selectExpr("cast(d as date) date_rptd", "to_timestamp(t || 'Z') loaded_at")
+    found = {tuple(r) for r in late_arrivals_by_year(table).collect()}
+    assert found == {(2016, 2, 1, 31), (2017, 1, 0, 0)}
+
+
+def test_repeated_report_numbers_count_rows_and_contents(spark):
+    from patrolscope.plans.quality import duplicate_report_numbers, report_history
+
+    at = dt.datetime(2016, 1, 1)
+    later = at + dt.timedelta(hours=1)
+    # Made-up rows: report 1 has a copy and a correction, report 2 a copy, report 3 two versions at once.
+    rows = [(1, "IC", at), (1, "IC", at), (1, "AA", later), (2, None, at), (2, None, at), (3, "IC", at), (3, "AA", at), (4, "IC", at)]
+    table = spark.createDataFrame(rows, "dr_no bigint, status string, loaded_at timestamp")
+    assert {tuple(r) for r in duplicate_report_numbers(table).collect()} == {(1, 3, 2), (2, 2, 1), (3, 2, 2)}
+    history = {tuple(r) for r in report_history(table).collect()}
+    assert history == {(1, "IC", at, later), (1, "AA", later, None), (2, None, at, None), (3, "IC", at, None), (3, "AA", at, None), (4, "IC", at, None)}
+
+
+def test_text_variants_differ_only_in_case_and_outer_space(spark):
+    from patrolscope.plans.quality import text_variant_groups
+
+    rows = [("STREET",), ("Street ",), ("STREET",), ("\tstreet",), ("SIDE  WALK",), ("SIDE WALK",), (None,), ("",), (" ",)]
+    found = {tuple(r) for r in text_variant_groups(spark.createDataFrame(rows, "premis_desc string"), ("premis_desc",)).collect()}
+    assert found == {("premis_desc", "STREET", 3, 4), ("premis_desc", "", 2, 2)}
+
+
+def test_each_survey_year_has_cohorts_of_its_own(spark):
+    # Made-up incomes: ZIP 1 is the richest in 2015 and the poorest in 2017.
+    income = spark.createDataFrame([(1, "a", 90, 2015), (2, "b", 10, 2015), (1, "a", 10, 2017), (2, "b", 90, 2017)],
+                                   "zip_code int, community string, median_income int, income_year int")
+    geocodes = spark.createDataFrame([(34.01, -118.0, 1), (34.02, -118.0, 2)], "lat double, lon double, zip int")
+    rows = [(i, dt.date(year, 6, 1), age, "B", lat, -118.0, None, 1)
+            for i, (year, age, lat) in enumerate([(2015, 30, 34.01), (2017, 30, 34.01), (2017, 31, 34.01), (2016, 30, 34.01), (2015, 0, 34.01), (2015, 9, 34.02)])]
+    incidents = spark.createDataFrame(rows, INCIDENT_DDL)
+    found = {tuple(r) for r in income_cohorts.descent_income_by_year(incidents, geocodes, income, k=1).collect()}
+    assert found == {(2015, "highest", "Black", 1), (2015, "lowest", "Black", 1), (2015, "both", "Black", 2),
+                     (2017, "lowest", "Black", 2), (2017, "both", "Black", 2)}
+
+
+def test_incidents_nearer_to_another_station(spark):
+    stations = spark.createDataFrame([(1, "ONE", 34.0, -118.0), (2, "TWO", 34.2, -118.0)],
+                                     "station_id int, division string, station_lat double, station_lon double")
+    day = dt.date(2016, 1, 1)
+    rows = [(1, day, 30, "W", 34.01, -118.0, None, 1), (2, day, 30, "W", 34.19, -118.0, None, 1), (3, day, 30, "W", 34.19, -118.0, None, 2),
+            (4, day, 30, "W", 34.0, -118.0, None, 9), (5, day, 30, "W", 0.0, -118.0, None, 1)]
+    found = {tuple(r) for r in distances.nearest_vs_assigned_by_division(spark.createDataFrame(rows, INCIDENT_DDL), stations).collect()}
+    assert found == {("ONE", 2, 1, 0.5), ("TWO", 1, 0, 0.0)}
