@@ -33,6 +33,13 @@ def test_count_reports_run_without_python(tables):
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
+@pytest.mark.parametrize(("cohort", "scans"), [("highest", 1), ("lowest", 1), ("both", 2)])
+def test_only_the_cohort_asked_for_is_built(tables, cohort, scans):
+    plan = _plan(income_cohorts.descent_income(tables["incidents"], tables["geocodes"], tables["income"], cohort))
+    assert plan.count("estimated_median_income:string") == scans
+    assert plan.count("date_occ:string") == 1
+
+
 def test_street_filter_and_columns_reach_the_scan(tables):
     plan = _plan(day_parts.street_day_parts(tables["incidents"]))
     assert "PushedFilters: [IsNotNull(premis_desc), EqualTo(premis_desc,STREET)]" in plan
