@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # Weapon codes of firearms: 100 up to, not including, 200.
 FIREARM_CODES = (100, 200)
 STREET_PREMISE = "STREET"
+# Case status codes that record an arrest: adult arrest and juvenile arrest.
+ARREST_STATUSES = ("AA", "JA")
 
 
 def _col(c) -> Column:
@@ -36,6 +38,10 @@ def is_firearm(c="weapon_used_cd") -> Column:
     return in_range(c, *FIREARM_CODES)
 
 
+def is_arrest(c="status") -> Column:
+    return _col(c).isin(*ARREST_STATUSES)
+
+
 def at_premise(c="premis_desc", value: str = STREET_PREMISE) -> Column:
     """Exact, case- and space-sensitive premise match."""
     return _col(c) == F.lit(value)

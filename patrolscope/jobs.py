@@ -348,8 +348,7 @@ def all_reports(spark: SparkSession, source_dir: str, output_dir: str | None = N
         if name in enriched_plans.FROM_ENRICHED:
             report = enriched_plans.FROM_ENRICHED[name](enriched, tables["stations"])
         elif name in shared_counts.FROM_COUNT_SETS:
-            derive, extra = shared_counts.FROM_COUNT_SETS[name]
-            report = derive(count_sets, *[tables[i] for i in extra])
+            report = build(*[count_sets if i == "incidents" else tables[i] for i in inputs])
         elif name in income_cohorts.FROM_ZIP_YEARS:
             report = income_cohorts.FROM_ZIP_YEARS[name](zip_years)
         elif name in income_cohorts.FROM_COHORT_VICTIMS:

@@ -42,9 +42,12 @@ def distinct_count_estimate(
     return large.unionByName(exact)
 
 
-def frequent_values(df: DataFrame, col: str, share: float, name: str = "count") -> DataFrame:
-    """Non-NULL values of ``col`` held by at least ``share`` of all rows, with their counts."""
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias(name))
+def frequent_values(df: DataFrame, col: str, share: float, name: str = "count", weight: str | None = None) -> DataFrame:
+    """Non-NULL values of ``col`` held by at least ``share`` of all rows, with their counts.
+
+    ``weight`` names a column of row counts, where rows were counted before.
+    """
+    counts = df.groupBy(col).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias(name))
     total = counts.agg(F.sum(name).alias("_total"))
     # One expression over the value, its count and the total: the optimizer keeps it
     # above the join, so both sides share one aggregation and the rows are read once.

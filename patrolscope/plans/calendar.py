@@ -1,6 +1,7 @@
 """Calendar reports: incidents per month, the busiest months, reporting lag and arrival delay.
 
-All take the typed incident table. Each is one lazy plan: a scan pruned to the
+All take the typed incident table; those that only count also take its count sets (see
+``shared_counts``). Each is one lazy plan: a scan pruned to the
 columns used, a partial aggregation on the map side, and a shuffle of at most one
 row per group per task.
 """
@@ -10,19 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolscope.operators.aggregates import count_by, sum_counts_by
+from patrolscope.operators.aggregates import sum_counts_by
 from patrolscope.operators.joins import checked_broadcast
 from patrolscope.operators.ranking import in_order, top_n_per_group
+from patrolscope.plans.shared_counts import grouped
 from patrolscope.plans.sql_fragments import date_sql, month_sql, year_sql
 
 
 def monthly_counts(incidents: DataFrame) -> DataFrame:
     """Incidents per (year, month) of occurrence; undated rows form one NULL group."""
-    return count_by(
-        incidents,
-        F.year("date_occ").alias("year"),
-        F.month("date_occ").alias("month"),
-    )
+    return grouped(incidents, ["year", "month"])
 
 
 def busiest_months(incidents: DataFrame, n: int = 3) -> DataFrame:
@@ -54,24 +52,19 @@ def busiest_months_sql(spark: SparkSession, incidents: DataFrame, n: int = 3, vi
 
 def busiest_months_by_area(incidents: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` busiest months of each (area, year)."""
-    monthly = count_by(
-        incidents, "area", F.year("date_occ").alias("year"), F.month("date_occ").alias("month")
-    )
+    monthly = grouped(incidents, ["area", "year", "month"])
     ranked = top_n_per_group(
         monthly, ["area", "year"], [F.col("incident_count").desc(), F.col("month").asc()], n
     )
     return ranked.select("area", "year", "month", "incident_count", F.col("rank").cast("int"))
 
 
-def report_lag_by_year(incidents: DataFrame, late_after_days: int = 30) -> DataFrame:
+def report_lag_by_year(incidents: DataFrame) -> DataFrame:
     """Days from occurrence to report, per year of occurrence, over rows with both dates."""
-    dated = incidents.where(F.col("date_occ").isNotNull() & F.col("date_rptd").isNotNull())
-    lag = F.datediff("date_rptd", "date_occ")
-    return dated.groupBy(F.year("date_occ").alias("year")).agg(
-        F.count(F.lit(1)).alias("incident_count"),
-        F.avg(lag).alias("avg_lag_days"),
-        F.max(lag).cast("int").alias("max_lag_days"),
-        F.count(F.when(lag > late_after_days, 1)).alias("late_count"),
+    lags = grouped(incidents, ["year"], "lag_count", "lag_sum", "max_lag_days", "late_count")
+    return lags.where(F.col("lag_count") > 0).select(
+        "year", F.col("lag_count").alias("incident_count"), (F.col("lag_sum") / F.col("lag_count")).alias("avg_lag_days"),
+        "max_lag_days", "late_count",
     )
 
 
@@ -97,12 +90,10 @@ def monthly_counts_by_division(incidents: DataFrame, stations: DataFrame) -> Dat
     Rows are counted per (area, year, month) first, so only those counts meet the
     broadcast station table; a hot area costs one row per task, not all its rows.
     """
-    per_area = count_by(
-        incidents, "area", F.year("date_occ").alias("year"), F.month("date_occ").alias("month"), name="n"
-    )
+    per_area = grouped(incidents, ["area", "year", "month"])
     st = checked_broadcast(stations.select("station_id", "division"), what="stations")
     joined = per_area.join(st, F.col("area") == F.col("station_id"), "left")
-    return sum_counts_by(joined, "division", "year", "month")
+    return sum_counts_by(joined, "division", "year", "month", count_col="incident_count")
 
 
 _OCC = date_sql("date_occ")

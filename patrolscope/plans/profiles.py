@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patrolscope.functions.categories import decode_descent
-from patrolscope.functions.predicates import has_known_age, is_firearm, is_located
+from patrolscope.functions.predicates import has_known_age, is_located
 from patrolscope.operators.aggregates import count_by, weighted_quantiles
 from patrolscope.operators import sketches
 from patrolscope.operators.ranking import top_n_per_group
+from patrolscope.plans.shared_counts import grouped
 from patrolscope.plans.sql_fragments import date_sql, descent_sql, hhmm_sql, year_sql
 
 
@@ -35,32 +36,27 @@ def dataset_profile(incidents: DataFrame) -> DataFrame:
 
 def incidents_by_area(incidents: DataFrame) -> DataFrame:
     """Incidents per patrol area; NULL is an area of its own."""
-    return count_by(incidents, "area")
+    return grouped(incidents, ["area"])
 
 
 def descent_counts(incidents: DataFrame) -> DataFrame:
     """Victims per decoded descent."""
-    return count_by(incidents, decode_descent("vict_descent").alias("descent"), name="victim_count")
+    return grouped(incidents, ["descent"]).withColumnRenamed("incident_count", "victim_count")
 
 
 def victim_age_by_descent(incidents: DataFrame) -> DataFrame:
     """Count, mean, least and greatest known victim age per decoded descent."""
-    known = incidents.where(has_known_age("vict_age"))
-    return known.groupBy(decode_descent("vict_descent").alias("descent")).agg(
-        F.count(F.lit(1)).alias("victim_count"),
-        F.avg("vict_age").alias("avg_age"),
-        F.min("vict_age").alias("min_age"),
-        F.max("vict_age").alias("max_age"),
+    ages = grouped(incidents, ["descent"], "known_count", "age_sum", "min_age", "max_age").where(F.col("known_count") > 0)
+    return ages.select(
+        "descent", F.col("known_count").alias("victim_count"), (F.col("age_sum") / F.col("known_count")).alias("avg_age"),
+        "min_age", "max_age",
     )
 
 
 def firearm_share_by_area(incidents: DataFrame) -> DataFrame:
     """Incidents per area and the share of them with a firearm."""
-    grouped = incidents.groupBy("area").agg(
-        F.count(F.lit(1)).alias("incident_count"),
-        F.count(F.when(is_firearm("weapon_used_cd"), 1)).alias("firearm_count"),
-    )
-    return grouped.withColumn("firearm_share", F.col("firearm_count") / F.col("incident_count"))
+    counts = grouped(incidents, ["area"], "incident_count", "firearm_count")
+    return counts.withColumn("firearm_share", F.col("firearm_count") / F.col("incident_count"))
 
 
 def approx_distinct_locations_by_area(incidents: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -88,7 +84,7 @@ def approx_victim_age_median_by_descent(incidents: DataFrame) -> DataFrame:
 
 def approx_top_premises(incidents: DataFrame, share: float = 0.01) -> DataFrame:
     """Premises holding at least ``share`` of all incidents, with their counts."""
-    return sketches.frequent_values(incidents, "premis_desc", share, name="est_count")
+    return sketches.frequent_values(grouped(incidents, ["premis_desc"]), "premis_desc", share, name="est_count", weight="incident_count")
 
 
 _DESCENT = descent_sql("vict_descent")
@@ -134,31 +130,20 @@ FROM incidents WHERE vict_age > 0 GROUP BY 1
 """
 
 
-# Case status codes that record an arrest: adult arrest and juvenile arrest.
-ARREST_STATUSES = ("AA", "JA")
-
-
 def hourly_counts(incidents: DataFrame) -> DataFrame:
     """Incidents per hour of occurrence (0-23); times that are not a clock time give a NULL hour."""
-    t = F.col("time_occ")
-    hour = F.when((t >= 0) & (t < 2400) & (t % 100 < 60), (t / 100).cast("int"))
-    return count_by(incidents, hour.alias("hour"))
+    return grouped(incidents, ["hour"])
 
 
 def arrest_share_by_area(incidents: DataFrame) -> DataFrame:
     """Per patrol area, incidents and the share whose case status records an arrest."""
-    grouped = incidents.groupBy("area").agg(
-        F.count(F.lit(1)).alias("incident_count"),
-        F.count(F.when(F.col("status").isin(*ARREST_STATUSES), 1)).alias("arrest_count"),
-    )
-    return grouped.withColumn("arrest_share", F.col("arrest_count") / F.col("incident_count"))
+    counts = grouped(incidents, ["area"], "incident_count", "arrest_count")
+    return counts.withColumn("arrest_share", F.col("arrest_count") / F.col("incident_count"))
 
 
 def top_crimes_per_year(incidents: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` most frequent crime codes of each year of occurrence, ties to the lower code."""
-    counts = count_by(
-        incidents.where(F.col("crm_cd").isNotNull()), F.year("date_occ").alias("year"), "crm_cd"
-    )
+    counts = grouped(incidents, ["year", "crm_cd"]).where(F.col("crm_cd").isNotNull())
     ranked = top_n_per_group(counts, "year", [F.col("incident_count").desc(), F.col("crm_cd").asc()], n)
     return ranked.select("year", F.col("rank").cast("int"), "crm_cd", "incident_count")
 
@@ -166,15 +151,13 @@ def top_crimes_per_year(incidents: DataFrame, n: int = 5) -> DataFrame:
 def incidents_by_weapon_year(incidents: DataFrame) -> DataFrame:
     """Per year of occurrence: all incidents, and how many record a firearm, another weapon or no weapon.
 
-    One aggregation with conditional counts, partially aggregated before the shuffle,
-    so the shuffle moves one row per year per task.
+    Every firearm code is a recorded weapon, so the other counts follow by subtraction.
     """
-    w = F.col("weapon_used_cd")
-    return incidents.groupBy(F.year("date_occ").alias("year")).agg(
-        F.count(F.lit(1)).alias("incident_count"),
-        F.count(F.when(is_firearm(w), 1)).alias("firearm_count"),
-        F.count(F.when(w.isNotNull() & ~is_firearm(w), 1)).alias("other_weapon_count"),
-        F.count(F.when(w.isNull(), 1)).alias("no_weapon_count"),
+    counts = grouped(incidents, ["year"], "incident_count", "firearm_count", "weapon_count")
+    return counts.select(
+        "year", "incident_count", "firearm_count",
+        (F.col("weapon_count") - F.col("firearm_count")).alias("other_weapon_count"),
+        (F.col("incident_count") - F.col("weapon_count")).alias("no_weapon_count"),
     )
 
 

@@ -1,24 +1,23 @@
-"""Many count reports from one scan of the incident table.
+"""Incident counts by any of a few dimensions, from the incidents or from counts made earlier.
 
-Each count report alone scans the incidents once. When they run together,
+Each count report alone scans the incidents once. When many run together,
 ``incident_count_sets`` computes all of their groupings in one pass with GROUPING
 SETS: Spark expands each row once per set, aggregates partially on the map side and
-shuffles only the distinct groups. The result is small (one row per group of each
-set) and is written once; the reports below read it instead of the incidents.
+shuffles only the distinct groups. The result has one row per group of each set.
 
-Each derived report returns the same rows as its namesake built from incidents.
+The reports count through ``grouped``, which takes either table. So each is written
+once, and gives the same rows from both.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patrolscope.functions.categories import day_part, decode_descent
-from patrolscope.functions.predicates import is_firearm
-from patrolscope.operators.joins import checked_broadcast
-from patrolscope.operators.ranking import in_order, top_n_per_group
-from patrolscope.plans.profiles import ARREST_STATUSES
+from patrolscope.functions.predicates import has_known_age, is_arrest, is_firearm
+
+LATE_REPORT_DAYS = 30
 
 # The groupings computed in one pass, by name.
 SETS = {
@@ -29,237 +28,75 @@ SETS = {
     "hour": ["hour"],
     "crime": ["year", "crm_cd"],
 }
-_DIMS = ["year", "month", "area", "premis_desc", "day_part", "descent", "hour", "crm_cd"]
-
+COUNT_SET = "count_set"
 
-def _set_id(dims: list[str]) -> int:
-    """The ``grouping_id()`` of a set: bit i (from the left) is 1 when dimension i is rolled up."""
-    gid = 0
-    for d in _DIMS:
-        gid = gid * 2 + (0 if d in dims else 1)
-    return gid
+# Reports that ``all_reports`` builds from the count sets in place of the incidents.
+FROM_COUNT_SETS = frozenset({
+    "monthly_counts", "busiest_months", "busiest_months_by_area", "monthly_counts_by_division", "report_lag_by_year",
+    "day_part_counts", "street_day_parts", "day_parts_by_premise", "street_day_parts_by_year", "approx_top_premises",
+    "incidents_by_area", "firearm_share_by_area", "arrest_share_by_area", "descent_counts", "victim_age_by_descent",
+    "hourly_counts", "top_crimes_per_year", "incidents_by_weapon_year",
+})
 
 
-def incident_count_sets(incidents: DataFrame) -> DataFrame:
-    """Row counts and measures for every grouping in ``SETS``, tagged by ``count_set``."""
+def _dimensions() -> dict[str, Column]:
     t = F.col("time_occ")
-    lag = F.when(F.col("date_occ").isNotNull() & F.col("date_rptd").isNotNull(), F.datediff("date_rptd", "date_occ"))
-    known_age = F.when(F.col("vict_age") > 0, F.col("vict_age"))
-    rows = incidents.select(
-        F.year("date_occ").alias("year"),
-        F.month("date_occ").alias("month"),
-        "area",
-        "premis_desc",
-        day_part("time_occ").alias("day_part"),
-        decode_descent("vict_descent").alias("descent"),
-        F.when((t >= 0) & (t < 2400) & (t % 100 < 60), (t / 100).cast("int")).alias("hour"),
-        "crm_cd",
-        F.when(is_firearm("weapon_used_cd"), 1).otherwise(0).alias("firearm"),
-        F.when(F.col("weapon_used_cd").isNotNull(), 1).otherwise(0).alias("weapon"),
-        F.when(F.col("status").isin(*ARREST_STATUSES), 1).otherwise(0).alias("arrest"),
-        known_age.alias("known_age"),
-        lag.alias("lag"),
-    )
-    grouped = rows.groupingSets([SETS[name] for name in SETS], *_DIMS).agg(
-        F.grouping_id(*_DIMS).alias("_gid"),
-        F.count(F.lit(1)).alias("n"),
-        F.sum("firearm").cast("bigint").alias("firearm_count"),
-        F.sum("weapon").cast("bigint").alias("weapon_count"),
-        F.sum("arrest").cast("bigint").alias("arrest_count"),
-        F.count("known_age").alias("known_count"),
-        F.sum("known_age").cast("bigint").alias("age_sum"),
-        F.min("known_age").alias("age_min"),
-        F.max("known_age").alias("age_max"),
-        F.count("lag").alias("lag_count"),
-        F.sum("lag").cast("bigint").alias("lag_sum"),
-        F.max("lag").alias("lag_max"),
-        F.count(F.when(F.col("lag") > 30, 1)).alias("late_count"),
-    )
-    tag = None
-    for name, dims in SETS.items():
-        cond = F.col("_gid") == _set_id(dims)
-        tag = F.when(cond, F.lit(name)) if tag is None else tag.when(cond, F.lit(name))
-    return grouped.withColumn("count_set", tag).drop("_gid")
-
-
-def _set(sets: DataFrame, name: str) -> DataFrame:
-    return sets.where(F.col("count_set") == name)
-
-
-def monthly_counts(sets: DataFrame) -> DataFrame:
-    """Incidents per (year, month) of occurrence."""
-    return _set(sets, "month").select("year", "month", F.col("n").alias("incident_count"))
-
-
-def busiest_months(sets: DataFrame, n: int = 3) -> DataFrame:
-    """The ``n`` busiest months of each year, ranked, ties to the earlier month."""
-    ranked = top_n_per_group(monthly_counts(sets), "year", [F.col("incident_count").desc(), F.col("month").asc()], n)
-    return ranked.select("year", "month", "incident_count", F.col("rank").cast("int")).transform(
-        in_order,
-        F.col("year").asc(), F.col("incident_count").desc(), F.col("rank").asc()
-    )
-
-
-def busiest_months_by_area(sets: DataFrame, n: int = 3) -> DataFrame:
-    """The ``n`` busiest months of each (area, year)."""
-    monthly = _set(sets, "area_month").select("area", "year", "month", F.col("n").alias("incident_count"))
-    ranked = top_n_per_group(monthly, ["area", "year"], [F.col("incident_count").desc(), F.col("month").asc()], n)
-    return ranked.select("area", "year", "month", "incident_count", F.col("rank").cast("int"))
-
-
-def monthly_counts_by_division(sets: DataFrame, stations: DataFrame) -> DataFrame:
-    """Incidents per (division of the area's station, year, month)."""
-    st = checked_broadcast(stations.select("station_id", "division"), what="stations")
-    joined = _set(sets, "area_month").join(st, F.col("area") == F.col("station_id"), "left")
-    return joined.groupBy("division", "year", "month").agg(F.sum("n").cast("bigint").alias("incident_count"))
-
-
-def report_lag_by_year(sets: DataFrame) -> DataFrame:
-    """Days from occurrence to report per year of occurrence, over rows with both dates."""
-    per_year = _set(sets, "month").groupBy("year").agg(
-        F.sum("lag_count").cast("bigint").alias("incident_count"),
-        F.sum("lag_sum").alias("_sum"),
-        F.max("lag_max").cast("int").alias("max_lag_days"),
-        F.sum("late_count").cast("bigint").alias("late_count"),
-    )
-    return per_year.where(F.col("incident_count") > 0).select(
-        "year", "incident_count", (F.col("_sum") / F.col("incident_count")).alias("avg_lag_days"), "max_lag_days", "late_count"
-    )
-
-
-def _premise_parts(sets: DataFrame) -> DataFrame:
-    return _set(sets, "premise_part")
-
-
-def day_part_counts(sets: DataFrame) -> DataFrame:
-    """Incidents per part of the day."""
-    return _premise_parts(sets).groupBy("day_part").agg(F.sum("n").cast("bigint").alias("incident_count"))
-
-
-def street_day_parts(sets: DataFrame) -> DataFrame:
-    """Street incidents per part of the day, busiest first."""
-    street = _premise_parts(sets).where(F.col("premis_desc") == "STREET")
-    counts = street.groupBy("day_part").agg(F.sum("n").cast("bigint").alias("incident_count"))
-    return counts.transform(in_order, F.col("incident_count").desc(), F.col("day_part").asc())
-
-
-def day_parts_by_premise(sets: DataFrame) -> DataFrame:
-    """Incidents per (premise text, part of the day)."""
-    return _premise_parts(sets).groupBy("premis_desc", "day_part").agg(F.sum("n").cast("bigint").alias("incident_count"))
+    return {
+        "year": F.year("date_occ"),
+        "month": F.month("date_occ"),
+        "area": F.col("area"),
+        "premis_desc": F.col("premis_desc"),
+        "day_part": day_part("time_occ"),
+        "descent": decode_descent("vict_descent"),
+        "hour": F.when((t >= 0) & (t < 2400) & (t % 100 < 60), (t / 100).cast("int")),
+        "crm_cd": F.col("crm_cd"),
+    }
+
+
+def _measures() -> dict[str, Column]:
+    lag = F.datediff("date_rptd", "date_occ")
+    age = F.when(has_known_age("vict_age"), F.col("vict_age"))
+    return {
+        "incident_count": F.count(F.lit(1)),
+        "firearm_count": F.count(F.when(is_firearm("weapon_used_cd"), 1)),
+        "weapon_count": F.count("weapon_used_cd"),
+        "arrest_count": F.count(F.when(is_arrest("status"), 1)),
+        "known_count": F.count(age),
+        "age_sum": F.sum(age),
+        "min_age": F.min(age),
+        "max_age": F.max(age),
+        "lag_count": F.count(lag),
+        "lag_sum": F.sum(lag),
+        "max_lag_days": F.max(lag),
+        "late_count": F.count(F.when(lag > LATE_REPORT_DAYS, 1)),
+    }
 
 
-def street_day_parts_by_year(sets: DataFrame) -> DataFrame:
-    """Street incidents per (year, part of the day)."""
-    street = _premise_parts(sets).where(F.col("premis_desc") == "STREET")
-    return street.groupBy("year", "day_part").agg(F.sum("n").cast("bigint").alias("incident_count"))
-
-
-def approx_top_premises(sets: DataFrame, share: float = 0.01) -> DataFrame:
-    """Premises holding at least ``share`` of all incidents, with their counts."""
-    counts = _premise_parts(sets).groupBy("premis_desc").agg(F.sum("n").cast("bigint").alias("est_count"))
-    total = counts.agg(F.sum("est_count").alias("_total"))
-    return (
-        counts.where(F.col("premis_desc").isNotNull())
-        .crossJoin(F.broadcast(total))
-        .where(F.col("est_count") >= F.lit(share) * F.col("_total"))
-        .drop("_total")
-    )
-
-
-def _areas(sets: DataFrame) -> DataFrame:
-    return _set(sets, "area_month").groupBy("area").agg(
-        F.sum("n").cast("bigint").alias("incident_count"),
-        F.sum("firearm_count").cast("bigint").alias("firearm_count"),
-        F.sum("arrest_count").cast("bigint").alias("arrest_count"),
-    )
-
-
-def incidents_by_area(sets: DataFrame) -> DataFrame:
-    """Incidents per patrol area."""
-    return _areas(sets).select("area", "incident_count")
-
-
-def firearm_share_by_area(sets: DataFrame) -> DataFrame:
-    """Incidents per area and the share with a firearm."""
-    return _areas(sets).select(
-        "area", "incident_count", "firearm_count", (F.col("firearm_count") / F.col("incident_count")).alias("firearm_share")
-    )
-
-
-def arrest_share_by_area(sets: DataFrame) -> DataFrame:
-    """Incidents per area and the share whose case status records an arrest."""
-    return _areas(sets).select(
-        "area", "incident_count", "arrest_count", (F.col("arrest_count") / F.col("incident_count")).alias("arrest_share")
-    )
-
-
-def descent_counts(sets: DataFrame) -> DataFrame:
-    """Victims per decoded descent."""
-    return _set(sets, "descent").select("descent", F.col("n").alias("victim_count"))
-
-
-def victim_age_by_descent(sets: DataFrame) -> DataFrame:
-    """Count, mean, least and greatest known victim age per decoded descent."""
-    known = _set(sets, "descent").where(F.col("known_count") > 0)
-    return known.select(
-        "descent",
-        F.col("known_count").alias("victim_count"),
-        (F.col("age_sum") / F.col("known_count")).alias("avg_age"),
-        F.col("age_min").alias("min_age"),
-        F.col("age_max").alias("max_age"),
+def incident_count_sets(incidents: DataFrame) -> DataFrame:
+    """Every measure for every grouping in ``SETS``, tagged by ``count_set``."""
+    dimensions = _dimensions()
+    names = list(dimensions)
+    grouped_sets = incidents.withColumns(dimensions).groupingSets(list(SETS.values()), *names).agg(
+        F.grouping_id(*names).alias("_gid"), *(measure.alias(name) for name, measure in _measures().items())
     )
+    # In ``grouping_id()`` the bit of a dimension, the first one highest, is 1 where it is rolled up.
+    ids = {name: int("".join("01"[d not in of] for d in names), 2) for name, of in SETS.items()}
+    tag = F.coalesce(*(F.when(F.col("_gid") == number, name) for name, number in ids.items()))
+    return grouped_sets.withColumn(COUNT_SET, tag).drop("_gid")
 
 
-def hourly_counts(sets: DataFrame) -> DataFrame:
-    """Incidents per hour of occurrence."""
-    return _set(sets, "hour").select("hour", F.col("n").alias("incident_count"))
-
-
-def top_crimes_per_year(sets: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` most frequent crime codes of each year, ties to the lower code."""
-    counts = _set(sets, "crime").where(F.col("crm_cd").isNotNull()).select("year", "crm_cd", F.col("n").alias("incident_count"))
-    ranked = top_n_per_group(counts, "year", [F.col("incident_count").desc(), F.col("crm_cd").asc()], n)
-    return ranked.select("year", F.col("rank").cast("int"), "crm_cd", "incident_count")
+def grouped(source: DataFrame, dimensions: list[str], *measures: str) -> DataFrame:
+    """``measures`` (by default the incident count) per group of ``dimensions``.
 
-
-def incidents_by_weapon_year(sets: DataFrame) -> DataFrame:
-    """Per year: incidents, and how many record a firearm, another weapon or no weapon.
-
-    A firearm code is always a recorded weapon, so the other weapons are the recorded
-    weapons less the firearms, and the rest record none.
+    ``source`` is the typed incident table or ``incident_count_sets`` of it; of those
+    the first set with all the dimensions is rolled up.
     """
-    per_year = _set(sets, "month").groupBy("year").agg(
-        F.sum("n").cast("bigint").alias("incident_count"),
-        F.sum("firearm_count").cast("bigint").alias("firearm_count"),
-        F.sum("weapon_count").cast("bigint").alias("_weapon"),
-    )
-    return per_year.select(
-        "year",
-        "incident_count",
-        "firearm_count",
-        (F.col("_weapon") - F.col("firearm_count")).alias("other_weapon_count"),
-        (F.col("incident_count") - F.col("_weapon")).alias("no_weapon_count"),
+    measures = measures or ("incident_count",)
+    if COUNT_SET not in source.columns:
+        keys, known = _dimensions(), _measures()
+        return source.groupBy(*(keys[d].alias(d) for d in dimensions)).agg(*(known[m].alias(m) for m in measures))
+    name = next(name for name, of in SETS.items() if set(dimensions) <= set(of))
+    roll_up = {"min": F.min, "max": F.max}
+    return source.where(F.col(COUNT_SET) == name).groupBy(*dimensions).agg(
+        *(roll_up.get(m[:3], F.sum)(m).alias(m) for m in measures)
     )
-
-
-# Reports that ``all_reports`` derives from the count sets, with their extra inputs.
-FROM_COUNT_SETS = {
-    "monthly_counts": (monthly_counts, ()),
-    "busiest_months": (busiest_months, ()),
-    "busiest_months_by_area": (busiest_months_by_area, ()),
-    "monthly_counts_by_division": (monthly_counts_by_division, ("stations",)),
-    "report_lag_by_year": (report_lag_by_year, ()),
-    "day_part_counts": (day_part_counts, ()),
-    "street_day_parts": (street_day_parts, ()),
-    "day_parts_by_premise": (day_parts_by_premise, ()),
-    "street_day_parts_by_year": (street_day_parts_by_year, ()),
-    "approx_top_premises": (approx_top_premises, ()),
-    "incidents_by_area": (incidents_by_area, ()),
-    "firearm_share_by_area": (firearm_share_by_area, ()),
-    "arrest_share_by_area": (arrest_share_by_area, ()),
-    "descent_counts": (descent_counts, ()),
-    "victim_age_by_descent": (victim_age_by_descent, ()),
-    "hourly_counts": (hourly_counts, ()),
-    "top_crimes_per_year": (top_crimes_per_year, ()),
-    "incidents_by_weapon_year": (incidents_by_weapon_year, ()),
-}

@@ -1,4 +1,4 @@
-"""Count reports derived from the one-pass count sets equal the direct reports."""
+"""Count reports give the same rows from the count sets as from the incidents."""
 
 from __future__ import annotations
 
@@ -6,49 +6,30 @@ import os
 
 import pytest
 
-from patrolscope.plans import calendar, day_parts, profiles
+from patrolscope.jobs import ALL_REPORTS
 from patrolscope.plans.shared_counts import FROM_COUNT_SETS, incident_count_sets
 from patrolscope.sources import catalog
 from tests.helpers import assert_same_rows
 
-DIRECT = {
-    "monthly_counts": calendar.monthly_counts,
-    "busiest_months": calendar.busiest_months,
-    "busiest_months_by_area": calendar.busiest_months_by_area,
-    "monthly_counts_by_division": calendar.monthly_counts_by_division,
-    "report_lag_by_year": calendar.report_lag_by_year,
-    "day_part_counts": day_parts.day_part_counts,
-    "street_day_parts": day_parts.street_day_parts,
-    "day_parts_by_premise": day_parts.day_parts_by_premise,
-    "street_day_parts_by_year": day_parts.street_day_parts_by_year,
-    "approx_top_premises": profiles.approx_top_premises,
-    "incidents_by_area": profiles.incidents_by_area,
-    "firearm_share_by_area": profiles.firearm_share_by_area,
-    "arrest_share_by_area": profiles.arrest_share_by_area,
-    "descent_counts": profiles.descent_counts,
-    "victim_age_by_descent": profiles.victim_age_by_descent,
-    "hourly_counts": profiles.hourly_counts,
-    "top_crimes_per_year": profiles.top_crimes_per_year,
-    "incidents_by_weapon_year": profiles.incidents_by_weapon_year,
-}
+REPORTS = {name: (build, inputs) for name, build, inputs in ALL_REPORTS}
 
 
 @pytest.fixture(scope="module")
-def inputs(spark, data_root):
-    d = os.path.join(data_root, "odd")
-    inc, st = catalog.incidents(spark, d), catalog.stations(spark, d)
-    return inc, st, incident_count_sets(inc).cache()
+def tables(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    incidents = catalog.incidents(spark, folder)
+    return {"incidents": incidents, "stations": catalog.stations(spark, folder), "sets": incident_count_sets(incidents).cache()}
 
 
 @pytest.mark.parametrize("name", sorted(FROM_COUNT_SETS))
-def test_report_from_count_sets(inputs, name):
-    inc, st, sets = inputs
-    build, extra = FROM_COUNT_SETS[name]
-    got = build(sets, *([st] if extra else [])).collect()
-    want = DIRECT[name](inc, *([st] if extra else [])).collect()
-    assert_same_rows(got, want, abs_tol=1e-9)
+def test_report_from_count_sets(tables, name):
+    build, inputs = REPORTS[name]
+    direct = build(*[tables[i] for i in inputs])
+    shared = build(*[tables["sets" if i == "incidents" else i] for i in inputs])
+    assert direct.dtypes == shared.dtypes
+    assert_same_rows(shared.collect(), direct.collect(), abs_tol=1e-9)
 
 
-def test_count_sets_read_incidents_once(inputs):
-    plan = inputs[2]._jdf.queryExecution().executedPlan().toString()
+def test_count_sets_read_incidents_once(tables):
+    plan = tables["sets"]._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1 or "InMemoryTableScan" in plan
