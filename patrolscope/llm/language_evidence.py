@@ -27,14 +27,16 @@ from patrolscope.llm.word_arrays import WORD_BYTE, text_slices
 
 UNKNOWN = "und"
 TRIPLES = 1 << 12
-#: A language must be declared by one row in this many, so there are at most as many languages.
-RAREST_LANGUAGE = 100
+#: A language can be learned from this many triples, however small its share of all texts is.
+LEAST_TRIPLES = 1000
 #: Neighbouring triples say much the same; a text counts as no more than this many.
 TRIPLES_HEARD = 60
 HOST_STRENGTH = 20.0
 UNKNOWN_SHARE = 0.001
 #: Any text may hold this share of odd triples, as in names, addresses and codes.
 NOISE = 0.5
+#: Texts whose triples are tallied at once.
+_TALLIED = 64
 _WEIGHTS = np.array([0x9E37, 0x79B9, 0x7F4B], dtype=np.uint32)
 
 _SCRIPTS_AND_TAGS = r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<[^>]*>|&[#\w]+;"
@@ -54,36 +56,47 @@ def letter_triples(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return codes, valid
 
 
-def _count_triples(languages: list[str]):
-    """(language, triple, times) of each slice, for texts that declare one of ``languages``."""
-    number = {language: i for i, language in enumerate(languages)}
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            declared = np.array([number.get(d, -1) for d in batch.column("declared").to_pylist()], dtype=np.int64)
-            total = np.zeros(len(languages) * TRIPLES, np.int64)
-            for first, data, offsets in text_slices(batch.column("text")):
-                codes, valid = letter_triples(data, offsets)
-                spoken = np.repeat(declared[first : first + len(offsets) - 1], np.diff(offsets))
-                valid &= spoken >= 0
-                total += np.bincount(spoken[valid] * TRIPLES + codes[valid], minlength=len(total))
-            at = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["cell", "times"])
-
-    return count
+def _count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(declared, triple, times) of each batch of texts that declare a language."""
+    for batch in batches:
+        declared = batch.column("declared").dictionary_encode()
+        number = declared.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        total = np.zeros(len(declared.dictionary) * TRIPLES, np.int64)
+        for first, data, offsets in text_slices(batch.column("text")):
+            codes, valid = letter_triples(data, offsets)
+            spoken = np.repeat(number[first : first + len(offsets) - 1], np.diff(offsets))
+            total += np.bincount(spoken[valid] * TRIPLES + codes[valid], minlength=len(total))
+        at = np.flatnonzero(total)
+        columns = [declared.dictionary.take(pa.array(at // TRIPLES)), pa.array(at % TRIPLES), pa.array(total[at])]
+        yield pa.RecordBatch.from_arrays(columns, names=["declared", "triple", "times"])
 
 
-def triple_likelihoods(rows: DataFrame, languages: list[str]) -> np.ndarray:
-    """The log likelihood of each triple by language, with ``und`` last. One cell per language and triple is collected."""
-    counts = np.ones((len(languages) + 1, TRIPLES))
-    cells = rows.select("text", "declared").mapInArrow(_count_triples(languages), "cell long, times long")
-    for cell, times in cells.groupBy("cell").agg(F.sum("times")).collect():
-        counts[cell // TRIPLES, cell % TRIPLES] += times
-    return np.log((1 - NOISE) * counts / counts.sum(axis=1, keepdims=True) + NOISE / TRIPLES)
+def triple_likelihoods(rows: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The languages with enough text, the log likelihood of each triple by language and the log share of each language.
 
-
-def _hear(likelihoods: np.ndarray, names: list[str]):
-    """Replaces the text by its log likelihoods per language and its number of triples."""
+    ``und`` is last in both arrays. One cell per language and triple is collected.
+    """
+    declaring = rows.where("declared <> ''").select("text", "declared")
+    cells = declaring.mapInArrow(_count_triples, "declared string, triple long, times long")
+    cells = stored(cells.groupBy("declared", "triple").agg(F.sum("times").alias("times")), "triples")
+    enough = cells.groupBy("declared").agg(F.sum("times").alias("all")).where(F.col("all") >= LEAST_TRIPLES).select("declared")
+    learned = cells.join(F.broadcast(enough), "declared").select("declared", "triple", "times").toArrow()
+    languages, number = np.unique(np.array(learned["declared"].to_pylist(), dtype=str), return_inverse=True)
+    counts = np.zeros((len(languages) + 1, TRIPLES))
+    counts[number, learned["triple"].to_numpy()] = learned["times"].to_numpy()
+    shares = (1 - UNKNOWN_SHARE) * counts.sum(axis=1) / max(1, counts.sum())
+    shares[-1] = UNKNOWN_SHARE
+    counts += 1
+    likelihoods = np.log((1 - NOISE) * counts / counts.sum(axis=1, keepdims=True) + NOISE / TRIPLES)
+    return languages.tolist(), likelihoods, np.log(shares)
+
+
+def _hear(likelihoods: np.ndarray, shares: np.ndarray, names: list[str]):
+    """Replaces the text by its log likelihoods per language, the language it sounds like and its number of triples.
+
+    Of languages that explain a text about equally well, it sounds like the more common
+    one: a rare code for a common language doesn't draw that language's texts.
+    """
 
     def hear(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,13 +105,18 @@ def _hear(likelihoods: np.ndarray, names: list[str]):
                 codes, valid = letter_triples(data, offsets)
                 bounds = np.concatenate([[0], np.cumsum(valid)])[offsets]
                 codes = codes[valid]
-                count = np.diff(bounds)
-                sums = np.stack([np.diff(np.concatenate([[0.0], np.cumsum(of[codes])])[bounds]) for of in likelihoods], axis=1)
-                found.append(sums * np.minimum(1.0, TRIPLES_HEARD / np.maximum(count, 1))[:, None])
-                heard.append(count)
-            sums = np.concatenate(found)
+                for first in range(0, len(bounds) - 1, _TALLIED):
+                    part = bounds[first : first + _TALLIED + 1]
+                    count = np.diff(part)
+                    cells = np.repeat(np.arange(len(count)) * TRIPLES, count) + codes[part[0] : part[-1]]
+                    tally = np.bincount(cells, minlength=len(count) * TRIPLES).reshape(-1, TRIPLES)
+                    weight = np.minimum(1.0, TRIPLES_HEARD / np.maximum(count, 1))
+                    found.append(tally.astype(np.float64) @ likelihoods.T * weight[:, None])
+                    heard.append(count)
+            sums, triples = np.concatenate(found), np.concatenate(heard)
             lists = pa.ListArray.from_arrays(np.arange(0, sums.size + 1, sums.shape[1], dtype=np.int32), pa.array(sums.ravel()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists, pa.array(np.concatenate(heard))], names=names)
+            sounds = pa.array((sums + shares).argmax(axis=1).astype(np.int32), mask=triples == 0)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists, sounds, pa.array(triples)], names=names)
 
     return hear
 
@@ -107,9 +125,12 @@ def _plus(a: Column, b: Column) -> Column:
     return F.zip_with(a, b, lambda x, y: x + y)
 
 
-def _votes(classes: int) -> Column:
-    """How many rows of a group sound like each language."""
-    return F.array(*(F.sum((F.col("sounds") == i).cast("double")) for i in range(classes)))
+def _votes(rows: DataFrame, classes: int, *group: str) -> DataFrame:
+    """(group, votes): how many rows of each group sound like each language."""
+    counts = rows.where("sounds is not null").groupBy(*group, "sounds").agg(F.count("*").cast("double").alias("rows"))
+    found = counts.groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct("sounds", "rows"))).alias("found"))
+    each = F.sequence(F.lit(0), F.lit(classes - 1))
+    return found.select(*group, F.transform(each, lambda i: F.coalesce(F.col("found")[i], F.lit(0.0))).alias("votes"))
 
 
 def _smoothed(own: Column, prior: Column, strength: float) -> Column:
@@ -120,8 +141,9 @@ def _smoothed(own: Column, prior: Column, strength: float) -> Column:
 
 def _share_of_value(rows: DataFrame, name: str, classes: int) -> DataFrame:
     """(name, log share): how likely each language's texts have this value of a column."""
-    votes = rows.groupBy(name).agg(_votes(classes).alias("votes"))
-    totals = rows.agg(_votes(classes).alias("all"), (F.count_distinct(F.coalesce(name, F.lit(""))) + 1.0).alias("values"))
+    votes = _votes(rows, classes, name)
+    values = rows.agg((F.count_distinct(F.coalesce(name, F.lit(""))) + 1.0).alias("values"))
+    totals = _votes(rows, classes).withColumnRenamed("votes", "all").join(F.broadcast(values))
     share = F.zip_with("votes", "all", lambda x, total: F.log((x + 1) / (total + F.col("values"))))
     return votes.join(F.broadcast(totals)).select(name, share.alias(f"{name}_share"))
 
@@ -142,17 +164,14 @@ def identify_languages(rows: DataFrame, kept: list[str]) -> DataFrame:
         F.when(host.contains("."), F.substring_index(host, ".", -1)).alias("suffix"),
         F.col("text").cast("string").alias("text"),
     )
-    counts = rows.where("declared <> ''").groupBy("declared").count()
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    languages = sorted(row.declared for row in counts.where(F.col("count") * RAREST_LANGUAGE >= total).collect())
+    languages, likelihoods, shares = triple_likelihoods(rows)
     classes = len(languages) + 1
-    narrow = rows.drop("text").withColumns({"heard": F.array(F.lit(0.0)), "triples": F.lit(0).cast("long")})
-    rows = stored(rows.mapInArrow(_hear(triple_likelihoods(rows, languages), narrow.columns), narrow.schema), "evidence")
-    rows = rows.withColumn("sounds", F.when(F.col("triples") > 0, F.array_position("heard", F.array_max("heard")) - 1))
+    narrow = rows.drop("text").withColumns({"heard": F.array(F.lit(0.0)), "sounds": F.lit(None).cast("int"), "triples": F.lit(0).cast("long")})
+    rows = stored(rows.mapInArrow(_hear(likelihoods, shares, narrow.columns), narrow.schema), "evidence")
     known = F.lit(1 - UNKNOWN_SHARE) / max(1, len(languages))
     everywhere = F.array(*[known] * len(languages), F.lit(UNKNOWN_SHARE))
-    by_host = rows.where("host is not null").groupBy("host", "domain").agg(_votes(classes).alias("votes"))
-    by_domain = by_host.groupBy("domain").agg(F.array(*(F.sum(F.col("votes")[i]) for i in range(classes))).alias("votes"))
+    located = rows.where("host is not null")
+    by_host, by_domain = _votes(located, classes, "host", "domain"), _votes(located, classes, "domain")
     by_domain = by_domain.select("domain", _smoothed(F.col("votes"), everywhere, HOST_STRENGTH).alias("of_domain"))
     priors = by_host.join(by_domain, "domain").select("host", _smoothed(F.col("votes"), F.col("of_domain"), HOST_STRENGTH).alias("prior"))
     suffixes = _share_of_value(rows.where("suffix is not null"), "suffix", classes)
