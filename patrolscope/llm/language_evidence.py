@@ -6,7 +6,7 @@ For each language, Bayes' rule combines
 - how often texts in that language declare what this one declares (or nothing),
 - how often they come from this address suffix,
 - and how common the language is on this host, smoothed towards its domain and that
-  towards all hosts.
+  towards all texts; a text without a host is judged by all texts.
 
 All counts come from grouped aggregation over all rows. One more class, ``und``, finds
 every triple equally likely; it wins where a text is in none of the languages.
@@ -169,7 +169,9 @@ def identify_languages(rows: DataFrame, kept: list[str]) -> DataFrame:
     narrow = rows.drop("text").withColumns({"heard": F.array(F.lit(0.0)), "sounds": F.lit(None).cast("int"), "triples": F.lit(0).cast("long")})
     rows = stored(rows.mapInArrow(_hear(likelihoods, shares, narrow.columns), narrow.schema), "evidence")
     known = F.lit(1 - UNKNOWN_SHARE) / max(1, len(languages))
-    everywhere = F.array(*[known] * len(languages), F.lit(UNKNOWN_SHARE))
+    equal = F.array(*[known] * len(languages), F.lit(UNKNOWN_SHARE))
+    overall = _votes(rows, classes).select(_smoothed(F.col("votes"), equal, HOST_STRENGTH).alias("shares")).first()
+    everywhere = F.array(*map(F.lit, overall.shares))
     located = rows.where("host is not null")
     by_host, by_domain = _votes(located, classes, "host", "domain"), _votes(located, classes, "domain")
     by_domain = by_domain.select("domain", _smoothed(F.col("votes"), everywhere, HOST_STRENGTH).alias("of_domain"))
