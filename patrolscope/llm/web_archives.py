@@ -1,6 +1,7 @@
 """WARC archives compressed with Zstandard: one frame per record, a dictionary in front.
 
-Each archive begins with a skippable frame that holds the dictionary of its records.
+Each archive of 640 KiB or more begins with a skippable frame that holds the dictionary
+of its records; for a smaller one a dictionary would cost more than it saves.
 Spark's text writer commits the archives, so a lost executor leaves no half file. It
 puts a separator behind every record; that separator is an empty skippable frame, which
 every Zstandard reader passes over.
@@ -30,7 +31,9 @@ from patrolscope.llm.storage import work_folder
 REVISIT_BYTES = 1000
 FRAME, SKIPPABLE, DICTIONARY = b"\x28\xb5\x2f\xfd", range(0x184D2A50, 0x184D2A60), 0x184D2A5D
 SEPARATOR = struct.pack("<II", SKIPPABLE[0], 0).decode("ascii")
-DICTIONARY_BYTES, SAMPLE_BYTES, LEAST_SAMPLES = 64 << 10, 2 << 20, 50
+DICTIONARY_BYTES, SAMPLE_BYTES = 64 << 10, 2 << 20
+#: Long records are cut into samples of this size, as training needs many samples.
+PIECE_BYTES = 8 << 10
 READ_BYTES = 16 << 10
 VERSION = b"WARC/1.1"
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
@@ -80,8 +83,8 @@ def _archive(date: str):
             if size >= SAMPLE_BYTES:
                 break
         dictionary = None
-        if len(first) >= LEAST_SAMPLES and size >= 10 * DICTIONARY_BYTES:
-            samples = [record[:DICTIONARY_BYTES] for record in first]
+        if size >= 10 * DICTIONARY_BYTES:
+            samples = [record[at : at + PIECE_BYTES] for record in first for at in range(0, min(len(record), SAMPLE_BYTES), PIECE_BYTES)]
             dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=1000, d=8)
             content = dictionary.as_bytes()
             yield _frames([struct.pack("<II", DICTIONARY, len(content)) + content])

@@ -69,6 +69,17 @@ def test_dictionary_is_written_and_used(spark):
         list(web_archives.read_frames(archive[:-20]))
 
 
+@pytest.mark.parametrize(("pages", "repeats"), [(60, 1000), (3, 50_000)])
+def test_archives_of_long_pages_have_a_dictionary(pages, repeats):
+    import pyarrow as pa
+
+    texts = [f"<h1>Invented page {i}</h1>" + hashlib.sha256(str(i).encode()).hexdigest() * repeats for i in range(pages)]
+    batch = pa.RecordBatch.from_pydict({"a": [f"urn:{i}" for i in range(pages)], "b": ["u"] * pages, "c": [t.encode() for t in texts], "d": pa.array([None] * pages, pa.string())})
+    archive = b"".join(frame.as_py() for part in web_archives._archive("2020-01-01T00:00:00Z")(iter([batch])) for frame in part.column(0))
+    assert archive[:4] == b"\x5d\x2a\x4d\x18"
+    assert [web_archives.parse_record(data).payload.decode() for data in web_archives.read_frames(archive)] == texts
+
+
 def test_broken_records_are_told():
     good = web_archives.warc_record("urn:1", "u", b"payload", None, "2020-01-01T00:00:00Z")
     assert web_archives.parse_record(good).problem is None
