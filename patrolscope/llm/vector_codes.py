@@ -84,10 +84,12 @@ class Blocks:
 
     def shortlists(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each block the entries that may be nearest to one of its rows, in order, and their number."""
-        below, above = self.low[:, None] - entries, entries - self.high[:, None]
-        nearest = (np.maximum(np.maximum(below, above), 0) ** 2).sum(axis=2)
-        farthest = (np.maximum(-below, -above) ** 2).sum(axis=2)
-        possible = nearest <= farthest.min(axis=1, keepdims=True)
+        centre = self.low[:, None] + self.high[:, None] - 2 * entries
+        rival = entries[(centre**2).sum(axis=2).argmin(axis=1)][:, None]
+        # How much farther the rival can be than an entry, over all of the box: the worst corner decides.
+        towards = 2 * (entries - rival)
+        lead = np.maximum(towards * self.low[:, None], towards * self.high[:, None]).sum(axis=2)
+        possible = lead + (rival**2).sum(axis=2) - (entries**2).sum(axis=1) >= 0
         return np.argsort(~possible, axis=1, kind="stable"), possible.sum(axis=1)
 
     def rows_of(self, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
