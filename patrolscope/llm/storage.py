@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROW_KEY = "_row_key"
+#: A list of rows up to this length, some 40 bytes each, is sent to every task.
+MOST_ROWS_SENT = 1_000_000
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -42,3 +44,14 @@ def with_row_key(df: DataFrame) -> DataFrame:
         return df.select("*", place.alias(ROW_KEY))
     except AnalysisException:
         return stored(df, "rows").select("*", place.alias(ROW_KEY))
+
+
+def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` without those whose ``_row_key`` is in ``dropped``.
+
+    While few are dropped, the others stay where they are and only the list moves.
+    """
+    file, row = F.xxhash64(f"{ROW_KEY}.file"), F.col(f"{ROW_KEY}.row")
+    places = stored(dropped.select(file.alias("_dropped_file"), row.alias("_dropped_row")), "dropped-rows")
+    places = F.broadcast(places) if places.count() <= MOST_ROWS_SENT else places.hint("merge")
+    return rows.join(places, (file == F.col("_dropped_file")) & (row == F.col("_dropped_row")), "left_anti")
