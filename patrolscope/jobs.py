@@ -3,7 +3,9 @@
 Every job has the signature ``job(spark, source_dir, output_dir=None) -> DataFrame``.
 It adds the report as a new version of the Parquet table named after the job under
 ``output_dir`` (by default a ``patrolscope`` folder in the session's warehouse) and
-returns the written rows. Nothing is overwritten, so a job can be rerun after any
+returns the written rows. Most jobs also take ``more``: for an input such as geocodes or
+incidents, the folder of a table to read beside it, such as ``complete_geocodes`` and
+``place_unlocated_incidents`` write. Nothing is overwritten, so a job can be rerun after any
 failure; ``sources.sinks.read_table`` reads the newest complete version.
 """
 
@@ -18,12 +20,16 @@ from pyspark.sql import functions as F
 
 from patrolscope.plans import (
     calendar,
+    clusters,
     day_parts,
     distances,
     forecast,
+    hotspots,
     income_cohorts,
+    level_shifts,
     method_codes,
     near_repeats,
+    places,
     profiles,
     quality,
 )
@@ -32,7 +38,7 @@ from patrolscope.plans import shared_counts
 from patrolscope.plans import sql as sql_plans
 from patrolscope.sources import catalog
 from patrolscope.streaming import upsert
-from patrolscope.sources.sinks import default_output_root, latest_version_path, table_path, write_table
+from patrolscope.sources.sinks import default_output_root, latest_version_path, read_table, table_path, write_table
 
 # How each job obtains its inputs from a source folder.
 LOADERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -68,9 +74,13 @@ def _report_job(name: str, build: Callable[..., DataFrame], *inputs: str, doc: s
     if build is not _identity:
         ALL_REPORTS.append((name, build, inputs))
 
-    def job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-        tables = [LOADERS[i](spark, source_dir) for i in inputs]
-        return _write(spark, name, build(*tables), output_dir)
+    def job(
+        spark: SparkSession, source_dir: str, output_dir: str | None = None, more: dict[str, str] | None = None
+    ) -> DataFrame:
+        tables = {i: LOADERS[i](spark, source_dir) for i in inputs}
+        for i, folder in (more or {}).items():
+            tables[i] = tables[i].unionByName(read_table(spark, folder).select(tables[i].columns))
+        return _write(spark, name, build(*tables.values()), output_dir)
 
     job.__name__ = name
     job.__qualname__ = name
@@ -150,15 +160,51 @@ incidents_by_weapon_year = _report_job("incidents_by_weapon_year", profiles.inci
 repeat_locations = _report_job("repeat_locations", profiles.repeat_locations, "incidents")
 
 method_code_pairs = _report_job("method_code_pairs", method_codes.method_code_pairs, "incidents")
+hotspot_cells = _report_job("hotspot_cells", hotspots.hotspot_cells, "incidents")
+area_level_shifts = _report_job("area_level_shifts", level_shifts.area_level_shifts, "incidents")
+ALL_REPORTS.append(("incident_clusters", clusters.incident_clusters, ("incidents",)))
+
+
+def incident_clusters(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes the reports of each cluster as ``incident_cluster_reports``, then a row per cluster."""
+    reports = clusters.clustered_reports(catalog.incidents(spark, source_dir))
+    return _write(
+        spark, "incident_clusters",
+        clusters.cluster_summaries(_write(spark, "incident_cluster_reports", reports, output_dir)), output_dir,
+    )
+
+
 near_repeat_risk = _report_job("near_repeat_risk", near_repeats.near_repeat_risk, "incidents")
 area_month_forecast = _report_job("area_month_forecast", forecast.area_month_forecast, "incidents")
 
 # Data quality.
-incident_parse_rejects = _report_job("incident_parse_rejects", quality.incident_parse_rejects, "raw_incidents")
+_quarantine = _report_job("incident_parse_rejects", quality.incident_parse_rejects, "raw_incidents")
+
+
+def incident_parse_rejects(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes the typed incidents, rejected values as NULLs, and the quarantine table with the texts that don't parse."""
+    load_incidents(spark, source_dir, output_dir)
+    return _quarantine(spark, source_dir, output_dir)
+
+
 income_parse_rejects = _report_job("income_parse_rejects", quality.income_parse_rejects, "raw_income")
 geocode_parse_rejects = _report_job("geocode_parse_rejects", quality.geocode_parse_rejects, "raw_geocodes")
 column_quality = _report_job("column_quality", quality.column_quality, "raw_incidents")
 unlocated_incidents = _report_job("unlocated_incidents", quality.unlocated_incidents, "incidents")
+ALL_REPORTS.append(("place_unlocated_incidents", places.place_unlocated_incidents, ("incidents",)))
+
+
+def place_unlocated_incidents(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes ``placed_incidents``, the unlocated rows that got a point, and returns what was found for all of them.
+
+    The distance reports count the placed ones too if they get that table as ``more``
+    incidents.
+    """
+    found = places.with_place_by_address(catalog.incidents(spark, source_dir))
+    _write(spark, "placed_incidents", places.placed_rows(found), output_dir)
+    return _write(spark, "place_unlocated_incidents", places.placement_report(found), output_dir)
+
+
 duplicate_report_numbers = _report_job("duplicate_report_numbers", quality.duplicate_report_numbers, "raw_incidents")
 report_history = _report_job("report_history", quality.report_history, "raw_incidents")
 
@@ -180,9 +226,8 @@ def latest_report_per_number(
     ``streaming.upsert``). Returns the current rows.
     """
     table = _current_reports_path(spark, source_dir, output_dir, table)
-    done = upsert.committed_snapshots(spark, table)
-    upsert.merge_latest(catalog.raw_incidents(spark, source_dir), table, done[-1] + 1 if done else 0)
-    return upsert.read_current(spark, table)
+    upsert.merge_latest(catalog.raw_incidents(spark, source_dir), table)
+    return read_table(spark, table)
 
 
 geocode_conflicts = _report_job("geocode_conflicts", quality.geocode_conflicts, "raw_geocodes")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from patrolscope.functions.geodesic import geodesic_metres
 from patrolscope.functions.predicates import is_located
+from patrolscope.operators.joins import salted_left_join
 from patrolscope.plans.sql_fragments import date_sql, geodesic_ctes
 
 NEAR_METRES, WEEKS = 200, 8
@@ -32,6 +33,21 @@ def _column(lon: Column, columns: Column) -> Column:
     return F.floor((lon + 180) / 360 * columns)
 
 
+def near_points(points: DataFrame, metres: int = NEAR_METRES) -> DataFrame:
+    """(lat, lon, lat2, lon2, metres): each distinct point with all that lie within ``metres``, itself included."""
+    height = (metres + 1) / METRES_PER_DEGREE
+    places = points.select("lat", "lon").distinct().withColumn("band", F.floor(F.col("lat") / height))
+    columns = _columns(F.col("band"), height)
+    here = F.pmod(_column(F.col("lon"), columns), columns)
+    there = places.select("band", here.alias("column"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"))
+    steps = F.array(F.lit(-1), F.lit(0), F.lit(1))
+    around = places.select("lat", "lon", F.explode(F.transform(steps, lambda by: F.col("band") + by)).alias("band")).withColumn(
+        "column", F.explode(F.array_distinct(F.transform(steps, lambda by: F.pmod(_column(F.col("lon"), columns) + by, columns))))
+    )
+    pairs = around.join(there, ["band", "column"]).select("lat", "lon", "lat2", "lon2")
+    return pairs.withColumn("metres", geodesic_metres("lat", "lon", "lat2", "lon2")).where(F.col("metres") <= metres)
+
+
 def near_repeat_risk(incidents: DataFrame, metres: int = NEAR_METRES, weeks: int = WEEKS) -> DataFrame:
     """Per crime code and week: its reports, and how many have another one within ``metres`` that many weeks later."""
     kept = incidents.where(F.col("crm_cd").isNotNull() & F.col("date_occ").isNotNull() & is_located("lat", "lon"))
@@ -55,7 +71,8 @@ def near_repeat_risk(incidents: DataFrame, metres: int = NEAR_METRES, weeks: int
         )))
     )
     after = F.col("day2") - F.col("day")
-    pairs = first.join(later, ["crm_cd", "band", "column", "period"]).where((after >= 1) & (after <= days))
+    # Busy cells are split over tasks on the side of the first incidents.
+    pairs = salted_left_join(first, later, ["crm_cd", "band", "column", "period"]).where((after >= 1) & (after <= days))
     near = pairs.withColumn("metres", geodesic_metres("lat", "lon", "lat2", "lon2")).where(F.col("metres") <= metres)
     followed = near.groupBy("crm_cd", "lat", "lon", "day", F.ceil(after / 7).cast("int").alias("week")).agg(
         F.min("least").alias("least"), F.max("most").alias("most")

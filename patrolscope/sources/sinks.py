@@ -110,3 +110,12 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def scratch_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Writes ``df`` to the shared checkpoint folder and returns the written rows, for plans that read them often."""
+    spark = df.sparkSession
+    root = checkpoint_root(spark) or default_output_root(spark)
+    path = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -19,6 +19,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from patrolscope.operators.ranking import in_order, top_n_per_group
 from patrolscope.plans import calendar, day_parts, distances, quality
@@ -30,9 +31,11 @@ from patrolscope.streaming import upsert
 SECONDS_PER_DAY = 86_400
 
 
-def incident_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw incident files landing in ``landing_dir``, as an unbounded table."""
-    reader = spark.readStream.schema(RAW_INCIDENTS).format("parquet")
+def incident_stream(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, schema: StructType = RAW_INCIDENTS
+) -> DataFrame:
+    """Raw incident files landing in ``landing_dir``, as an unbounded table with the columns of ``schema``."""
+    reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(landing_dir)
@@ -82,10 +85,14 @@ def _complete(df: DataFrame, table_dir: str, checkpoint_dir: str, name: str, ava
 
 def load_incidents_stream(
     spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, schema: StructType = RAW_INCIDENTS,
 ) -> StreamingQuery:
-    """Appends each arriving incident row, typed as in the batch load, to ``table_dir``."""
-    typed = type_incidents(incident_stream(spark, landing_dir, max_files_per_trigger))
+    """Appends each arriving incident row, typed as in the batch load, to ``table_dir``.
+
+    A stream has to know its columns beforehand: where the files have more than the
+    declared ones, ``schema`` names them all, and they pass through.
+    """
+    typed = type_incidents(incident_stream(spark, landing_dir, max_files_per_trigger, schema))
     return _append(typed, table_dir, checkpoint_dir, "load_incidents", available_now)
 
 
@@ -160,13 +167,28 @@ def latest_report_upsert_stream(
     writer = (
         raw.writeStream.option("checkpointLocation", checkpoint_dir)
         .foreachBatch(
-            lambda batch, batch_id: upsert.merge_micro_batch(batch, table_dir, _batch_name(spark, checkpoint_dir, batch_id))
+            lambda batch, batch_id: upsert.merge_latest(batch, table_dir, _batch_name(spark, checkpoint_dir, batch_id))
         )
         .queryName("latest_report_upsert")
     )
     return _trigger(writer, available_now).start()
 
 
+def corrected_counts_stream(
+    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keeps the number of reports per (area, case status) current; a correction moves its report.
+
+    The state holds for each report number the area and status that were loaded last, so
+    late, repeated and outdated rows change nothing. Each batch counts the state anew, and
+    a status that no report has any longer disappears.
+    """
+    rows = incident_stream(spark, landing_dir, max_files_per_trigger)
+    latest = rows.groupBy("dr_no").agg(F.max(F.struct("loaded_at", "status", "area")).alias("now"))
+    return _complete(latest, table_dir, checkpoint_dir, "corrected_counts", available_now, shape=quality.count_current_status)
+
+
 def daily_counts_watermarked_stream(
     spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, lateness: str = "30 days",
     available_now: bool = True,

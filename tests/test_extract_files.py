@@ -8,6 +8,9 @@ from tests.helpers import assert_same_rows
 from patrolscope import jobs
 from patrolscope.operators.joins import with_zip
 from patrolscope.sources import catalog
+from patrolscope.sources.extracts import LINE_BREAKS
+from patrolscope.sources.sinks import read_table
+from patrolscope.sources.typed import type_incidents
 
 
 def test_columns_that_only_some_part_files_have(spark, data_root, tmp_path):
@@ -20,6 +23,62 @@ def test_columns_that_only_some_part_files_have(spark, data_root, tmp_path):
     assert both.where("weapon_used_cd is not null").count() == raw.where("weapon_used_cd is not null").count() > 0
 
 
+def test_part_files_whose_column_types_differ(spark, data_root, tmp_path):
+    raw = catalog.raw_incidents(spark, f"{data_root}/sf0.001").limit(60)
+    folder = str(tmp_path / "incidents.parquet")
+    kinds = [
+        {},
+        {"area": F.col("area").cast("long"), "beat": F.lit(1)},
+        {"time_occ": F.expr("try_cast(trim(time_occ) as int)"), "beat": F.lit("north")},
+        {"area": F.lit("not a number"), "lat": F.col("lat").cast("string")},
+        {},
+    ]
+    for changed in kinds:
+        raw.withColumns(changed).coalesce(1).write.mode("append").parquet(folder) if changed else raw.coalesce(1).write.mode("append").parquet(folder)
+    typed = jobs.load_incidents(spark, str(tmp_path), str(tmp_path / "out"))
+    assert typed.count() == 5 * raw.count()
+    assert typed.schema["area"].dataType.simpleString() == "int" and typed.schema["lat"].dataType.simpleString() == "double"
+    known = raw.where("area is not null").count()
+    assert typed.where("area is not null").count() == 4 * known
+    assert {r.beat for r in typed.select("beat").distinct().collect()} == {None, "1", "north"}
+    want = type_incidents(raw).groupBy("time_occ").count().withColumn("count", F.col("count") * 5)
+    assert_same_rows(typed.groupBy("time_occ").count().collect(), want.collect())
+
+
+def test_large_csv_files_are_split_where_values_have_no_line_breaks(spark, tmp_path):
+    spark.range(20_000).selectExpr("id as dr_no", "'STREET' as premis_desc").coalesce(1).write.option("header", True).csv(str(tmp_path / "incidents.csv"))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+        assert catalog.raw_incidents(spark, str(tmp_path)).rdd.getNumPartitions() == 1
+        spark.conf.set(LINE_BREAKS, "false")
+        split = catalog.raw_incidents(spark, str(tmp_path))
+        assert split.rdd.getNumPartitions() > 4
+        assert split.agg(F.sum("dr_no")).first()[0] == sum(range(20_000))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        spark.conf.unset(LINE_BREAKS)
+
+
+def test_completed_points_join_the_zip_reports(spark, data_root, tmp_path):
+    source, out = f"{data_root}/sf0.001", str(tmp_path)
+    missing = jobs.complete_geocodes(spark, source, out).agg(F.sum("incident_count")).first()[0]
+    before, after = (
+        jobs.incidents_by_zip_year(spark, source, out, **more).where("zip is null").agg(F.sum("incident_count")).first()[0]
+        for more in ({}, {"more": {"geocodes": f"{out}/complete_geocodes"}})
+    )
+    assert missing > 0 and after < before
+
+
+def test_rejected_rows_stay_in_the_typed_table(spark, data_root, tmp_path):
+    source = f"{data_root}/sf0.001"
+    rejects = jobs.incident_parse_rejects(spark, source, str(tmp_path))
+    typed = read_table(spark, str(tmp_path / "incidents_typed"))
+    dates = rejects.where("column_name = 'date_occ'").select("dr_no").distinct()
+    assert typed.count() == catalog.raw_incidents(spark, source).count()
+    assert typed.join(dates, "dr_no").where("date_occ is null").select("dr_no").distinct().count() == dates.count() > 0
+
+
 def test_reports_read_csv_extracts(spark, data_root, tmp_path):
     source = f"{data_root}/sf0.001"
     for name in ("incidents", "geocodes", "income", "stations"):

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from patrolscope.plans import calendar, day_parts, distances, quality
 from patrolscope.sources import catalog
-from patrolscope.sources.sinks import read_table
+from patrolscope.sources.sinks import committed_versions, read_table
 from patrolscope.sources.typed import type_incidents
 from patrolscope.streaming import jobs as stream_jobs
 from patrolscope.streaming import upsert
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, duckdb_rows
 
 
 @pytest.fixture(scope="module")
@@ -64,39 +64,41 @@ def test_assigned_distance_stream(spark, odd, scratch_dir):
 
 def test_upsert_stream_and_replay(spark, odd, scratch_dir):
     t = _land_and_run(spark, odd, scratch_dir, lambda l, tb, c: stream_jobs.latest_report_upsert_stream(spark, l, tb, c))
-    current = upsert.read_current(spark, t)
-    want = quality.latest_report_per_number(catalog.raw_incidents(spark, odd))
-    assert_same_rows(current.collect(), want.collect())
-    # A replayed batch (same id, same rows) leaves the same table as one merge.
-    nxt = upsert.committed_snapshots(spark, t)[-1] + 1
-    batch = catalog.raw_incidents(spark, odd).limit(50)
-    upsert.merge_latest(batch, t, nxt)
-    once = sorted(tuple(r) for r in upsert.read_current(spark, t).collect())
-    upsert.merge_latest(batch, t, nxt)
-    twice = sorted(tuple(r) for r in upsert.read_current(spark, t).collect())
-    assert once == twice
-    assert once == sorted(tuple(r) for r in current.collect())
-
-
-def test_upsert_compaction_keeps_the_same_rows(spark, odd, scratch_dir):
-    raw = catalog.raw_incidents(spark, odd)
-    table = os.path.join(scratch_dir, uuid.uuid4().hex)
-    # Five batches in loaded_at order; a large ratio keeps deltas beside the first base.
-    secs = F.unix_seconds("loaded_at")
-    cuts = [None, *raw.select(secs.alias("s")).approxQuantile("s", [0.2, 0.4, 0.6, 0.8], 0.0), None]
-    for b, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (secs >= lo)
-        if hi is not None:
-            cond = cond & (secs < hi)
-        upsert.merge_latest(raw.where(cond), table, b, compact_ratio=10.0)
-    got = upsert.read_current(spark, table).collect()
-    assert_same_rows(got, quality.latest_report_per_number(raw).collect())
-    # The first base folds the first two batches; later deltas stay below ten times its size.
-    assert len(os.listdir(os.path.join(table, "bases"))) == 1
-    paths, base = upsert._current_parts(spark, table)
-    assert base == 1 and len(paths) == 4
+    current = read_table(spark, t).collect()
+    assert_same_rows(current, quality.latest_report_per_number(catalog.raw_incidents(spark, odd)).collect())
+    # The last batch again, under its name: another copy of the same version with the same rows.
+    number, path = committed_versions(spark, t)[-1]
+    name = path.rsplit("/", 1)[-1].split("-")[1]
+    upsert.merge_latest(catalog.raw_incidents(spark, odd), t, name)
+    assert committed_versions(spark, t)[-1][0] == number
+    assert sorted(map(str, read_table(spark, t).collect())) == sorted(map(str, current))
+
+
+def test_corrections_move_their_reports(spark, odd, scratch_dir, data_root):
+    start = lambda l, tb, c: stream_jobs.corrected_counts_stream(spark, l, tb, c, max_files_per_trigger=2)
+    got = read_table(spark, _land_and_run(spark, odd, scratch_dir, start)).collect()
+    assert_same_rows(got, duckdb_rows(odd, quality.CORRECTED_COUNTS_SQL))
+
+
+def test_corrections_in_any_order(spark, scratch_dir):
+    # Made-up reports: (number, area, status, day on which it was loaded), newest first.
+    rows = [(1, 3, "AA", 9), (2, None, None, 1), (1, 3, "IC", 2), (3, 3, "IC", 5), (3, 4, "IC", 5), (1, 3, "IC", 2)]
+    table = spark.createDataFrame(rows, "dr_no long, area int, status string, day int")
+    table = table.withColumn("loaded_at", F.timestamp_seconds(F.col("day") * 86_400))
+    run = os.path.join(scratch_dir, uuid.uuid4().hex)
+    for day in (9, 1, 5, 2):
+        table.where(F.col("day") == day).drop("day").coalesce(1).write.mode("append").parquet(f"{run}/landing")
+        stream_jobs.corrected_counts_stream(spark, f"{run}/landing", f"{run}/table", f"{run}/checkpoint").awaitTermination()
+    found = {tuple(r) for r in read_table(spark, f"{run}/table").collect()}
+    assert found == {(3, "AA", 1), (None, None, 1), (4, "IC", 1)}
+
+
+def test_a_wider_schema_keeps_extra_columns(spark, odd, scratch_dir):
+    run = os.path.join(scratch_dir, uuid.uuid4().hex)
+    raw = catalog.raw_incidents(spark, odd).limit(20).withColumn("beat", F.lit(7))
+    raw.write.parquet(f"{run}/landing")
+    stream_jobs.load_incidents_stream(spark, f"{run}/landing", f"{run}/table", f"{run}/checkpoint", schema=raw.schema).awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{run}/table").collect(), type_incidents(raw).collect())
 
 
 def test_watermarked_daily_counts(spark, odd, scratch_dir):
@@ -124,9 +126,9 @@ def test_streams_in_many_small_batches(spark, odd, scratch_dir):
         spark, odd, scratch_dir,
         lambda l, tb, c: stream_jobs.latest_report_upsert_stream(spark, l, tb, c, max_files_per_trigger=1),
     )
-    assert len(upsert.committed_snapshots(spark, t)) >= 3
+    assert len(committed_versions(spark, t)) >= 3
     want = quality.latest_report_per_number(catalog.raw_incidents(spark, odd))
-    assert_same_rows(upsert.read_current(spark, t).collect(), want.collect())
+    assert_same_rows(read_table(spark, t).collect(), want.collect())
 
 
 def test_watermark_closes_days_with_exact_counts(spark, scratch_dir):
@@ -174,7 +176,7 @@ def test_a_new_checkpoint_goes_on_with_the_same_tables(spark, odd, scratch_dir):
         part.write.parquet(landing)
         for table, start in ((merged, stream_jobs.latest_report_upsert_stream), (counts, stream_jobs.monthly_counts_stream)):
             start(spark, landing, table, os.path.join(scratch_dir, f"again-{os.path.basename(table)}{n}")).awaitTermination()
-    assert upsert.read_current(spark, merged).count() == raw.select("dr_no").distinct().count()
+    assert read_table(spark, merged).count() == raw.select("dr_no").distinct().count()
     assert read_table(spark, counts).selectExpr("sum(incident_count)").first()[0] == parts[1].count()
 
 
