@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from patrolscope.llm.storage import stored
 from patrolscope.llm.word_arrays import find_words, text_slices, window_hashes
 
 WINDOW_WORDS = 13
@@ -152,7 +153,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     """
     context = docs.sparkSession.sparkContext
     out = docs.withColumn("_scanned", F.col(text).cast("string")).withColumn(found, F.lit(None).cast(_FOUND))
-    for windows in window_sets(benchmark, item, benchmark_text, windows_per_set):
+    for at, windows in enumerate(window_sets(benchmark, item, benchmark_text, windows_per_set)):
+        if at:
+            out = stored(out, "scanned-documents")  # so that a task holds one set at a time
         out = out.mapInArrow(_scan(context.broadcast(windows)), out.schema)
     return out
 

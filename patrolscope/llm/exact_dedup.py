@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolscope.llm.storage import ROW_KEY, stored, with_row_key, work_folder
+from patrolscope.llm.storage import ROW_KEY, only_rows, stored, with_row_key, without_rows, work_folder
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _STATE_SETTINGS = {
@@ -66,8 +66,7 @@ def compared(docs: DataFrame, copies: DataFrame, text: str = "text") -> DataFram
     they hold and pass on two texts per digest, however many copies there are.
     """
     texts = with_row_key(docs).select(ROW_KEY, normalised(F.col(text)).alias("text"))
-    texts = texts.join(copies.select(ROW_KEY), ROW_KEY, "left_semi")
-    checked = texts.groupBy(F.unhex(F.sha2("text", 256)).alias("digest")).agg((F.min("text") == F.max("text")).alias("same"))
+    checked = only_rows(texts, copies).groupBy(F.unhex(F.sha2("text", 256)).alias("digest")).agg((F.min("text") == F.max("text")).alias("same"))
     same = F.when(F.col("same"), True).otherwise(F.raise_error(F.lit("two different texts have one SHA-256 digest")))
     return checked.where(same).select("digest")
 
@@ -93,7 +92,7 @@ def drop_exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_i
     """One document of each group of equal texts, that with the greatest key; its columns stay as they are."""
     rows = with_row_key(docs)
     found = exact_duplicates(rows, key, text)
-    return rows.join(found.select(F.col(f"keep.{ROW_KEY}").alias(ROW_KEY)), ROW_KEY, "left_semi").select(*docs.columns)
+    return without_rows(rows, found.where(F.col(ROW_KEY) != F.col(f"keep.{ROW_KEY}"))).select(*docs.columns)
 
 
 def exact_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:

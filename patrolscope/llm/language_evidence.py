@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolscope.llm.storage import ROW_KEY, stored, with_row_key
+from patrolscope.llm.storage import ROW_KEY, looked_up, stored, with_row_key, without_rows
 from patrolscope.llm.word_arrays import WORD_BYTE, text_slices
 
 UNKNOWN = "und"
@@ -152,13 +152,15 @@ def identify_languages(rows: DataFrame, kept: list[str]) -> DataFrame:
     """The columns ``kept`` with language, probability and accepted, for rows with text, declared and host.
 
     Any of the three may be null. A text without letters, or one that is best
-    explained by no language, isn't accepted; its language is ``und``. Without any declared
-    language nothing is known and nothing is accepted.
+    explained by no language, has the language ``und``. It is accepted all the same if it may
+    be in a language that could not be learned: one that declares none, or one of which there
+    is too little text. Texts without letters, and those that declare a known language but
+    don't look like any, are not accepted.
     """
     host = F.lower("host")
     rows = rows.select(
         *(F.col(c).alias(f"_kept{i}") for i, c in enumerate(kept)),
-        F.regexp_extract(F.lower("declared"), "^[a-z]{2,3}", 0).alias("declared"),
+        F.coalesce(F.regexp_extract(F.lower("declared"), "^[a-z]{2,3}", 0), F.lit("")).alias("declared"),
         host.alias("host"),
         F.substring_index(host, ".", -2).alias("domain"),
         F.when(host.contains("."), F.substring_index(host, ".", -1)).alias("suffix"),
@@ -168,6 +170,7 @@ def identify_languages(rows: DataFrame, kept: list[str]) -> DataFrame:
     classes = len(languages) + 1
     narrow = rows.drop("text").withColumns({"heard": F.array(F.lit(0.0)), "sounds": F.lit(None).cast("int"), "triples": F.lit(0).cast("long")})
     rows = stored(rows.mapInArrow(_hear(likelihoods, shares, narrow.columns), narrow.schema), "evidence")
+    rows = rows.withColumn("may_be_unlearned", (F.col("triples") > 0) & ~F.col("declared").isin(languages))
     known = F.lit(1 - UNKNOWN_SHARE) / max(1, len(languages))
     equal = F.array(*[known] * len(languages), F.lit(UNKNOWN_SHARE))
     overall = _votes(rows, classes).select(_smoothed(F.col("votes"), equal, HOST_STRENGTH).alias("shares")).first()
@@ -178,7 +181,7 @@ def identify_languages(rows: DataFrame, kept: list[str]) -> DataFrame:
     priors = by_host.join(by_domain, "domain").select("host", _smoothed(F.col("votes"), F.col("of_domain"), HOST_STRENGTH).alias("prior"))
     suffixes = _share_of_value(rows.where("suffix is not null"), "suffix", classes)
     declarations = _share_of_value(rows, "declared", classes)
-    fused = rows.join(priors, "host", "left").join(suffixes, "suffix", "left").join(declarations, rows["declared"].eqNullSafe(declarations["declared"]), "left")
+    fused = looked_up(looked_up(looked_up(rows, priors, "host"), suffixes, "suffix"), declarations, "declared")
     silent = F.array(*[F.lit(0.0)] * classes)
     log_prior = F.transform(F.coalesce("prior", everywhere), lambda p: F.log(p))
     evidence = reduce(_plus, [F.col("heard"), log_prior, F.coalesce("suffix_share", silent), F.coalesce("declared_share", silent)])
@@ -188,7 +191,7 @@ def identify_languages(rows: DataFrame, kept: list[str]) -> DataFrame:
     language = F.when(F.col("triples") > 0, language).otherwise(UNKNOWN)
     return fused.select(
         *(F.col(f"_kept{i}").alias(c) for i, c in enumerate(kept)),
-        language.alias("language"), (1 / sum_of_all).alias("probability"), (language != UNKNOWN).alias("accepted"),
+        language.alias("language"), (1 / sum_of_all).alias("probability"), ((language != UNKNOWN) | F.col("may_be_unlearned")).alias("accepted"),
     )
 
 
@@ -208,10 +211,15 @@ def document_evidence(docs: DataFrame) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """The documents in a language that could be identified, with their own columns."""
+    """The documents without those that are in no language, with their own columns.
+
+    A document goes if it has no letters, or if it says that it is in a language that the
+    others show and isn't like any of them. Where languages can't be learned, all with
+    letters stay.
+    """
     rows = with_row_key(docs)
     found = identify_languages(document_evidence(rows), [ROW_KEY])
-    return rows.join(found.where("not accepted"), ROW_KEY, "left_anti").select(*docs.columns)
+    return without_rows(rows, found.where("not accepted")).select(*docs.columns)
 
 
 def text_languages(spark: SparkSession, source_dir: str) -> DataFrame:

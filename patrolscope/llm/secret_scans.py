@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patrolscope.llm.ledger import all_batches, append_batch, one_batch
-from patrolscope.llm.storage import ROW_KEY, stored, with_row_key, without_rows
+from patrolscope.llm.storage import ROW_KEY, only_rows, stored, with_row_key, without_rows
 from patrolscope.operators.joins import salted_left_join
 
 
@@ -97,8 +97,8 @@ def scan_delivery(docs: DataFrame, ledger: str, delivery: str, rules: tuple[Rule
     scans = _scanned(without_rows(texts, others).select(blob, "text"), list(rules))
     # As many turns as there are different sets of rules that known texts lack.
     for (lacking,) in blobs.where(~new).select("missing").distinct().collect():
-        again = blobs.where(F.col("missing") == F.array(*map(F.lit, lacking))).select("blob", ROW_KEY)
-        scans = scans.union(_scanned(texts.join(again, ROW_KEY), [names[name] for name in lacking]))
+        again = blobs.where(F.col("missing") == F.array(*map(F.lit, lacking)))
+        scans = scans.union(_scanned(only_rows(texts, again).select(blob, "text"), [names[name] for name in lacking]))
     append_batch(scans, f"{ledger}/scans", f"{delivery} {' '.join(sorted(names))}")
 
 

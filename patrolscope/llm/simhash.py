@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patrolscope.llm.components import component_roots
-from patrolscope.llm.storage import ROW_KEY, stored, with_row_key
+from patrolscope.llm.storage import ROW_KEY, looked_up, stored, with_row_key, without_rows
 
 SHINGLE_WORDS = 4
 MOST_BITS = 4
@@ -129,7 +129,7 @@ def near_duplicates(docs: DataFrame, key: str, text: str = "text", shingle_words
     rooted = classes.join(roots, classes["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")
     )
-    components = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component")), "root")
+    components = looked_up(rooted, rooted.groupBy("root").agg(F.min("least").alias("component")), "root")
     return rows.join(components.select("fingerprint", "component"), "fingerprint").select("key", "fingerprint", "component")
 
 
@@ -138,8 +138,7 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
     rows = with_row_key(docs)
     order = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.col(ROW_KEY).alias("row"))
     found = near_duplicates(rows.select(order.alias("_order"), F.col(text)), "_order", text)
-    keep = found.where("key = component").select(F.col("key.row").alias(ROW_KEY))
-    return rows.join(keep, ROW_KEY, "left_semi").select(*docs.columns)
+    return without_rows(rows, found.where("key <> component").select(F.col("key.row").alias(ROW_KEY))).select(*docs.columns)
 
 
 def near_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:

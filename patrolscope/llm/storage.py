@@ -12,6 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patrolscope.operators.joins import MAX_BROADCAST_ROWS, salted_left_join
+
 ROW_KEY = "_row_key"
 #: A list of rows up to this length, some 40 bytes each, is sent to every task.
 MOST_ROWS_SENT = 1_000_000
@@ -46,12 +48,30 @@ def with_row_key(df: DataFrame) -> DataFrame:
         return stored(df, "rows").select("*", place.alias(ROW_KEY))
 
 
+def _joined_by_row(rows: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
+    """Joins on ``_row_key``. While few rows are chosen, the list of them moves, not ``rows``."""
+    file, row = F.xxhash64(f"{ROW_KEY}.file"), F.col(f"{ROW_KEY}.row")
+    places = stored(chosen.select(file.alias("_chosen_file"), row.alias("_chosen_row")), "chosen-rows")
+    places = F.broadcast(places) if places.count() <= MOST_ROWS_SENT else places.hint("merge")
+    return rows.join(places, (file == F.col("_chosen_file")) & (row == F.col("_chosen_row")), how)
+
+
 def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``rows`` without those whose ``_row_key`` is in ``dropped``.
+    """``rows`` without those whose ``_row_key`` is in ``dropped``."""
+    return _joined_by_row(rows, dropped, "left_anti")
+
 
-    While few are dropped, the others stay where they are and only the list moves.
+def only_rows(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``_row_key`` is in ``chosen``."""
+    return _joined_by_row(rows, chosen, "left_semi")
+
+
+def looked_up(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """Left join to a table of one row per key, which is sent to every task if it is small.
+
+    Otherwise both are shuffled, and keys that many rows have are split over tasks.
     """
-    file, row = F.xxhash64(f"{ROW_KEY}.file"), F.col(f"{ROW_KEY}.row")
-    places = stored(dropped.select(file.alias("_dropped_file"), row.alias("_dropped_row")), "dropped-rows")
-    places = F.broadcast(places) if places.count() <= MOST_ROWS_SENT else places.hint("merge")
-    return rows.join(places, (file == F.col("_dropped_file")) & (row == F.col("_dropped_row")), "left_anti")
+    table = stored(table, "lookup")
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), [*keys], "left")
+    return salted_left_join(rows, table, [*keys])

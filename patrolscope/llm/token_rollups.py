@@ -4,25 +4,24 @@ A change has the state of a document before and after: an insert has no before,
 delete no after, a revised document both. Each state is a signed contribution to the
 totals of its source, language and tokenizer version, so totals only ever add up.
 
-A batch is committed as one small file of contributions under the batch's name. A batch
-that is committed again, say by a job that was started anew, is read once.
+A batch is committed as a small table of contributions under the batch's name. A batch
+that is committed again, say by a job that was started anew, counts once.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolscope.llm.storage import stored, work_folder
-from patrolscope.llm.tokens import ID_BYTES, word_tokenizer, word_tokenizer_path
+from patrolscope.llm.ledger import all_batches, append_batch
+from patrolscope.llm.tokens import ID_BYTES, word_tokenizer
 
 GROUP = ["source", "lang", "tokenizer"]
-LEDGER = "batch string, attempt string, source string, lang string, tokenizer string, documents long, tokens long"
+LEDGER = "source string, lang string, tokenizer string, documents long, tokens long"
 STATE = "struct<source: string, lang: string, tokenizer: string, tokens: bigint>"
 
 
@@ -51,27 +50,16 @@ def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
 def commit_batch(changes: DataFrame, ledger: str, batch: str) -> None:
     """Adds the contributions of ``changes(before, after)`` to the totals in the folder ``ledger``.
 
-    The contributions, a row per group, are one file, which is there wholly or not at all.
+    A batch that is there already is left as it is.
     """
     signed = F.array(F.struct(F.lit(-1).alias("sign"), F.col("before").alias("state")), F.struct(F.lit(1).alias("sign"), F.col("after").alias("state")))
     states = changes.select(F.inline(signed)).where("state is not null").select("sign", "state.*")
     sums = states.groupBy(*GROUP).agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
-    named = sums.select(F.lit(batch).alias("batch"), F.lit(uuid.uuid4().hex).alias("attempt"), *GROUP, "documents", F.coalesce("tokens", F.lit(0)).cast("long").alias("tokens"))
-    named.coalesce(1).write.mode("append").parquet(ledger)
+    append_batch(sums.select(*GROUP, "documents", F.coalesce("tokens", F.lit(0)).cast("long").alias("tokens")), ledger, batch)
 
 
 def token_totals(spark: SparkSession, ledger: str) -> DataFrame:
     """(source, lang, tokenizer, documents, tokens) after all committed batches; groups that are empty again are left out."""
-    rows = spark.read.schema(LEDGER).parquet(ledger)
-    first = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    totals = rows.join(first, ["batch", "attempt"]).groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+    totals = all_batches(spark, ledger, LEDGER).groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
     return totals.where("documents <> 0 or tokens <> 0")
 
-
-def corpus_token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Starts totals with all documents as the first batch and returns them."""
-    docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    counted = stored(count_tokens(docs, word_tokenizer_path()), "token-counts")
-    ledger = work_folder(spark, "token-totals")
-    commit_batch(counted.select(F.lit(None).cast(STATE).alias("before"), F.col("state").alias("after")), ledger, "first")
-    return token_totals(spark, ledger)

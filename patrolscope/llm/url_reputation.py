@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolscope.llm.storage import stored
+from patrolscope.llm.storage import looked_up, stored
 
 #: (verdict, host and path). A rule holds for the host and its subdomains, for paths that begin with its own.
 RULES = (
@@ -24,6 +24,8 @@ RULES = (
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 )
+#: Suffixes of several labels under which anybody can register a domain.
+LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "org.au", "co.nz", "co.jp", "co.in", "co.za", "com.br", "com.mx")
 #: A host is blocked if its share of blocked pages exceeds the threshold by this many standard deviations.
 BLOCKED_SHARE = 0.5
 DEVIATIONS = 1.645
@@ -52,9 +54,17 @@ def _fitting(host: Column, path: Column, rules: Sequence[tuple[str, str]], value
     return F.coalesce(*cases, F.lit(None).cast("string"))
 
 
-def domain_levels(host: Column) -> dict[str, Column]:
-    """The host, its registered domain (the last two labels) and its suffix (the last)."""
-    return {"host": host, "domain": F.substring_index(host, ".", -2), "suffix": F.substring_index(host, ".", -1)}
+def domain_levels(host: Column, suffixes: Sequence[str] = LONG_SUFFIXES) -> dict[str, Column]:
+    """The host, its suffix (the longest of ``suffixes`` that fits, else the last label) and its registered domain.
+
+    The registered domain has one label more than the suffix.
+    """
+    suffix, domain = F.substring_index(host, ".", -1), F.substring_index(host, ".", -2)
+    for known in sorted(suffixes, key=len):
+        fits = (host == known) | host.endswith("." + known)
+        suffix = F.when(fits, F.lit(known)).otherwise(suffix)
+        domain = F.when(fits, F.substring_index(host, ".", -2 - known.count("."))).otherwise(domain)
+    return {"host": host, "domain": domain, "suffix": suffix}
 
 
 def _strength(groups: DataFrame, prior: Column) -> DataFrame:
@@ -74,7 +84,7 @@ def _strength(groups: DataFrame, prior: Column) -> DataFrame:
     return sums.select((1 / share - 1).alias("strength"))
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, suffixes: Sequence[str] = LONG_SUFFIXES) -> DataFrame:
     """(host, share, deviation): the posterior of each host's share of blocked pages.
 
     ``outcomes`` has a host and a boolean ``blocked``, null for pages without a label.
@@ -82,7 +92,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     """
     labelled = [F.count("blocked").alias("labelled"), F.coalesce(F.sum(F.col("blocked").cast("long")), F.lit(0)).alias("blocked")]
     again = [F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")]
-    by_host = stored(outcomes.groupBy("host").agg(*labelled).withColumns(domain_levels(F.col("host"))), "hosts")
+    by_host = stored(outcomes.groupBy("host").agg(*labelled).withColumns(domain_levels(F.col("host"), suffixes)), "hosts")
     by_domain = by_host.groupBy("domain", "suffix").agg(*again)
     by_suffix = by_domain.groupBy("suffix").agg(*again)
     # One page of either outcome is added to the whole, so that its share is never 0 or 1.
@@ -113,8 +123,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url:
         "_ruled": _fitting(host, path, rules, lambda rule: rule[0]),
     })
     reputation = host_reputation(rows.select(host.alias("host"), (F.col("_ruled") == "block").alias("blocked")))
-    reputation = reputation.select(F.col("host").alias("_known"), F.col("share").alias("_share"), F.col("deviation").alias("_deviation"))
-    judged = rows.join(reputation, host == F.col("_known"), "left")
+    reputation = reputation.select(F.col("host").alias("_host"), F.col("share").alias("_share"), F.col("deviation").alias("_deviation"))
+    judged = looked_up(rows, reputation, "_host")
     bad = F.col("_share") - DEVIATIONS * F.col("_deviation") > BLOCKED_SHARE
     own = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict", "blocked_share")]
     return judged.select(

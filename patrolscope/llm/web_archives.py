@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolscope.llm.storage import work_folder
+from patrolscope.llm.storage import looked_up, work_folder
 
 #: Payloads from this many bytes on are stored once.
 REVISIT_BYTES = 1000
@@ -250,9 +250,9 @@ def with_revisits(pages: DataFrame, key: str, payload: str) -> DataFrame:
     long = F.octet_length(payload) >= REVISIT_BYTES
     rows = pages.withColumn("_digest", F.when(long, F.sha2(F.col(payload), 256)))
     groups = rows.where(F.col("_digest").isNotNull()).groupBy("_digest").agg(F.max(key).alias("_keeper"), F.count("*").alias("_rows"))
-    shared = groups.where(F.col("_rows") > 1).drop("_rows")
-    refers = F.when(F.col("_keeper").isNotNull() & ~F.col("_keeper").eqNullSafe(F.col(key)), F.col("_keeper"))
-    return rows.join(shared, "_digest", "left").withColumn("refers_to", refers).drop("_digest", "_keeper")
+    shared = groups.where((F.col("_rows") > 1) & F.col("_keeper").isNotNull()).drop("_rows")
+    refers = F.when(~F.col("_keeper").eqNullSafe(F.col(key)), F.col("_keeper"))
+    return looked_up(rows, shared, "_digest").withColumn("refers_to", refers).drop("_digest", "_keeper")
 
 
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
