@@ -15,7 +15,7 @@ from patrolscope.llm.storage import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in no language that could be identified."""
+    """Drops documents that are in no language."""
     return language_evidence.drop_unidentified(docs)
 
 
