@@ -32,6 +32,7 @@ from patrolscope.plans import (
     places,
     profiles,
     quality,
+    station_areas,
 )
 from patrolscope.plans import enriched as enriched_plans
 from patrolscope.plans import shared_counts
@@ -301,6 +302,9 @@ station_workload_by_year = _report_job(
 station_closure_impact = _report_job(
     "station_closure_impact", distances.station_closure_impact, "incidents", "stations"
 )
+balanced_station_areas = _report_job(
+    "balanced_station_areas", station_areas.balanced_station_areas, "incidents", "stations"
+)
 firearm_station_pairs = _report_job("firearm_station_pairs", distances.firearm_station_pairs, "incidents", "stations")
 station_pair_distances = _report_job("station_pair_distances", distances.station_pair_distances, "stations")
 approx_distance_quantiles_by_division = _report_job(
