@@ -27,6 +27,7 @@ from patrolscope.sources.schemas import RAW_INCIDENTS
 from patrolscope.sources.sinks import batch_version, write_version
 from patrolscope.sources.typed import type_incidents
 from patrolscope.streaming import upsert
+from patrolscope.streaming.repeat_alerts import repeat_alerts
 
 SECONDS_PER_DAY = 86_400
 
@@ -189,6 +190,18 @@ def corrected_counts_stream(
     return _complete(latest, table_dir, checkpoint_dir, "corrected_counts", available_now, shape=quality.count_current_status)
 
 
+def _occurred(typed: DataFrame) -> DataFrame:
+    """Adds ``occurred_at``, the start of the day of occurrence, as event time.
+
+    Days are counted from the epoch, so the session's time zone doesn't shift them. A date
+    after the row's arrival is a typing error; it is left out, as it would close the days before it.
+    """
+    day_number = F.unix_date("date_occ")
+    arrived = F.floor(F.unix_seconds("loaded_at") / SECONDS_PER_DAY) + 1
+    possible = typed.where(F.col("loaded_at").isNull() | (day_number <= arrived))
+    return possible.withColumn("occurred_at", F.timestamp_seconds(day_number * SECONDS_PER_DAY))
+
+
 def daily_counts_watermarked_stream(
     spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, lateness: str = "30 days",
     available_now: bool = True,
@@ -199,13 +212,7 @@ def daily_counts_watermarked_stream(
 
     Each closed day is appended once, with its final count.
     """
-    typed = type_incidents(incident_stream(spark, landing_dir, max_files_per_trigger))
-    # Days are counted from the epoch, so the session's time zone doesn't shift them. A date
-    # after the row's arrival is a typing error; it must not close the days before it.
-    day_number = F.unix_date("date_occ")
-    arrived = F.floor(F.unix_seconds("loaded_at") / SECONDS_PER_DAY) + 1
-    possible = typed.where(F.col("loaded_at").isNull() | (day_number <= arrived))
-    occurred = possible.withColumn("occurred_at", F.timestamp_seconds(day_number * SECONDS_PER_DAY))
+    occurred = _occurred(type_incidents(incident_stream(spark, landing_dir, max_files_per_trigger)))
     daily = (
         occurred.withWatermark("occurred_at", lateness)
         .groupBy(F.window("occurred_at", "1 day"))
@@ -213,3 +220,13 @@ def daily_counts_watermarked_stream(
         .select(F.date_from_unix_date((F.unix_seconds("window.start") / SECONDS_PER_DAY).cast("int")).alias("day"), "incident_count")
     )
     return _append(daily, table_dir, checkpoint_dir, "daily_counts", available_now)
+
+
+def repeat_alerts_stream(
+    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, lateness: str = "30 days",
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Appends an alert as soon as a point has three reports within 14 days; a restart repeats none."""
+    occurred = _occurred(type_incidents(incident_stream(spark, landing_dir, max_files_per_trigger)))
+    return _append(repeat_alerts(occurred, lateness), table_dir, checkpoint_dir, "repeat_alerts", available_now)
