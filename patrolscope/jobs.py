@@ -33,6 +33,7 @@ from patrolscope.plans import (
     profiles,
     quality,
     station_areas,
+    street_names,
 )
 from patrolscope.plans import enriched as enriched_plans
 from patrolscope.plans import shared_counts
@@ -271,6 +272,8 @@ descent_income_by_year = _report_job(
     "descent_income_by_year", income_cohorts.descent_income_by_year, "incidents", "geocodes", "income"
 )
 
+street_name_groups = _report_job("street_name_groups", street_names.street_name_groups, "incidents")
+
 # Distances to stations.
 firearm_incidents = _report_job("firearm_incidents", distances.firearm_incidents, "incidents")
 incident_assigned_distance = _report_job(
