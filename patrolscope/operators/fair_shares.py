@@ -202,15 +202,15 @@ def fair_shares(points: DataFrame, places: list[tuple[float, float]], within: fl
     if not 0 < len(places) <= MAX_SITES:
         raise ValueError(f"points can be divided among 1 to {MAX_SITES} places, not {len(places)}")
     points = scratch_table(_measured(points, places), "measured")
-    nearest = F.greatest(F.array_min("metres"), F.lit(0))
-    total, near = points.agg(F.coalesce(F.sum("weight"), F.lit(0)), F.sum(F.col("weight") * nearest)).first()
+    farthest = F.greatest(F.array_max("metres"), F.lit(1)).cast("double")
+    total, far = points.agg(F.coalesce(F.sum("weight"), F.lit(0)), F.sum(F.col("weight") * farthest)).first()
     share = -(-total // len(places))
     unused, prices = share * len(places) - total, np.zeros(len(places))
-    spread, reach = max(1.0, near / total) if total else 1.0, 8.0
-    strict = spread / 64
+    # Prices differ by distances between sites, which the first spread has to be able to reach.
+    spread, reach = far / total / 4 if total else 1.0, 8.0
     while total:
         prices, least = _even_prices(points, share, unused, prices, spread)
-        if spread <= strict:
+        if spread <= max(1.0, least / total / 50):
             found = _divided(points, share, unused, prices, reach * spread)
             if found is None:
                 reach *= 2

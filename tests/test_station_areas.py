@@ -58,6 +58,16 @@ def test_total_distance_is_almost_the_least(spark, count, busy):
     assert sum(row.incident_count * row.distance_km * 1000 for row in found) <= 1.01 * least_total(points, places) + 0.5
 
 
+def test_incidents_that_all_lie_at_one_station(spark):
+    places = [(34.0, -118.0), (34.1, -118.0), (34.0, -118.3)]
+    incidents = spark.createDataFrame([(i, *places[0]) for i in range(30)], INCIDENT)
+    stations = spark.createDataFrame([(i, *place) for i, place in enumerate(places)], STATION)
+    found = balanced_station_areas(incidents, stations).collect()
+    assert sorted((r.station_id, r.incident_count, round(r.distance_km * 1000)) for r in found) == [
+        (i, 10, metres(places[0], place)) for i, place in enumerate(places)
+    ]
+
+
 def test_odd_tables(spark):
     incidents = spark.createDataFrame([(1, 34.0, -118.0), (None, 34.0, -118.0), (2, 95.0, -118.0)], INCIDENT)
     one = spark.createDataFrame([(3, 34.0, -118.0)], STATION)
