@@ -108,8 +108,9 @@ def near_fingerprints(fingerprints: DataFrame, most_bits: int = MOST_BITS) -> Da
     skipped = _skipped_positions(F.col("a.mask"))
     # A pair meets under every choice of its shared bytes; it counts where these are its lowest ones.
     first_meeting = _differing_bytes(differing).bitwiseAND(skipped) == skipped
+    # The index is many times as large as the file that it is made from, by whose size a join would be chosen.
     return a.join(
-        b,
+        b.hint("merge"),
         (F.col("a.mask") == F.col("b.mask")) & (F.col("a.bytes") == F.col("b.bytes")) & (F.col("a.fp") < F.col("b.fp"))
         & (F.bit_count(differing) <= most_bits) & (tally >= shared) & first_meeting,
     ).select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b"))
