@@ -131,7 +131,9 @@ def near_duplicates(docs: DataFrame, key: str, text: str = "text", shingle_words
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")
     )
     components = looked_up(rooted, rooted.groupBy("root").agg(F.min("least").alias("component")), "root")
-    return rows.join(components.select("fingerprint", "component"), "fingerprint").select("key", "fingerprint", "component")
+    # Keys may be far wider than their files suggest, so the components are never sent to every task.
+    components = components.select("fingerprint", "component").hint("merge")
+    return rows.join(components, "fingerprint").select("key", "fingerprint", "component")
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:

@@ -85,3 +85,13 @@ def test_near_duplicates(odd_docs):
     close = (fingerprints[1] ^ fingerprints[6]).bit_count() <= 4
     assert Counter(r.doc_id for r in kept.collect()) == Counter([1, 3, 5, 9, None] + [6] * (not close))
     assert simhash.drop_near_duplicates(odd_docs.limit(0)).count() == 0
+
+
+def test_the_fingerprint_index_is_never_sent_to_every_task(spark):
+    pairs = simhash.near_fingerprints(spark.range(100).select("id"))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_components_are_joined_by_shuffle(odd_docs):
+    found = simhash.near_duplicates(odd_docs, "doc_id")
+    assert "SortMergeJoin [fingerprint" in found._jdf.queryExecution().executedPlan().toString()
