@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -43,3 +44,10 @@ def test_stream_misses_no_burst_and_repeats_no_alert(spark, data_root, tmp_path)
             enough = len({number for other, number in rows if day - 14 < other <= day}) >= 3
             assert enough or day not in days
             assert not enough or any(abs(day - other) < 14 for other in days)
+
+
+def test_a_busy_point_takes_time_in_proportion_to_its_reports():
+    reports = {(day, 3 * day + at) for day in range(8_000) for at in range(3)}
+    began = time.process_time()
+    assert len(list(new_alerts(reports, [], 14, 3))) == 572
+    assert time.process_time() - began < 2
