@@ -175,3 +175,11 @@ def test_incidents_nearer_to_another_station(spark):
             (4, day, 30, "W", 34.0, -118.0, None, 9), (5, day, 30, "W", 0.0, -118.0, None, 1)]
     found = {tuple(r) for r in distances.nearest_vs_assigned_by_division(spark.createDataFrame(rows, INCIDENT_DDL), stations).collect()}
     assert found == {("ONE", 2, 1, 0.5), ("TWO", 1, 0, 0.0)}
+
+
+def test_current_reports_are_sorted_once(spark, data_root):
+    from patrolscope.plans.quality import latest_report_per_number
+    from patrolscope.sources import catalog
+
+    latest = latest_report_per_number(catalog.raw_incidents(spark, f"{data_root}/sf0.001"))
+    assert latest._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
