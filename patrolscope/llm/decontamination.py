@@ -115,48 +115,58 @@ def window_sets(benchmark: DataFrame, item: str = "item_id", text: str = "text",
         yield WindowSet(dict(found))
 
 
-def _scan(shared: Broadcast):
-    """Adds a set's hits to those in the last column."""
+def _scan(shared: Broadcast, text: str):
+    """Adds a set's hits in column ``text`` to those in the last column.
+
+    A batch may hold many long texts, so it goes back slice by slice.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, before = batch.column(batch.num_columns - 2), batch.column(batch.num_columns - 1)
-            n_words, spans, items = [], [], []
-            for first, data, offsets in text_slices(text):
+            for first, data, offsets in text_slices(batch.column(text)):
+                part = batch.slice(first, len(offsets) - 1)
+                before = part.column(part.num_columns - 1)
                 counts, found = shared.value.hits(data, offsets)
-                n_words += counts.tolist()
-                for row in range(len(offsets) - 1):
+                spans, items = [], []
+                for row in range(len(part)):
                     new_spans, new_items = found.get(row, ((), set()))
-                    old = before[first + row].as_py() if before.null_count < len(before) else None
+                    old = before[row].as_py() if before.null_count < len(before) else None
                     if old and old["spans"]:
                         pairs = zip(old["spans"][::2], old["spans"][1::2], strict=True)
                         new_spans, new_items = joined([*pairs, *new_spans]), new_items | set(old["items"])
                     spans.append([place for span in new_spans for place in span])
                     items.append(sorted(new_items))
-            out = pa.StructArray.from_arrays(
-                [pa.array(n_words, pa.int64()), pa.array(spans, pa.list_(pa.int64())), pa.array(items, pa.list_(pa.string()))],
-                fields=list(_FOUND_ARROW),
-            )
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], out], names=batch.schema.names)
+                out = pa.StructArray.from_arrays(
+                    [pa.array(counts, pa.int64()), pa.array(spans, pa.list_(pa.int64())), pa.array(items, pa.list_(pa.string()))],
+                    fields=list(_FOUND_ARROW),
+                )
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], out], names=batch.schema.names)
 
     return scan
 
 
+def _scanned_column(docs: DataFrame, text: str) -> str:
+    """The column that is scanned: ``text`` itself, or ``_scanned`` for a copy as a string if it has another type."""
+    return text if dict(docs.dtypes).get(text) == "string" else "_scanned"
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
                   benchmark_text: str = "text", found: str = "_passages",
                   windows_per_set: int = WINDOWS_PER_SET) -> DataFrame:
     """Adds the struct ``found``: n_words, spans (start and end word in turn) and items of each document.
 
     All rows and columns stay. A null or empty text has no words and no hits, and an
-    empty benchmark has no passages. The last two columns are the text scanned, which
-    callers drop as ``_scanned``, and ``found``.
+    empty benchmark has no passages. ``found`` is the last column. A text that isn't a
+    string is scanned as one, in the column ``_scanned`` before it, which callers drop.
     """
     context = docs.sparkSession.sparkContext
-    out = docs.withColumn("_scanned", F.col(text).cast("string")).withColumn(found, F.lit(None).cast(_FOUND))
+    scanned = _scanned_column(docs, text)
+    out = docs if scanned == text else docs.withColumn(scanned, F.col(text).cast("string"))
+    out = out.withColumn(found, F.lit(None).cast(_FOUND))
     for at, windows in enumerate(window_sets(benchmark, item, benchmark_text, windows_per_set)):
         if at:
             out = stored(out, "scanned-documents")  # so that a task holds one set at a time
-        out = out.mapInArrow(_scan(context.broadcast(windows)), out.schema)
+        out = out.mapInArrow(_scan(context.broadcast(windows), scanned), out.schema)
     return out
 
 
@@ -180,25 +190,31 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text")
     return rows.where(~is_contaminated(F.col("_passages"))).select(*docs.columns)
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replaces each text that has spans by what lies outside them."""
-    for batch in batches:
-        kept = batch.column("_scanned").to_pylist()
-        for row, found in enumerate(batch.column("_passages").to_pylist()):
-            if found["spans"]:
-                data = kept[row].encode()
-                words = find_words(np.frombuffer(data, dtype=np.uint8), np.array([0, len(data)]))
-                cuts = [(int(words.starts[a]), int(words.ends[b - 1])) for a, b in zip(found["spans"][::2], found["spans"][1::2], strict=True)]
-                edges = [0, *(edge for cut in cuts for edge in cut), len(data)]
-                kept[row] = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)).decode()
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(kept, pa.string()), batch.columns[-1]], names=batch.schema.names)
+def _cut(text: str):
+    """Replaces each ``text`` that has spans by what lies outside them."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index(text)
+            kept = batch.column(at).to_pylist()
+            for row, found in enumerate(batch.column("_passages").to_pylist()):
+                if found["spans"]:
+                    data = kept[row].encode()
+                    words = find_words(np.frombuffer(data, dtype=np.uint8), np.array([0, len(data)]))
+                    cuts = [(int(words.starts[a]), int(words.ends[b - 1])) for a, b in zip(found["spans"][::2], found["spans"][1::2], strict=True)]
+                    edges = [0, *(edge for cut in cuts for edge in cut), len(data)]
+                    kept[row] = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)).decode()
+            yield batch.set_column(at, text, pa.array(kept, batch.column(at).type))
+
+    return cut
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """All documents, their benchmark passages cut out of the text."""
+    scanned = _scanned_column(docs, text)
     rows = find_passages(docs, benchmark, text)
-    rows = rows.mapInArrow(_cut, rows.schema)
-    return rows.select(*(F.col("_scanned").alias(c) if c == text else F.col(c) for c in docs.columns))
+    rows = rows.mapInArrow(_cut(scanned), rows.schema)
+    return rows.select(*(F.col(scanned).alias(c) if c == text else F.col(c) for c in docs.columns))
 
 
 def contamination_report(spark: SparkSession, source_dir: str) -> DataFrame:

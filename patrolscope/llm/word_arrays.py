@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+#: Arrays made for a slice take some 25 times its size, in each Python process of an executor.
+SLICE_BYTES = 1 << 20
 _BYTES = np.arange(256)
 _UPPER = (_BYTES >= 0x41) & (_BYTES <= 0x5A)
 _LOWERED = np.where(_UPPER, _BYTES + 32, _BYTES)
