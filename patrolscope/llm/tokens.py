@@ -14,8 +14,8 @@ import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-#: Most parts occur once, and a worker holds what it keeps, some 200 bytes each, for as long as it lives.
-PARTS_KEPT = 100_000
+#: A Python worker holds what it keeps, some 160 bytes a part, for as long as it lives.
+PARTS_KEPT = 300_000
 ID_BYTES = 4
 #: Below this code point, letters need no normal form and have one lower case, but for the dotted capital I.
 _LATIN_END, _DOTTED_I = 0x250, "İ"
