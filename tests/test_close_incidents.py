@@ -38,6 +38,29 @@ def test_near_repeats_measure_no_pair_in_python(spark):
     assert "EvalPython" not in plan
 
 
+def test_close_by_leaves_out_unknown_places_and_keeps_repeated_rows(spark):
+    nan = float("nan")
+    rows = [(1, 34.0, -118.0, 5, 1), (1, 34.0, -118.0, 5, 1), (1, 34.0, -118.0, 6, 2), (2, 34.0, -118.0, 6, 3), (None, 34.0, -118.0, 6, 4),
+            (1, None, -118.0, 6, 5), (1, 34.0, None, 6, 6), (1, 34.0, -118.0, None, 7), (1, nan, -118.0, 6, 8), (1, 34.0, nan, 6, 9)]
+    rows += [(1, 0.001, 0.001, 0, 10), (None, None, None, None, 11), (None, None, None, None, 11)]
+    places = spark.createDataFrame(rows, "crm_cd int, lat double, lon double, day int, a int")
+    found = near_repeats.close_by(places, places.withColumnRenamed("a", "b"), 200, 0, 3).select("a", "b", "later").collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 0)] * 4 + [(1, 2, 1)] * 2 + [(2, 2, 0), (3, 3, 0), (10, 10, 0)]
+
+
+def test_near_repeats_group_the_places_once(spark, tmp_path):
+    spark.createDataFrame([], INCIDENT).write.parquet(f"{tmp_path}/incidents")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        report = near_repeats.near_repeat_risk(spark.read.parquet(f"{tmp_path}/incidents"))
+        plan = report._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("FileScan") == 2
+    assert plan.count("ReusedExchange") == 1
+
+
 def test_a_long_series_at_a_point_is_one_node(spark, monkeypatch):
     counts = []
 
