place_unlocated_incidents: search the addresses once, and only those needed

Symptom: place_unlocated_incidents read 23.1 million rows for a table of 2.3 million, of which 12,852 have no point.
Evidence: Both tables that it writes ran the whole search, five scans each, and each search counted the reports at every address.
Fix: The unlocated rows and the points found are kept for both tables. Points and addresses are counted in one pass, only at addresses of unlocated rows if those are at most 100,000, else at all.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1066 -> 454 s, shuffle 3.23 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 1.12 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 336 -> 505 MB; at 6 GB of input CPU 4776 -> 2022 s, shuffle 21.61 -> 14.46 GB, spill 0.00 -> 0.00 GB, read 18.93 -> 6.68 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 369 -> 772 MB; with hot keys, at 1 GB of input CPU 1017 -> 463 s, shuffle 3.23 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 1.11 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 336 -> 505 MB.

@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patrolscope.functions.predicates import is_located
-from patrolscope.operators.joins import salted_left_join
+from patrolscope.operators.joins import MAX_BROADCAST_ROWS, salted_left_join
+from patrolscope.sources.sinks import scratch_table
+
+_ADDRESS = ["_street", "_cross"]
 
 
 def plain_address(c: str) -> Column:
@@ -19,20 +22,31 @@ def with_place_by_address(incidents: DataFrame) -> DataFrame:
 
     ``place`` is a struct of lat, lon, point_count (reports at that point) and address_count
     (reports located at the address), or NULL. Ties go to the smaller lat, then lon.
+
+    The incidents are read twice, once for the unlocated rows and once for the reports at
+    their addresses. Both results are kept, so the joined rows can be used several times.
     """
     known = F.coalesce(is_located("lat", "lon"), F.lit(False))
-    street = F.when(plain_address("location") != "", plain_address("location"))
-    rows = incidents.withColumns({"_street": street, "_cross": plain_address("cross_street")})
-    reports = rows.where(known & F.col("_street").isNotNull()).select("_street", "_cross", "lat", "lon", "dr_no").distinct()
-    points = reports.groupBy("_street", "_cross", "lat", "lon").agg(F.count("dr_no").alias("reports"))
-    best = points.groupBy("_street", "_cross").agg(F.min(F.struct((-F.col("reports")).alias("fewer"), "lat", "lon")).alias("_best"))
-    totals = reports.select("_street", "_cross", "dr_no").distinct().groupBy("_street", "_cross").agg(F.count("dr_no").alias("_total"))
+    rows = incidents.withColumns({"_street": plain_address("location"), "_cross": plain_address("cross_street")})
+    street = F.when(F.col("_street") != "", F.col("_street"))
+    unlocated = scratch_table(rows.where(~known).withColumn("_street", street), "unlocated-incidents")
+    wanted = unlocated.where(F.col("_street").isNotNull()).select(_ADDRESS).distinct()
+    reports = rows.where(known)
+    if wanted.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+        reports = reports.join(F.broadcast(wanted), _ADDRESS, "left_semi")
+    else:  # Counting them all is cheaper than a shuffle of all reports, and a busy address doesn't meet in one task.
+        reports = reports.where(F.col("_street") != "")
+    # One row per point and one per address, whose lat is NULL.
+    point = [*_ADDRESS, "lat", "lon"]
+    counts = reports.groupingSets([point, _ADDRESS], *point).agg(F.count_distinct("dr_no").alias("reports"))
+    best = F.min(F.when(F.col("lat").isNotNull(), F.struct((-F.col("reports")).alias("fewer"), "lat", "lon")))
+    total = F.max(F.when(F.col("lat").isNull(), F.col("reports")))
     place = F.struct(
         F.col("_best.lat").alias("lat"), F.col("_best.lon").alias("lon"),
         (-F.col("_best.fewer")).alias("point_count"), F.col("_total").alias("address_count"),
     )
-    found = best.join(totals, ["_street", "_cross"]).select("_street", "_cross", place.alias("place"))
-    return salted_left_join(rows.where(~known), found, ["_street", "_cross"]).drop("_street", "_cross")
+    found = counts.groupBy(_ADDRESS).agg(best.alias("_best"), total.alias("_total")).select(*_ADDRESS, place.alias("place"))
+    return salted_left_join(unlocated, scratch_table(found, "address-points"), _ADDRESS).drop(*_ADDRESS)
 
 
 def placed_rows(found: DataFrame) -> DataFrame:

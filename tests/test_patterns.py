@@ -149,3 +149,31 @@ def test_placed_incidents_join_the_distance_reports(spark, data_root, tmp_path):
         jobs.incident_assigned_distance(spark, source, out, **more).count() for more in ({}, {"more": {"incidents": f"{out}/placed_incidents"}})
     )
     assert after == before + placed
+
+
+def test_addresses_of_odd_rows(spark):
+    nan = float("nan")
+    # Made-up reports: number, location, cross street, lat and lon.
+    located = [(1, " 1  main st", None, 34.0, -118.0), (1, "1 MAIN ST", "", 34.0, -118.0), (1, "1 MAIN ST", "", 34.1, -118.0), (2, "1 MAIN ST ", " ", 34.1, -118.0),
+               (3, "1 MAIN ST", "OAK", 34.2, -118.0), (None, "2 MAIN ST", None, 34.3, -118.0), (4, None, "OAK", 34.4, -118.0), (5, "  ", "OAK", 34.4, -118.0),
+               (6, "3 MAIN ST", None, nan, -118.0), (7, "9 MAIN ST", None, 34.5, -118.0)]
+    unlocated = [(10, "1 Main St", None, None, None), (10, "1 Main St", None, None, None), (11, "1 main st", "oak", 0.0, -118.0), (12, "2 MAIN ST", "", 34.0, None),
+                 (13, None, "OAK", 0.0, 0.0), (14, " ", "OAK", 0.0, 0.0), (None, "4 MAIN ST", None, None, 1.0)]
+    incidents = spark.createDataFrame(located + unlocated, "dr_no long, location string, cross_street string, lat double, lon double")
+    main = (10, 34.1, -118.0, 2, 2)
+    want = [main, main, (11, 34.2, -118.0, 1, 1), (12, 34.3, -118.0, 0, 0), *((n, None, None, 0, 0) for n in (13, 14, None))]
+    assert_same_rows(places.place_unlocated_incidents(incidents).collect(), want)
+    assert places.place_unlocated_incidents(incidents.limit(0)).isEmpty()
+    assert_same_rows(places.place_unlocated_incidents(incidents.where("dr_no < 10")).collect(), [])
+
+
+def test_many_addresses_are_not_broadcast(spark, data_root, monkeypatch):
+    monkeypatch.setattr(places, "MAX_BROADCAST_ROWS", 3)
+    found = places.place_unlocated_incidents(catalog.incidents(spark, f"{data_root}/odd")).collect()
+    assert_same_rows(found, duckdb_rows(f"{data_root}/odd", places.PLACE_UNLOCATED_INCIDENTS_SQL))
+
+
+def test_placed_incidents_are_not_searched_again_for_each_table(spark, data_root):
+    found = places.with_place_by_address(catalog.incidents(spark, f"{data_root}/odd"))
+    for table in (places.placed_rows(found), places.placement_report(found)):
+        assert not [file for file in table.inputFiles() if "/odd/" in file]
