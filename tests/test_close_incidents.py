@@ -59,6 +59,9 @@ def test_near_repeats_group_the_places_once(spark, tmp_path):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert plan.count("FileScan") == 2
     assert plan.count("ReusedExchange") == 1
+    # In a dense spot there are far more pairs than places, so the latitudes' cosines come before the join.
+    (pairs,) = (line for line in plan.splitlines() if "SortMergeJoin [_crime" in line)
+    assert "SIN(" in pairs and "COS(" not in pairs
 
 
 def test_a_long_series_at_a_point_is_one_node(spark, monkeypatch):
